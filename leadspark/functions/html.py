@@ -10,6 +10,7 @@ tag closes the nearest open element of its name and is ignored when none is open
 
 from __future__ import annotations
 
+import html as _html
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -209,6 +210,7 @@ PAGE = StructType(
     [
         StructField("text", StringType()),
         StructField("json_ld", ArrayType(StringType())),
+        StructField("mailto", ArrayType(StringType())),
         StructField("anchors", ArrayType(ANCHOR)),
         StructField("cards", ArrayType(CARD)),
         StructField("contexts", ArrayType(CONTEXT)),
@@ -242,8 +244,19 @@ def _context_id(node: _Node, marked: bool, ids: dict, contexts: list) -> int:
     return ids[key]
 
 
-def parse_page(text: str | None, cards: bool = False, contexts: bool = False) -> dict | None:
-    """Structure of one page body; ``None`` for a null body."""
+def _decode(text: str) -> str:
+    return _html.unescape(text) if "&" in text else text
+
+
+def parse_page(text: str | None, cards: bool = False, contexts: bool = False, decode: bool = False) -> dict | None:
+    """Structure of one page body; ``None`` for a null body.
+
+    ``mailto`` holds, for each anchor whose raw href starts with a lowercase
+    ``mailto:``, the text after it up to the first ``?``. With ``decode`` the visible
+    text, the JSON-LD blocks and the ``mailto`` values have their character references
+    decoded (once more, after the parser's own decoding of text and attributes), as the
+    address miner expects.
+    """
     if text is None:
         return None
     root = parse_tree(text)
@@ -282,22 +295,29 @@ def parse_page(text: str | None, cards: bool = False, contexts: bool = False) ->
                 if a.tag == "a" and ("href" in a.attrs or "data-link" in a.attrs)
             ]
             found_cards.append({"pos": i, "name": _first_text(card, _is_name), "location": _first_text(card, _is_location), "links": links})
+    mailto = [a["href"][7:].split("?", 1)[0] for a in anchors if a["href"] is not None and a["href"].startswith("mailto:")]
+    visible = root.text()
+    if decode:
+        visible = _decode(visible)
+        json_ld = [_decode(j) for j in json_ld]
+        mailto = [_decode(m) for m in mailto]
     return {
-        "text": root.text(),
+        "text": visible,
         "json_ld": json_ld,
+        "mailto": mailto,
         "anchors": anchors,
         "cards": found_cards,
         "contexts": ctx_list if contexts else None,
     }
 
 
-def parser(cards: bool = False, contexts: bool = False):
+def parser(cards: bool = False, contexts: bool = False, decode: bool = False):
     """An Arrow-batched function from page bodies to their ``PAGE`` structs."""
 
     @F.pandas_udf(PAGE)
     def parse(bodies: pd.Series) -> pd.DataFrame:
-        rows = [parse_page(b, cards, contexts) for b in bodies]
-        empty = {"text": None, "json_ld": None, "anchors": None, "cards": None, "contexts": None}
+        rows = [parse_page(b, cards, contexts, decode) for b in bodies]
+        empty = {f.name: None for f in PAGE.fields}
         return pd.DataFrame([r if r is not None else empty for r in rows], columns=[f.name for f in PAGE.fields])
 
     return parse
