@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import urls
+from .urls import pin
 
 # Largest lookup table that is broadcast; the full public suffix list gives ~15k rows.
 BROADCAST_LIMIT_ROWS = 2_000_000
@@ -110,8 +111,9 @@ def with_registrable_domain(df: DataFrame, host: str, out: str, index: SuffixInd
     labels, n = F.col(f"{tag}_lab"), F.col(f"{tag}_n")
     depth = index.depth
     for k in range(1, depth + 1):
-        key = F.when(n >= k, F.array_join(F.slice(labels, -k, k), "."))
-        df = df.withColumn(f"{tag}_k{k}", key)
+        df = df.withColumn(f"{tag}_k{k}", F.when(n >= k, F.array_join(F.slice(labels, -k, k), ".")))
+    df = pin(df, [h, f"{tag}_lab", f"{tag}_n", *[f"{tag}_k{k}" for k in range(1, depth + 1)]])
+    for k in range(1, depth + 1):
         look = index.lookup(f"{tag}_{k}")
         df = df.join(look, F.col(f"{tag}_k{k}") == F.col(f"{tag}_{k}_key"), "left")
 

@@ -243,7 +243,19 @@ def canonicalize(df: DataFrame, src: str, out: str, base: str | None = None, hos
     df = df.withColumn(out, F.when(F.col(p + "valid"), canon).otherwise(F.lit("")))
     if host_out:
         df = df.withColumn(host_out, F.when(F.col(p + "valid"), F.col(p + "h")).otherwise(F.lit("")))
-    return df.drop(*[c for c in df.columns if c.startswith(t)])
+    df = df.drop(*[c for c in df.columns if c.startswith(t)])
+    return pin(df, [out, host_out] if host_out else [out])
+
+
+def pin(df: DataFrame, names: list[str]) -> DataFrame:
+    """Compute columns ``names`` once, as one generated row per input row.
+
+    Later steps see them as plain columns: the optimizer neither inlines their
+    expressions into each use nor traces join keys back through them, which keeps plans
+    over long chains of derived URL and host columns small.
+    """
+    others = [c for c in df.columns if c not in names]
+    return df.select(*others, F.inline(F.array(F.struct(*[F.col(c) for c in names]))))
 
 
 def canonical_host(canonical_url: Column) -> Column:

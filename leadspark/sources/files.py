@@ -145,3 +145,15 @@ class VersionedTable:
         if not done:
             return None
         return self.spark.read.parquet(self.path(version if version is not None else done[-1]))
+
+    def latest_before(self, version: int) -> int | None:
+        """The newest complete version below ``version``, if any."""
+        older = [v for v in self.versions() if v < version]
+        return older[-1] if older else None
+
+    def read_all(self) -> DataFrame | None:
+        """Every complete version together, with a ``version`` column."""
+        done = self.versions()
+        if not done:
+            return None
+        return self.spark.read.option("basePath", self.root).parquet(*[self.path(v) for v in done])

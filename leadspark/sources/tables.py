@@ -1,4 +1,4 @@
-"""Access to the raw tables of one data folder."""
+"""Access to the raw tables of one data folder and the views every job starts from."""
 
 from __future__ import annotations
 
@@ -7,11 +7,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.domains import SuffixIndex
+from . import captures, orgs, seeds, suppression
 
 
 class Tables:
     """The Parquet tables under one folder, read lazily, plus the suffix index built
-    from its ``suffix_rules`` table once per run."""
+    from its ``suffix_rules`` table once per run.
+
+    The derived views (strict organization rows, the chosen capture per URL, the
+    suppression list, the seeds) are built once per instance so that one job reuses
+    the same logical plan wherever it needs them.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -43,3 +49,34 @@ class Tables:
     @cached_property
     def suffixes(self) -> SuffixIndex:
         return SuffixIndex(self.read("suffix_rules"))
+
+    @cached_property
+    def _orgs(self) -> tuple[DataFrame, DataFrame]:
+        return orgs.read_orgs(self.org_records)
+
+    @property
+    def orgs(self) -> DataFrame:
+        """Valid organization rows in the strict schema."""
+        return self._orgs[0]
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """Organization rows with an invalid status, with the reason."""
+        return self._orgs[1]
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        return orgs.ledger_rows(self.lead_ledger)
+
+    @cached_property
+    def chosen(self) -> DataFrame:
+        """One chosen capture per canonical URL."""
+        return captures.read_captures(self.captures)
+
+    @cached_property
+    def suppression(self) -> DataFrame:
+        return suppression.read_suppression(self.archived_leads, self.suffixes)
+
+    @cached_property
+    def seeds(self) -> DataFrame:
+        return seeds.read_seeds(self.seed_lines)
