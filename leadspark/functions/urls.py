@@ -92,31 +92,32 @@ def query_pairs(query: Column, keep_blank: bool = True) -> Column:
     return _pairs(query, keep_blank)
 
 
+# One pass of URL splitting (RFC 3986, appendix B): scheme, '//' and network location,
+# path, '?' and query, '#' and fragment.
+_SPLIT = r"(?s)^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?$"
+
+
 def split_url(df: DataFrame, src: str, prefix: str) -> DataFrame:
     """Add ``{prefix}scheme``, ``netloc``, ``path``, ``query`` and ``fragment`` of a URL
     string (already trimmed), the way URL splitting reads it: the scheme is lowered,
-    the network location is present only after ``//``."""
-    s, r = _tmp("s"), _tmp("r")
+    the network location is present only after ``//``, the fragment only after ``#``,
+    the query is ``''`` when absent."""
+    s = _tmp("s")
     df = df.withColumn(s, _clean_for_split(F.col(src)))
-    scheme = F.regexp_extract(F.col(s), _SCHEME, 1)
-    df = df.withColumn(prefix + "scheme", F.lower(scheme)).withColumn(
-        r, F.when(scheme != "", F.substring(F.col(s), F.length(scheme) + 2, 1 << 30)).otherwise(F.col(s))
-    )
-    has_net = F.col(r).startswith("//")
-    netloc = F.regexp_extract(F.col(r), r"^//([^/?#]*)", 1)
-    df = df.withColumn(prefix + "netloc", F.when(has_net, netloc)).withColumn(
-        r, F.when(has_net, F.substring(F.col(r), F.length(netloc) + 3, 1 << 30)).otherwise(F.col(r))
-    )
-    before_frag = F.substring_index(F.col(r), "#", 1)
-    df = (
-        df.withColumn(prefix + "fragment", F.when(F.instr(F.col(r), "#") > 0, F.substring(F.col(r), F.instr(F.col(r), "#") + 1, 1 << 30)))
-        .withColumn(prefix + "path", F.substring_index(before_frag, "?", 1))
-        .withColumn(
-            prefix + "query",
-            F.when(F.instr(before_frag, "?") > 0, F.substring(before_frag, F.instr(before_frag, "?") + 1, 1 << 30)).otherwise(F.lit("")),
-        )
+    c = F.col(s)
+    net = F.regexp_extract(c, _SPLIT, 2)
+    query = F.regexp_extract(c, _SPLIT, 4)
+    frag = F.regexp_extract(c, _SPLIT, 5)
+    df = df.withColumns(
+        {
+            prefix + "scheme": F.lower(F.regexp_extract(c, _SPLIT, 1)),
+            prefix + "netloc": F.when(net.startswith("//"), F.substring(net, 3, 1 << 30)),
+            prefix + "path": F.regexp_extract(c, _SPLIT, 3),
+            prefix + "query": F.when(query != "", F.substring(query, 2, 1 << 30)).otherwise(F.lit("")),
+            prefix + "fragment": F.when(frag != "", F.substring(frag, 2, 1 << 30)),
+        }
     )
-    return df.drop(s, r)
+    return df.drop(s)
 
 
 def _remove_dot_segments(segs: Column) -> Column:
@@ -179,7 +180,7 @@ def resolve(df: DataFrame, ref: str, base: str, out: str) -> DataFrame:
     )
     df = df.withColumn(out, result)
     drop = [c for c in df.columns if c.startswith(b) or c.startswith(rr)]
-    return df.drop(*drop)
+    return pin(df.drop(*drop), [out])
 
 
 def canonicalize(df: DataFrame, src: str, out: str, base: str | None = None, host_out: str | None = None) -> DataFrame:
@@ -187,6 +188,7 @@ def canonicalize(df: DataFrame, src: str, out: str, base: str | None = None, hos
 
     With ``base`` the value is first resolved against that column. With ``host_out``
     the canonical host (lowercase, without ``www.``, ``''`` when rejected) is kept too.
+    Each stage is one projection, so plans stay small however often this is applied.
     """
     t = _tmp("c")
     df = df.withColumn(t, strip_ws(F.coalesce(F.col(src), F.lit(""))))
@@ -208,9 +210,9 @@ def canonicalize(df: DataFrame, src: str, out: str, base: str | None = None, hos
     port = F.when(bracketed, F.regexp_extract(hostinfo, r"^[^\[]*\[[^\]]*\][^:]*:(.*)$", 1)).otherwise(
         F.when(F.instr(hostinfo, ":") > 0, F.substring(hostinfo, F.instr(hostinfo, ":") + 1, 1 << 30)).otherwise(F.lit(""))
     )
-    df = df.withColumn(p + "host", F.lower(hostname)).withColumn(p + "port", port)
+    bad_brackets = (F.instr(netloc, "[") > 0) != (F.instr(netloc, "]") > 0)
+    df = df.withColumns({p + "host": F.lower(hostname), p + "port": port, p + "bad": bad_brackets})
     host = F.col(p + "host")
-    host = F.when(host.startswith("www."), F.substring(host, 5, 1 << 30)).otherwise(host)
     port = F.col(p + "port")
     digits = F.regexp_replace(port, "^0+(?=.)", "")
     port_ok = (port == "") | (port.rlike("^[0-9]+$") & (F.length(digits) <= 5) & (digits.try_cast("int") <= 65535))
@@ -218,19 +220,18 @@ def canonicalize(df: DataFrame, src: str, out: str, base: str | None = None, hos
     scheme = F.col(p + "scheme")
     default = ((scheme == "http") & (port_num == 80)) | ((scheme == "https") & (port_num == 443))
     port_out = F.when(port_num.isNull() | (port_num == 0) | default, F.lit("")).otherwise(F.concat(F.lit(":"), port_num.cast("string")))
-    bad_brackets = (F.instr(netloc, "[") > 0) != (F.instr(netloc, "]") > 0)
-    valid = (
-        F.col(t).isNotNull()
-        & scheme.isin("http", "https")
-        & F.col(p + "netloc").isNotNull()
-        & (F.col(p + "host") != "")
-        & ~bad_brackets
-        & port_ok
-    )
-    df = df.withColumn(p + "valid", F.coalesce(valid, F.lit(False))).withColumn(p + "h", host).withColumn(p + "po", port_out)
+    valid = F.col(t).isNotNull() & scheme.isin("http", "https") & F.col(p + "netloc").isNotNull() & (host != "") & ~F.col(p + "bad") & port_ok
     pairs = _pairs(F.col(p + "query"), keep_blank=True)
     kept = F.filter(pairs, lambda kv: ~F.lower(kv["k"]).isin(*TRACKING_KEYS) & ~F.lower(kv["k"]).startswith(TRACKING_PREFIX))
-    query = encode_pairs(kept)
+    df = df.withColumns(
+        {
+            p + "valid": F.coalesce(valid, F.lit(False)),
+            p + "h": F.when(host.startswith("www."), F.substring(host, 5, 1 << 30)).otherwise(host),
+            p + "po": port_out,
+            p + "q": encode_pairs(kept),
+        }
+    )
+    query = F.col(p + "q")
     path = F.regexp_replace(F.col(p + "path"), "/+$", "")
     canon = F.concat(
         scheme,
@@ -240,11 +241,12 @@ def canonicalize(df: DataFrame, src: str, out: str, base: str | None = None, hos
         path,
         F.when(query != "", F.concat(F.lit("?"), query)).otherwise(F.lit("")),
     )
-    df = df.withColumn(out, F.when(F.col(p + "valid"), canon).otherwise(F.lit("")))
+    outputs = {out: F.when(F.col(p + "valid"), canon).otherwise(F.lit(""))}
     if host_out:
-        df = df.withColumn(host_out, F.when(F.col(p + "valid"), F.col(p + "h")).otherwise(F.lit("")))
+        outputs[host_out] = F.when(F.col(p + "valid"), F.col(p + "h")).otherwise(F.lit(""))
+    df = df.withColumns(outputs)
     df = df.drop(*[c for c in df.columns if c.startswith(t)])
-    return pin(df, [out, host_out] if host_out else [out])
+    return pin(df, list(outputs))
 
 
 def pin(df: DataFrame, names: list[str]) -> DataFrame:

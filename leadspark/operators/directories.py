@@ -115,8 +115,7 @@ def directory_chains(seeds: DataFrame, chosen: DataFrame, max_pages: int = DEFAU
             "seed_pos", "seed_url", "mode", next_url.alias("cur"),
             F.concat("seen", F.array(F.col("cur"))).alias("seen"), F.concat("sigs", F.array(sig)).alias("sigs"),
         )
-        state = cut_lineage(state)
-        if state.isEmpty():
+        if read.isEmpty():
             break
     return out
 
@@ -124,9 +123,12 @@ def directory_chains(seeds: DataFrame, chosen: DataFrame, max_pages: int = DEFAU
 def cut_repeated_pages(seeds: DataFrame, chosen: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
     """Numbered pages of each card-directory seed, up to (not including) its first page
     that is missing, has no card or repeats an earlier page's cards."""
-    card_seeds = seed_modes(seeds).filter(F.col("mode") == "card").select("seed_pos", "url")
-    numbered = numbered_pages(card_seeds, max_pages)
-    numbered = urls.canonicalize(numbered, "url", "page_url")
+    card_seeds = seed_modes(seeds).filter(F.col("mode") == "card")
+    # The unnumbered seed is page 1; numbered URLs continue from page 2.
+    first = card_seeds.select("seed_pos", F.lit(1).alias("page_no"), F.col("start").alias("page_url"))
+    numbered = numbered_pages(card_seeds.select("seed_pos", "url"), max_pages).filter(F.col("page_no") > 1)
+    numbered = urls.canonicalize(numbered, "url", "page_url").select("seed_pos", "page_no", "page_url")
+    numbered = first.unionByName(numbered)
     cards = pages.cards_of(pages.parsed_card_pages(chosen))
     sigs = card_signatures(cards)
     captured = chosen.select(F.col("canonical_url").alias("page_url"), F.lit(True).alias("__cap"))

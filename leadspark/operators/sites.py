@@ -73,7 +73,8 @@ def walk_redirects(requests: DataFrame, keys: list[str], graph: DataFrame, max_h
     extra = [site_domain] if site_domain else []
     state = requests.select(*keys, *extra, F.col("start").alias("cur"), F.lit(False).alias("err"))
     done = None
-    g = graph.select(F.col("canonical_url").alias("cur"), "capture_id", "next_url", "next_domain", "fetch_error")
+    # The graph is read once per hop; materialize it so no hop recomputes it.
+    g = cut_lineage(graph.select(F.col("canonical_url").alias("cur"), "capture_id", "next_url", "next_domain", "fetch_error"))
     for hop in range(max_hops + 1):
         step = state.join(g, "cur", "left")
         err = F.col("err") | F.coalesce(F.col("fetch_error"), F.lit(False))

@@ -471,4 +471,76 @@ def build_leads(spark: SparkSession, sf_dir: str, max_pages: int = directories.D
 
 # Reference SQL (DuckDB, over the raw tables registered as views) for reports whose
 # result can be stated in plain SQL; tests compare the reports with it.
-REFERENCE_SQL: dict[str, str] = {}
+
+# White space trimmed from both ends of text fields: space, tab, LF, VT, FF, CR.
+_TRIM = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+LEDGER_STATUS_COUNTS_SQL = "SELECT status, count(*) AS n FROM lead_ledger GROUP BY status"
+
+READ_SEEDS_SQL = f"""
+WITH l AS (SELECT file_name, line_no, trim(line, {_TRIM}) AS url FROM seed_lines),
+f AS (
+  SELECT url, file_name, line_no, row_number() OVER (PARTITION BY url ORDER BY file_name, line_no) AS r
+  FROM l WHERE url <> '' AND NOT starts_with(url, '#')
+)
+SELECT row_number() OVER (ORDER BY file_name, line_no, url) - 1 AS seed_pos, url FROM f WHERE r = 1
+"""
+
+
+def _guarded(c: str) -> str:
+    starts = "('=', '+', '-', '@', chr(9), chr(13))"
+    return f"CASE WHEN left(coalesce({c}, ''), 1) IN {starts} THEN chr(39) || {c} ELSE coalesce({c}, '') END AS {c}"
+
+
+GUARD_FORMULAS_SQL = "SELECT seq, " + ", ".join(c if c == "status" else _guarded(c) for c in schemas.ORG_TEXT_COLUMNS) + " FROM org_records"
+
+READ_ORGS_SQL = (
+    "SELECT seq, "
+    + ", ".join(c if c == "status" else f"trim(coalesce({c}, ''), {_TRIM}) AS {c}" for c in schemas.ORG_TEXT_COLUMNS)
+    + " FROM org_records WHERE status IN ('New', 'Email_Found', 'No_Email', 'Website_Unreachable', 'Timeout', 'Duplicate', 'Skipped')"
+)
+
+_LOCAL = "split_part(split_part(email, '@', 1), '+', 1)"
+_OTHER_ROLES = "('accounts', 'admin', 'billing', 'careers', 'enquiries', 'help', 'jobs', 'marketing', 'media', 'partnerships', 'press', 'reception')"
+
+CLASSIFY_EMAILS_SQL = f"""
+WITH e AS (SELECT ledger_pos, lower(email) AS email FROM lead_ledger WHERE trim(email, {_TRIM}) <> '')
+SELECT ledger_pos, email,
+  CASE WHEN {_LOCAL} IN ('hello', 'info', 'contact', 'sales', 'support', 'office', 'team', 'business') OR {_LOCAL} IN {_OTHER_ROLES} THEN 'ROLE'
+       WHEN regexp_full_match({_LOCAL}, '[A-Za-z]{{2,}}([._-][A-Za-z]{{2,}})+') THEN 'PERSONAL'
+       ELSE 'UNKNOWN' END AS email_class
+FROM e
+"""
+
+SCORE_EMAILS_SQL = f"""
+WITH e AS (SELECT ledger_pos, lower(email) AS email, lower(trim(domain, {_TRIM})) AS d FROM lead_ledger WHERE trim(email, {_TRIM}) <> '')
+SELECT ledger_pos, email,
+  CAST(CASE {_LOCAL} WHEN 'hello' THEN 100 WHEN 'info' THEN 95 WHEN 'contact' THEN 90 WHEN 'sales' THEN 85
+       WHEN 'support' THEN 80 WHEN 'office' THEN 75 WHEN 'team' THEN 70 WHEN 'business' THEN 65
+       ELSE CASE WHEN {_LOCAL} IN {_OTHER_ROLES} THEN 50 ELSE 10 END END
+   + CASE WHEN d <> '' AND split_part(email, '@', -1) = d THEN 25 ELSE 0 END AS INTEGER) AS score
+FROM e
+"""
+
+FILTER_VALID_EMAILS_SQL = f"""
+WITH e AS (SELECT ledger_pos, lower(trim(email, {_TRIM})) AS email FROM lead_ledger WHERE trim(email, {_TRIM}) <> '')
+SELECT ledger_pos, email FROM e
+WHERE regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{{2,63}}')
+  AND length(email) <= 254
+  AND split_part(email, '@', 1) NOT IN ('noreply', 'no-reply', 'do-not-reply')
+  AND NOT starts_with(email, 'noreply+') AND NOT starts_with(email, 'no-reply+')
+  AND split_part(email, '@', -1) NOT IN ('example.com', 'example.org', 'example.net', 'test.com', 'domain.com', 'email.com')
+  AND NOT regexp_matches(email, '[.](png|jpg|jpeg|gif|svg|webp|ico)$')
+  AND strpos(email, '..') = 0
+  AND NOT starts_with(split_part(email, '@', -1), '.')
+"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "ledger_status_counts": LEDGER_STATUS_COUNTS_SQL,
+    "read_seeds": READ_SEEDS_SQL,
+    "guard_formulas": GUARD_FORMULAS_SQL,
+    "read_orgs": READ_ORGS_SQL,
+    "classify_emails": CLASSIFY_EMAILS_SQL,
+    "score_emails": SCORE_EMAILS_SQL,
+    "filter_valid_emails": FILTER_VALID_EMAILS_SQL,
+}
