@@ -106,13 +106,15 @@ def with_registrable_domain(df: DataFrame, host: str, out: str, index: SuffixInd
     addresses, bare suffixes and endings not in the rules)."""
     tag = f"__d{next(_counter)}"
     h = f"{tag}_h"
-    df = df.withColumn(h, clean_host(F.coalesce(F.col(host), F.lit(""))))
-    df = df.withColumn(f"{tag}_lab", F.split(F.col(h), r"\.", -1)).withColumn(f"{tag}_n", F.when(F.col(h) == "", 0).otherwise(F.size(f"{tag}_lab")))
-    labels, n = F.col(f"{tag}_lab"), F.col(f"{tag}_n")
     depth = index.depth
+    df = df.withColumn(h, clean_host(F.coalesce(F.col(host), F.lit(""))))
+    labels = F.split(F.col(h), r"\.", -1)
+    n = F.when(F.col(h) == "", F.lit(0)).otherwise(F.size(labels))
+    cols = {f"{tag}_lab": labels, f"{tag}_n": n}
     for k in range(1, depth + 1):
-        df = df.withColumn(f"{tag}_k{k}", F.when(n >= k, F.array_join(F.slice(labels, -k, k), ".")))
-    df = pin(df, [h, f"{tag}_lab", f"{tag}_n", *[f"{tag}_k{k}" for k in range(1, depth + 1)]])
+        cols[f"{tag}_k{k}"] = F.when(n >= k, F.array_join(F.slice(labels, -k, k), "."))
+    df = pin(df.withColumns(cols), [h, *cols])
+    labels, n = F.col(f"{tag}_lab"), F.col(f"{tag}_n")
     for k in range(1, depth + 1):
         look = index.lookup(f"{tag}_{k}")
         df = df.join(look, F.col(f"{tag}_k{k}") == F.col(f"{tag}_{k}_key"), "left")

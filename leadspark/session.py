@@ -48,13 +48,18 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the reliable checkpoint folder and return it.
+    """Write ``df`` once to a Parquet table in the shared checkpoint folder and return
+    the table.
 
     Used between the rounds of iterative walks, so each round reads the last one's
-    result instead of recomputing the whole chain of joins.
+    result instead of recomputing the whole chain of joins. A written table costs one
+    pass over ``df`` (a reliable checkpoint of an uncached plan costs two) and, being in
+    the shared folder, survives the loss of any executor.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, "steps")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_path(path: str) -> str:

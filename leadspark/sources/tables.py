@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.domains import SuffixIndex
+from ..session import cut_lineage
 from . import captures, orgs, seeds, suppression
 
 
@@ -70,8 +71,13 @@ class Tables:
 
     @cached_property
     def chosen(self) -> DataFrame:
-        """One chosen capture per canonical URL."""
-        return captures.read_captures(self.captures)
+        """One chosen capture per canonical URL.
+
+        Written once to the shared folder: every job reads it several times (page
+        bodies, redirect graph, directory pages), and the deduplicating shuffle over the
+        whole capture log should run once.
+        """
+        return cut_lineage(captures.read_captures(self.captures))
 
     @cached_property
     def suppression(self) -> DataFrame:
