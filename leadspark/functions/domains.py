@@ -149,21 +149,23 @@ def with_registrable_domain(df: DataFrame, host: str, out: str, index: SuffixInd
     return df.drop(*[c for c in df.columns if c.startswith(tag)])
 
 
-def with_value_domain(df: DataFrame, value: str, out: str, index: SuffixIndex) -> DataFrame:
+def with_value_domain(df: DataFrame, value: str, out: str, index: SuffixIndex, canonical_out: str | None = None) -> DataFrame:
     """Add ``out``, the registrable domain of a URL or host value.
 
     The host is that of the value's canonical URL or, when the value does not
     canonicalize, the lowercased text before its first colon; one leading ``www.`` is
-    dropped. Nulls give ``''``.
+    dropped. Nulls give ``''``. With ``canonical_out`` the canonical URL is kept too,
+    so callers that need both canonicalize once.
     """
     tag = f"__v{next(_counter)}"
-    df = urls.canonicalize(df, value, f"{tag}_c", host_out=f"{tag}_h")
+    canon = canonical_out or f"{tag}_c"
+    df = urls.canonicalize(df, value, canon, host_out=f"{tag}_h")
     raw = F.lower(F.trim(F.substring_index(F.coalesce(F.col(value), F.lit("")), ":", 1)))
-    host = F.when(F.col(f"{tag}_c") != "", F.col(f"{tag}_h")).otherwise(raw)
+    host = F.when(F.col(canon) != "", F.col(f"{tag}_h")).otherwise(raw)
     host = F.when(host.startswith("www."), F.substring(host, 5, 1 << 30)).otherwise(host)
     df = df.withColumn(f"{tag}_host", host)
     df = with_registrable_domain(df, f"{tag}_host", out, index)
-    return df.drop(f"{tag}_c", f"{tag}_h", f"{tag}_host")
+    return df.drop(*[c for c in (f"{tag}_c", f"{tag}_h", f"{tag}_host") if c != canonical_out])
 
 
 def with_url_domain(df: DataFrame, canonical: str, out: str, index: SuffixIndex) -> DataFrame:

@@ -45,43 +45,43 @@ def card_signatures(cards: DataFrame) -> DataFrame:
     return sig.select("page_url", F.sha2(F.to_json(body), 256).alias("signature"))
 
 
-def page_table(chosen: DataFrame) -> DataFrame:
+def page_table(chosen: DataFrame, mode: str | None = None) -> DataFrame:
     """One row per captured directory page: ``page_url``, ``capture_id``, ``ok`` (fetched
     without error and with status below 400), ``blocked`` (challenge or no listing in
     card mode), ``signature``, ``card_next`` (pagination next link, canonical, or
-    ``''``) and ``link_next`` (successor in link mode)."""
+    ``''``) and ``link_next`` (successor in link mode). With ``mode`` only pages of that
+    kind of directory are parsed."""
     status = F.col("http_status")
     ok = F.col("error").isNull() & status.isNotNull() & (status < 400)
-    card = pages.parsed_card_pages(chosen)
-    card = card.withColumn("__href", pages.next_link("page", pagination_only=True))
-    card = urls.canonicalize(card, "__href", "card_next", base="canonical_url")
-    card_cards = pages.cards_of(card)
-    sigs = card_signatures(card_cards)
-    card_rows = card.select(
-        F.col("canonical_url").alias("page_url"), "capture_id", ok.alias("ok"), (F.col("label") != "listings").alias("blocked"), "card_next"
-    ).join(sigs, "page_url", "left")
-    link = pages.with_next_url(pages.parse(pages.link_directory_pages(chosen), "html"))
-    link_rows = link.select(F.col("canonical_url").alias("page_url"), "capture_id", ok.alias("ok"), F.col("next_url").alias("link_next"))
-    # Link-directory pages whose body is missing still end or continue a chain.
-    bare = chosen.filter(urls.canonical_host(F.col("canonical_url")).isin(*pages.LINK_DIRECTORY_HOSTS) & F.col("html").isNull())
-    bare_rows = bare.select(F.col("canonical_url").alias("page_url"), "capture_id", ok.alias("ok"), F.lit(None).cast("string").alias("link_next"))
-    link_rows = link_rows.unionByName(bare_rows)
-    both = card_rows.join(link_rows.withColumnRenamed("capture_id", "__lcid").withColumnRenamed("ok", "__lok"), "page_url", "full")
-    return both.select(
-        "page_url",
-        F.coalesce("capture_id", "__lcid").alias("capture_id"),
-        F.coalesce("ok", "__lok").alias("ok"),
-        F.coalesce("blocked", F.lit(False)).alias("blocked"),
-        "signature",
-        F.coalesce("card_next", F.lit("")).alias("card_next"),
-        "link_next",
-    )
+    parts = []
+    if mode in (None, "card"):
+        card = pages.parsed_card_pages(chosen)
+        card = card.withColumn("__href", pages.next_link("page", pagination_only=True))
+        card = urls.canonicalize(card, "__href", "card_next", base="canonical_url")
+        sigs = card_signatures(pages.cards_of(card))
+        card_rows = card.select(
+            F.col("canonical_url").alias("page_url"), "capture_id", ok.alias("ok"), (F.col("label") != "listings").alias("blocked"), "card_next"
+        ).join(sigs, "page_url", "left")
+        parts.append(card_rows.withColumn("link_next", F.lit(None).cast("string")))
+    if mode in (None, "link"):
+        link = pages.with_next_url(pages.parse(pages.link_directory_pages(chosen), "html"))
+        link_rows = link.select(F.col("canonical_url").alias("page_url"), "capture_id", ok.alias("ok"), F.col("next_url").alias("link_next"))
+        # Link-directory pages whose body is missing still end or continue a chain.
+        bare = chosen.filter(urls.canonical_host(F.col("canonical_url")).isin(*pages.LINK_DIRECTORY_HOSTS) & F.col("html").isNull())
+        bare_rows = bare.select(F.col("canonical_url").alias("page_url"), "capture_id", ok.alias("ok"), F.lit(None).cast("string").alias("link_next"))
+        rows = link_rows.unionByName(bare_rows)
+        parts.append(rows.select("*", F.lit(False).alias("blocked"), F.lit(None).cast("string").alias("signature"), F.lit("").alias("card_next")))
+    cols = ["page_url", "capture_id", "ok", "blocked", "signature", "card_next", "link_next"]
+    out = parts[0].select(*cols)
+    for part in parts[1:]:
+        out = out.unionByName(part.select(*cols))
+    return out
 
 
 def directory_chains(seeds: DataFrame, chosen: DataFrame, max_pages: int = DEFAULT_MAX_PAGES, mode: str | None = None) -> DataFrame:
     """Pages read for every seed: ``seed_pos``, ``page_no`` (1-based), ``page_url``,
     ``capture_id`` and ``mode``. With ``mode`` only seeds of that mode walk."""
-    table = cut_lineage(page_table(chosen))
+    table = cut_lineage(page_table(chosen, mode))
     state = seed_modes(seeds)
     if mode:
         state = state.filter(F.col("mode") == mode)

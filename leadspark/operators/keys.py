@@ -39,8 +39,7 @@ def _rank_inputs(df: DataFrame, suffixes: SuffixIndex) -> DataFrame:
     """Add ``org_key`` and the ranking columns of deduplication: ``__valid`` (the website
     canonicalizes and has a registrable domain) and ``__rich`` (non-blank name and
     location fields)."""
-    df = urls.canonicalize(df, "website", "__canon")
-    df = with_value_domain(df, "website", "__wdom", suffixes)
+    df = with_value_domain(df, "website", "__wdom", suffixes, canonical_out="__canon")
     stored = strip_ws(F.coalesce(F.col("domain"), F.lit("")))
     df = df.withColumn("org_key", F.when(stored != "", stored).otherwise(F.col("__wdom")))
     valid = (F.col("__canon") != "") & (F.col("__wdom") != "")

@@ -133,7 +133,7 @@ def select_site_pages(rooted: DataFrame, graph: DataFrame, bodies: DataFrame, su
     probes = with_url_domain(probes, "page_url", "__pdom", suffixes)
     probes = probes.join(rooted.select("seq", "root_domain"), "seq")
     ok = (F.col("page_url") != "") & (F.col("__pdom") != "") & (F.col("__pdom") == F.col("root_domain"))
-    taken = _first_slots(probes.filter(ok), ["visit_no"], max_pages)
+    taken = cut_lineage(_first_slots(probes.filter(ok), ["visit_no"], max_pages))
     walked = follow_site_redirects(taken, rooted, graph)
     result = taken.join(walked, ["seq", "visit_no"])
     if max_pages <= len(COMMON_PATHS):
@@ -284,7 +284,7 @@ class SiteVisit:
         self.max_pages = max_pages
         self.allow_personal = allow_personal
         self.pending = pending
-        self.rooted = roots(pending, suffixes)
+        self.rooted = cut_lineage(roots(pending, suffixes))
         self.bodies = pages.choose_page_body(chosen)
         self.graph = cut_lineage(redirect_graph(chosen, suffixes))
         self._selected = None
@@ -299,7 +299,7 @@ class SiteVisit:
     @property
     def candidates(self) -> DataFrame:
         if self._candidates is None:
-            self._candidates = site_candidates(self.selected, self.bodies, self.pending, self.allow_personal)
+            self._candidates = cut_lineage(site_candidates(self.selected, self.bodies, self.rooted, self.allow_personal))
         return self._candidates
 
     def best(self) -> DataFrame:
