@@ -29,9 +29,10 @@ from ..functions.urls import strip_ws
 
 def with_org_key(df: DataFrame, suffixes: SuffixIndex, domain: str = "domain", website: str = "website", out: str = "org_key") -> DataFrame:
     """Add ``out``: the trimmed stored domain if non-empty, else the registrable domain
-    of the website (``''`` when neither gives one)."""
+    of the website (``''`` when neither gives one). The canonical website is kept as
+    ``__canon`` for later identity matching."""
     stored = strip_ws(F.coalesce(F.col(domain), F.lit("")))
-    df = with_value_domain(df, website, "__site_domain", suffixes)
+    df = with_value_domain(df, website, "__site_domain", suffixes, canonical_out="__canon")
     return df.withColumn(out, F.when(stored != "", stored).otherwise(F.col("__site_domain"))).drop("__site_domain")
 
 
@@ -44,7 +45,7 @@ def _rank_inputs(df: DataFrame, suffixes: SuffixIndex) -> DataFrame:
     df = df.withColumn("org_key", F.when(stored != "", stored).otherwise(F.col("__wdom")))
     valid = (F.col("__canon") != "") & (F.col("__wdom") != "")
     rich = sum((strip_ws(F.coalesce(F.col(c), F.lit(""))) != "").cast("int") for c in ("agency", "country"))
-    return df.withColumn("__valid", valid.cast("int")).withColumn("__rich", rich).drop("__canon", "__wdom")
+    return df.withColumn("__valid", valid.cast("int")).withColumn("__rich", rich).drop("__wdom")
 
 
 def _rank_struct(order: str) -> Column:
@@ -52,6 +53,21 @@ def _rank_struct(order: str) -> Column:
     return F.struct((-F.col("__valid")).alias("a"), (-F.col("__rich")).alias("b"), F.col(order).alias("c"))
 
 
+def rank_inputs(df: DataFrame, suffixes: SuffixIndex) -> DataFrame:
+    """``df`` with ``org_key``, ``__canon`` and the ranking columns of deduplication."""
+    return _rank_inputs(df, suffixes)
+
+
+def dedupe_ranked(ranked: DataFrame, order: str) -> DataFrame:
+    """dedupe_orgs over rows that already carry the ranking columns; ``order`` may be a
+    struct column. The key is written back to ``domain``."""
+    keyed = ranked.filter(F.col("org_key") != "")
+    best = keyed.groupBy("org_key").agg(F.min(_rank_struct(order)).alias("__best"))
+    winners = best.select(F.col("__best.c").alias(order), F.lit(True).alias("__win"))
+    kept = ranked.join(winners, order, "left").filter(F.col("__win") | (F.col("org_key") == ""))
+    return kept.withColumn("domain", F.col("org_key")).drop("__win")
+
+
 def winner_orders(ranked: DataFrame, order: str = "seq") -> DataFrame:
     """One row per non-empty key: the ``order`` value of its winning row."""
     keyed = ranked.filter(F.col("org_key") != "")
@@ -118,7 +134,10 @@ def suppression_audit(orgs: DataFrame, suppression: DataFrame, suffixes: SuffixI
 def identity_columns(df: DataFrame) -> DataFrame:
     """Add ``__ident``: (name, canonical website, source URL, profile URL), the
     identity of a row that has no key."""
-    df = urls.canonicalize(df, "website", "__ident_site")
+    if "__canon" in df.columns:
+        df = df.withColumn("__ident_site", F.col("__canon"))
+    else:
+        df = urls.canonicalize(df, "website", "__ident_site")
     ident = F.struct(
         F.coalesce(F.col("agency"), F.lit("")).alias("agency"),
         F.col("__ident_site").alias("website"),

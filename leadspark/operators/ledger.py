@@ -61,30 +61,20 @@ def upsert_ledger(ledger: DataFrame, outcomes: DataFrame, suffixes: SuffixIndex)
     (``ledger_pos`` plus the text columns) of the same non-empty key; keyless rows are
     replaced when their identity matches. The union is deduplicated by key; retained
     ledger rows come first by ``ledger_pos``, then new rows by ``seq``; ``pos`` is the
-    1-based position."""
-    old = keys.with_org_key(ledger, suffixes)
-    new = keys.with_org_key(outcomes, suffixes)
+    1-based position.
+
+    Keys, canonical websites and ranking columns are computed once per side and reused
+    by the replacement, the deduplication and the ordering.
+    """
+    old = keys.rank_inputs(ledger.select(F.lit(0).alias("__part"), F.col("ledger_pos").alias("__ord"), *schemas.ORG_TEXT_COLUMNS), suffixes)
+    new = keys.rank_inputs(outcomes.select(F.lit(1).alias("__part"), F.col("seq").alias("__ord"), *schemas.ORG_TEXT_COLUMNS), suffixes)
     kept = keys.anti_by_key(old, new)
-    union = kept.select(F.lit(0).alias("__part"), F.col("ledger_pos").alias("__ord"), *schemas.ORG_TEXT_COLUMNS).unionByName(
-        new.select(F.lit(1).alias("__part"), F.col("seq").alias("__ord"), *schemas.ORG_TEXT_COLUMNS)
-    )
-    union = union.withColumn("__order", F.struct("__part", "__ord"))
-    deduped = _dedupe_by_struct(union, suffixes)
+    union = kept.unionByName(new.select(*kept.columns)).withColumn("__order", F.struct("__part", "__ord"))
+    deduped = keys.dedupe_ranked(union, "__order")
     ranked = global_rank(deduped, [F.col("__part"), F.col("__ord")], "pos", start=1)
     return ranked.select("pos", *schemas.ORG_TEXT_COLUMNS)
 
 
-def _dedupe_by_struct(df: DataFrame, suffixes: SuffixIndex) -> DataFrame:
-    """dedupe_orgs where the tie-breaking order is the struct column ``__order``."""
-    cols = df.columns
-    ranked = keys._rank_inputs(df, suffixes)
-    keyed = ranked.filter(F.col("org_key") != "")
-    best = keyed.groupBy("org_key").agg(F.min(F.struct((-F.col("__valid")).alias("a"), (-F.col("__rich")).alias("b"), F.col("__order").alias("c"))).alias("__best"))
-    winners = best.select(F.col("__best.c").alias("__order"), F.lit(True).alias("__win"))
-    kept = ranked.join(winners, "__order", "left").filter(F.col("__win") | (F.col("org_key") == ""))
-    return kept.withColumn("domain", F.col("org_key")).select(*cols)
-
-
 def append_discoveries(orgs: DataFrame, found: DataFrame, suffixes: SuffixIndex) -> DataFrame:
     """Raw rows plus newly found rows, re-marked for duplicates over the whole table.
 

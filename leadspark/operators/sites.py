@@ -34,7 +34,10 @@ DEFAULT_MAX_PAGES = 5
 def roots(pending: DataFrame, suffixes: SuffixIndex) -> DataFrame:
     """Pending organizations with ``root`` (canonical website, ``''`` if invalid) and
     ``root_domain`` (its registrable domain)."""
-    df = urls.canonicalize(pending, "website", "root")
+    if "__canon" in pending.columns:
+        df = pending.withColumn("root", F.col("__canon")).drop("__canon")
+    else:
+        df = urls.canonicalize(pending, "website", "root")
     return with_url_domain(df, "root", "root_domain", suffixes)
 
 
