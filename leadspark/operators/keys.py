@@ -29,23 +29,30 @@ from ..functions.urls import strip_ws
 
 def with_org_key(df: DataFrame, suffixes: SuffixIndex, domain: str = "domain", website: str = "website", out: str = "org_key") -> DataFrame:
     """Add ``out``: the trimmed stored domain if non-empty, else the registrable domain
-    of the website (``''`` when neither gives one). The canonical website is kept as
-    ``__canon`` for later identity matching."""
+    of the website (``''`` when neither gives one). The canonical website (``__canon``)
+    and its registrable domain (``__wdom``) are kept, so later steps (suppression,
+    identity matching, site roots) reuse them; a frame that has them is returned as is."""
+    if all(c in df.columns for c in (out, "__canon", "__wdom")):
+        return df
     stored = strip_ws(F.coalesce(F.col(domain), F.lit("")))
-    df = with_value_domain(df, website, "__site_domain", suffixes, canonical_out="__canon")
-    return df.withColumn(out, F.when(stored != "", stored).otherwise(F.col("__site_domain"))).drop("__site_domain")
+    df = with_value_domain(df, website, "__wdom", suffixes, canonical_out="__canon")
+    return df.withColumn(out, F.when(stored != "", stored).otherwise(F.col("__wdom")))
 
 
 def _rank_inputs(df: DataFrame, suffixes: SuffixIndex) -> DataFrame:
     """Add ``org_key`` and the ranking columns of deduplication: ``__valid`` (the website
     canonicalizes and has a registrable domain) and ``__rich`` (non-blank name and
     location fields)."""
-    df = with_value_domain(df, "website", "__wdom", suffixes, canonical_out="__canon")
-    stored = strip_ws(F.coalesce(F.col("domain"), F.lit("")))
-    df = df.withColumn("org_key", F.when(stored != "", stored).otherwise(F.col("__wdom")))
+    if all(c in df.columns for c in KEY_COLUMNS):
+        return df
+    df = with_org_key(df, suffixes)
     valid = (F.col("__canon") != "") & (F.col("__wdom") != "")
     rich = sum((strip_ws(F.coalesce(F.col(c), F.lit(""))) != "").cast("int") for c in ("agency", "country"))
-    return df.withColumn("__valid", valid.cast("int")).withColumn("__rich", rich).drop("__wdom")
+    return df.withColumns({"__valid": valid.cast("int"), "__rich": rich})
+
+
+# Columns added by ``rank_inputs``.
+KEY_COLUMNS = ["org_key", "__canon", "__wdom", "__valid", "__rich"]
 
 
 def _rank_struct(order: str) -> Column:
@@ -112,7 +119,7 @@ def suppress(orgs: DataFrame, suppression: DataFrame, suffixes: SuffixIndex) ->
     """Drop rows whose trimmed stored domain or whose website's registrable domain is
     on the suppression list (one ``domain`` column). Other rows are unchanged."""
     cols = orgs.columns
-    df = with_value_domain(orgs, "website", "__wdom", suffixes)
+    df = orgs if "__wdom" in orgs.columns else with_value_domain(orgs, "website", "__wdom", suffixes)
     df = df.withColumn("__sdom", strip_ws(F.coalesce(F.col("domain"), F.lit(""))))
     s = suppression.select(F.col("domain").alias("__sup")).distinct()
     df = df.join(s, F.col("__sdom") == F.col("__sup"), "left_anti")
@@ -177,6 +184,5 @@ def domain_groups(orgs: DataFrame, suffixes: SuffixIndex) -> DataFrame:
     """Size of every key group: rows and distinct non-empty canonical websites.
     Keyless rows form one group with key ``''``."""
     df = with_org_key(orgs, suffixes)
-    df = urls.canonicalize(df, "website", "__canon")
     site = F.when(F.col("__canon") != "", F.col("__canon"))
     return df.groupBy("org_key").agg(F.count("*").alias("n_rows"), F.count_distinct(site).alias("n_websites"))

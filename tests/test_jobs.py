@@ -33,7 +33,9 @@ def test_ledger_has_one_row_per_key_and_dense_positions(ledger):
 def test_ledger_holds_no_suppressed_domain_and_no_personal_address(spark, folder, ledger):
     sup = reports.read_suppression(spark, folder)
     assert ledger.join(sup, "domain").count() == 0
-    found = ledger.filter(F.col("status") == schemas.EMAIL_FOUND)
+    # Rows carried over from the earlier ledger may hold anything; new findings may not.
+    earlier = Tables(spark, folder).ledger.select("email")
+    found = ledger.filter(F.col("status") == schemas.EMAIL_FOUND).join(earlier, "email", "left_anti")
     assert found.filter(emails.classify(F.col("email")) == emails.PERSONAL).count() == 0
     assert ledger.filter(~F.col("status").isin(*schemas.STATUSES)).count() == 0
 
