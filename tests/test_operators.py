@@ -157,3 +157,28 @@ def test_guarded_csv_round_trip(spark, scratch):
     assert back[1]["Agency"] == "  padded " and back[1]["Email"] == "'=x" and back[1]["Notes"] == "'-dash"
     again = files.guard_formulas(spark.createDataFrame(back), list(schemas.CSV_HEADER))
     assert again.collect() == back
+
+
+def test_csv_inputs_read_like_the_tables(spark, scratch):
+    from leadspark.sources import csv_inputs
+
+    # Made-up archive files: mixed case and padding in headers, a semicolon file, a
+    # byte-order mark, and a file with neither a Domain nor a Website column.
+    folder = os.path.join(scratch, "archive")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
+        f.write(" DOMAIN ,Status\n'www.a.com,Email_Found\n,No_Email\n")
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as f:
+        f.write("﻿Agency;Website\nB;https://b.com/x\n")
+    with open(os.path.join(folder, "c.csv"), "w", encoding="utf-8") as f:
+        f.write("Name,Email\nC,c@c.com\n")
+    rows = csv_inputs.read_archive_folder(spark, folder).collect()
+    got = sorted(((r["domain_value"], r["website_value"], r["status_value"]) for r in rows), key=repr)
+    assert got == sorted([("", None, "No_Email"), ("'www.a.com", None, "Email_Found"), (None, "https://b.com/x", None)], key=repr)
+    assert csv_inputs.read_archive_folder(spark, os.path.join(scratch, "missing")).count() == 0
+
+    seeds = os.path.join(scratch, "seeds.txt")
+    with open(seeds, "w", encoding="utf-8") as f:
+        f.write("# comment\nhttps://d.com/l\n\n  https://e.com \n")
+    lines = csv_inputs.read_seed_files(spark, [seeds]).orderBy("line_no").collect()
+    assert [(r["line_no"], r["line"]) for r in lines][:2] == [(1, "# comment"), (2, "https://d.com/l")]
