@@ -50,9 +50,9 @@ def until_target(outcomes: DataFrame, valid_before: int, target: int) -> DataFra
     if need <= 0:
         return outcomes.limit(0).select("seq", "status")
     found = outcomes.filter(F.col("status") == schemas.EMAIL_FOUND).select("seq")
-    cut = found.orderBy("seq").limit(need).agg(F.count("*").alias("n"), F.max("seq").alias("cut"))
-    cut = cut.select(F.when(F.col("n") >= need, F.col("cut")).alias("cut"))
-    kept = outcomes.crossJoin(F.broadcast(cut)).filter(F.col("cut").isNull() | (F.col("seq") <= F.col("cut")))
+    # A top-k of the successes gives the cut-off; only that one number reaches the driver.
+    stats = found.orderBy("seq").limit(need).agg(F.count("*").alias("n"), F.max("seq").alias("cut")).first()
+    kept = outcomes if stats["n"] < need else outcomes.filter(F.col("seq") <= F.lit(stats["cut"]))
     return kept.select("seq", "status")
 
 
@@ -104,9 +104,9 @@ def append_discoveries(orgs: DataFrame, found: DataFrame, suffixes: SuffixIndex)
 def sequence_after(found: DataFrame, orgs: DataFrame, order: list[str]) -> DataFrame:
     """Add ``new_seq``: the largest existing ``seq`` plus the row's 1-based dense rank in
     ``order``."""
-    top = orgs.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("__top"))
+    top = orgs.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
     ranked = global_rank(found, [F.col(c) for c in order], "__rank", start=1)
-    return ranked.crossJoin(F.broadcast(top)).withColumn("new_seq", (F.col("__top") + F.col("__rank")).cast("long")).drop("__top", "__rank")
+    return ranked.withColumn("new_seq", (F.lit(top) + F.col("__rank")).cast("long")).drop("__rank")
 
 
 def status_counts(ledger: DataFrame) -> DataFrame:
