@@ -81,7 +81,8 @@ def walk_redirects(requests: DataFrame, keys: list[str], graph: DataFrame, max_h
     for hop in range(max_hops + 1):
         step = state.join(g, "cur", "left")
         err = F.col("err") | F.coalesce(F.col("fetch_error"), F.lit(False))
-        moving = F.col("next_url").isNotNull() & F.lit(hop < max_hops)
+        # A redirect to the URL itself ends where it is, however often it is followed.
+        moving = F.col("next_url").isNotNull() & (F.col("next_url") != F.col("cur")) & F.lit(hop < max_hops)
         if site_domain:
             off = (F.col("next_url") == "") | (F.col("next_domain") == "") | (F.col(site_domain) != F.col("next_domain"))
         else:
