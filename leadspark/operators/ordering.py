@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 
 def global_rank(df: DataFrame, order: list[Column], out: str, start: int = 1, partitions: int | None = None) -> DataFrame:
     """Add ``out``: the row's position in ``order`` (``start``-based, dense, no gaps).
@@ -15,7 +17,11 @@ def global_rank(df: DataFrame, order: list[Column], out: str, start: int = 1, pa
     this scales where ``row_number()`` over an unpartitioned window would not. The
     order must be total (ties broken by a unique column) for the result to be stable.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # The input is read twice (range bounds are sampled from it, then it is shuffled),
+    # so it is written once first rather than computed twice.
+    df = cut_lineage(df)
     ranged = df.repartitionByRange(n, *order).withColumn("__range", F.spark_partition_id())
     local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__range").orderBy(*order)))
     counts = local.groupBy("__range").agg(F.max("__local").alias("__n"))

@@ -81,7 +81,8 @@ class Tables:
 
     @cached_property
     def suppression(self) -> DataFrame:
-        return suppression.read_suppression(self.archived_leads, self.suffixes)
+        """Suppressed domains, written once: every job probes them several times."""
+        return cut_lineage(suppression.read_suppression(self.archived_leads, self.suffixes))
 
     @cached_property
     def seeds(self) -> DataFrame:
