@@ -10,6 +10,7 @@ tag closes the nearest open element of its name and is ignored when none is open
 
 from __future__ import annotations
 
+import bisect
 import html as _html
 from html.parser import HTMLParser
 
@@ -218,18 +219,47 @@ PAGE = StructType(
 )
 
 
-def _anchor_contexts(anchor: _Node, ids: dict, contexts: list) -> list[int]:
+class _Outline:
+    """Document-order positions of a tree's elements and where each subtree ends, plus
+    the positions of elements marked as holding a location. Lets a link's location
+    search list an ancestor's marked descendants by binary search instead of walking
+    the ancestor's subtree once per link."""
+
+    def __init__(self, root: _Node):
+        self.elements: list[_Node] = []
+        self.start: dict[int, int] = {id(root): -1}
+        self.end: dict[int, int] = {}
+        stack = [(root, False)]
+        while stack:
+            node, done = stack.pop()
+            if done:
+                self.end[id(node)] = len(self.elements)
+                continue
+            if node is not root:
+                self.start[id(node)] = len(self.elements)
+                self.elements.append(node)
+            stack.append((node, True))
+            stack.extend((c, False) for c in reversed(node.children) if isinstance(c, _Node))
+        self.marked = [i for i, e in enumerate(self.elements) if _is_marked(e)]
+
+    def marked_within(self, node: _Node) -> list[int]:
+        lo = bisect.bisect_right(self.marked, self.start[id(node)])
+        hi = bisect.bisect_left(self.marked, self.end[id(node)])
+        return self.marked[lo:hi]
+
+
+def _anchor_contexts(anchor: _Node, outline: _Outline, ids: dict, contexts: list) -> list[int]:
     """Ids of the elements searched, nearest first, for a link's location: at each
     ancestor its marked descendants (each once), then the ancestor itself; an
     ancestor with more than the text limit stops the search."""
     out = []
     seen_marked = set()
     for parent in anchor.ancestors():
-        for e in parent.elements():
-            if id(e) in seen_marked or not _is_marked(e):
+        for pos in outline.marked_within(parent):
+            if pos in seen_marked:
                 continue
-            seen_marked.add(id(e))
-            out.append(_context_id(e, True, ids, contexts))
+            seen_marked.add(pos)
+            out.append(_context_id(outline.elements[pos], True, ids, contexts))
         if len(parent.text()) > CONTEXT_TEXT_LIMIT:
             break
         out.append(_context_id(parent, False, ids, contexts))
@@ -263,6 +293,7 @@ def parse_page(text: str | None, cards: bool = False, contexts: bool = False, de
     json_ld, anchors = [], []
     ctx_ids: dict = {}
     ctx_list: list = []
+    outline = _Outline(root) if contexts else None
     pos = 0
     for e in root.elements():
         if e.tag == "script" and (e.attrs.get("type") or "").lower() == "application/ld+json":
@@ -280,7 +311,7 @@ def parse_page(text: str | None, cards: bool = False, contexts: bool = False, de
                     "aria_label": e.attrs.get("aria-label"),
                     "classes": e.class_text(),
                     "in_pagination": in_pagination,
-                    "context": _anchor_contexts(e, ctx_ids, ctx_list) if contexts and has_href else None,
+                    "context": _anchor_contexts(e, outline, ctx_ids, ctx_list) if contexts and has_href else None,
                 }
             )
             if has_href:

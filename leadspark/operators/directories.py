@@ -78,17 +78,32 @@ def page_table(chosen: DataFrame, mode: str | None = None) -> DataFrame:
     return out
 
 
+def numbered_fallbacks(seeds: DataFrame, max_pages: int) -> DataFrame:
+    """``seed_pos`` and ``fallbacks``: the canonical numbered URL of every page number
+    2..max_pages of each seed (index 0 is page 2), computed once for the whole walk."""
+    pages = numbered_pages(seeds.select("seed_pos", "url"), max_pages).filter(F.col("page_no") > 1)
+    pages = urls.canonicalize(pages, "url", "canonical")
+    grouped = pages.groupBy("seed_pos").agg(F.sort_array(F.collect_list(F.struct("page_no", "canonical"))).alias("__p"))
+    return grouped.select("seed_pos", F.transform("__p", lambda x: x["canonical"]).alias("fallbacks"))
+
+
 def directory_chains(seeds: DataFrame, chosen: DataFrame, max_pages: int = DEFAULT_MAX_PAGES, mode: str | None = None) -> DataFrame:
     """Pages read for every seed: ``seed_pos``, ``page_no`` (1-based), ``page_url``,
-    ``capture_id`` and ``mode``. With ``mode`` only seeds of that mode walk."""
+    ``capture_id`` and ``mode``. With ``mode`` only seeds of that mode walk.
+
+    Each step joins the frontier (one row per live seed) with the page table; the
+    per-seed fallback URLs are computed before the walk, so a step is one join, a few
+    column expressions and one write.
+    """
     table = cut_lineage(page_table(chosen, mode))
-    state = seed_modes(seeds)
+    seeds_m = seed_modes(seeds)
     if mode:
-        state = state.filter(F.col("mode") == mode)
-    state = state.select(
-        "seed_pos", F.col("url").alias("seed_url"), "mode", F.col("start").alias("cur"),
+        seeds_m = seeds_m.filter(F.col("mode") == mode)
+    state = seeds_m.join(numbered_fallbacks(seeds_m, max_pages), "seed_pos", "left").select(
+        "seed_pos", "mode", F.col("start").alias("cur"), F.coalesce("fallbacks", F.array().cast("array<string>")).alias("fallbacks"),
         F.array().cast("array<string>").alias("seen"), F.array().cast("array<string>").alias("sigs"),
     )
+    state = cut_lineage(state)
     out = None
     for page_no in range(1, max_pages + 1):
         step = state.join(table, F.col("cur") == F.col("page_url"), "left")
@@ -101,22 +116,20 @@ def directory_chains(seeds: DataFrame, chosen: DataFrame, max_pages: int = DEFAU
             | ~F.coalesce(F.col("ok"), F.lit(False))
             | (card & (F.col("blocked") | (sig == "") | F.array_contains("sigs", sig)))
         )
-        step = cut_lineage(step.withColumn("__stop", stop))
+        fallback = F.coalesce(F.try_element_at(F.col("fallbacks"), F.lit(page_no)), F.lit(""))
+        next_url = F.when(card, F.when(F.col("card_next") != "", F.col("card_next")).otherwise(fallback)).otherwise(F.coalesce(F.col("link_next"), F.lit("")))
+        step = cut_lineage(step.select(
+            "seed_pos", "mode", "cur", "capture_id", "fallbacks", stop.alias("__stop"), next_url.alias("__next"),
+            F.concat("seen", F.array(F.col("cur"))).alias("__seen"), F.concat("sigs", F.array(sig)).alias("__sigs"),
+        ))
         read = step.filter(~F.col("__stop"))
         emitted = read.select("seed_pos", F.lit(page_no).alias("page_no"), F.col("cur").alias("page_url"), "capture_id", "mode")
         out = emitted if out is None else out.unionByName(emitted)
-        if page_no == max_pages:
+        if page_no == max_pages or read.isEmpty():
             break
-        numbered = urls.numbered_url(F.col("seed_url"), F.lit(str(page_no + 1)))
-        nxt = read.withColumn("__numbered", numbered)
-        nxt = urls.canonicalize(nxt, "__numbered", "__numbered_c")
-        next_url = F.when(card, F.when(F.col("card_next") != "", F.col("card_next")).otherwise(F.col("__numbered_c"))).otherwise(F.coalesce(F.col("link_next"), F.lit("")))
-        state = nxt.select(
-            "seed_pos", "seed_url", "mode", next_url.alias("cur"),
-            F.concat("seen", F.array(F.col("cur"))).alias("seen"), F.concat("sigs", F.array(sig)).alias("sigs"),
+        state = read.select(
+            "seed_pos", "mode", F.col("__next").alias("cur"), "fallbacks", F.col("__seen").alias("seen"), F.col("__sigs").alias("sigs")
         )
-        if read.isEmpty():
-            break
     return out
 
 
