@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import emails, places, urls
-from ..functions.domains import with_value_domain
+from ..functions.domains import with_url_domain, with_value_domain
 from ..functions.urls import strip_ws
 from ..operators import directories, keys, ledger, pages, sites
 from ..session import scratch_dir
@@ -268,11 +268,12 @@ def best_inbox_per_org(spark: SparkSession, sf_dir: str) -> DataFrame:
     live = _live_orgs(t)
     orgs = keys.suppress(keys.dedupe_orgs(live, t.suffixes), t.suppression, t.suffixes)
     orgs = orgs.filter(F.col("domain") != "").select(F.col("domain").alias("org_key"), "agency")
-    mined = pages.mine_bodies(_bodies(t), t.suffixes)
-    mined = with_value_domain(mined, "canonical_url", "__pdom", t.suffixes)
-    per_domain = mined.groupBy("__pdom", "email").agg(F.first("email_class").alias("email_class"))
+    # Pages are scored against their own registrable domain, which is the key they
+    # are matched to, so the page score is the organization score.
+    text = with_url_domain(pages.deobfuscate_text(_bodies(t)), "canonical_url", "__pdom", t.suffixes)
+    mined = emails.mine(text, "text", "__pdom", keys=["canonical_url", "__pdom"])
+    per_domain = mined.groupBy("__pdom", "email").agg(F.max("score").alias("score"))
     cands = per_domain.join(orgs, F.col("__pdom") == F.col("org_key"))
-    cands = cands.withColumn("score", emails.score(F.col("email"), F.col("org_key")))
     best = cands.groupBy("org_key").agg(
         F.min_by(F.struct("agency", "email", "score"), F.struct((-F.col("score")).alias("s"), F.col("email").alias("e"))).alias("b")
     )
