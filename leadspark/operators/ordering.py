@@ -14,8 +14,9 @@ def global_rank(df: DataFrame, order: list[Column], out: str, start: int = 1, pa
     The table is range-partitioned on the order, each range is numbered on its own,
     and each range's offset comes from a running total over the per-range counts (one
     row per range, broadcast back). No step holds more than one range in one task, so
-    this scales where ``row_number()`` over an unpartitioned window would not. The
-    order must be total (ties broken by a unique column) for the result to be stable.
+    this scales where ``row_number()`` over an unpartitioned window would not: the one
+    global running sum is over the per-range counts, one row per range. The order must
+    be total (ties broken by a unique column) for the result to be stable.
     """
     spark = df.sparkSession
     n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -61,7 +61,9 @@ def read_orgs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _tables(spark, sf_dir).orgs
 
 
-def read_orgs_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quarantined_orgs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Organization rows left out of the strict table because their status is not one
+    of the seven statuses: ``seq``, the stored ``status`` and the ``reason``."""
     return _tables(spark, sf_dir).quarantine
 
 
