@@ -55,7 +55,8 @@ def page_table(chosen: DataFrame, mode: str | None = None) -> DataFrame:
     ok = F.col("error").isNull() & status.isNotNull() & (status < 400)
     parts = []
     if mode in (None, "card"):
-        card = pages.parsed_card_pages(chosen)
+        # Parsed once: the cards and the next links are read from the same pages.
+        card = cut_lineage(pages.parsed_card_pages(chosen))
         card = card.withColumn("__href", pages.next_link("page", pagination_only=True))
         card = urls.canonicalize(card, "__href", "card_next", base="canonical_url")
         sigs = card_signatures(pages.cards_of(card))

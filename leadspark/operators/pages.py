@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import emails, html, places, urls
-from ..functions.domains import SuffixIndex, with_url_domain, with_registrable_domain
+from ..functions.domains import SuffixIndex, with_registrable_domain, with_url_domain
+from ..session import cut_lineage
 
 # Hosts of the link directories and of the card directory.
 LINK_DIRECTORY_HOSTS = ["studiodex.co.uk", "firmregister.io", "craftlist.de", "agencyhub.es"]
@@ -304,8 +305,10 @@ def locate(found: DataFrame, contexts: DataFrame) -> DataFrame:
 
 
 def located_external_sites(chosen: DataFrame, suffixes: SuffixIndex) -> DataFrame:
-    """external_sites plus the ``location`` of each link."""
-    parsed = parsed_link_pages(chosen, contexts=True)
+    """external_sites plus the ``location`` of each link. The parsed pages feed two
+    branches (links and location contexts), so they are written once rather than
+    parsed twice."""
+    parsed = cut_lineage(parsed_link_pages(chosen, contexts=True))
     found = external_links(parsed, suffixes, with_context=True)
     return locate(found, page_contexts(parsed))
 
