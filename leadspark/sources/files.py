@@ -9,6 +9,7 @@ and a reader always sees the newest complete version.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,15 +68,19 @@ def export_rows(df: DataFrame, order: str) -> DataFrame:
     return ranked.select("row_no", *cols)
 
 
-def write_csv(rows: DataFrame, path: str) -> int:
-    """Write export rows (from ``export_rows``) as one UTF-8 CSV file under ``path``
-    with the fixed header and no order column; return the number of data rows.
+def write_csv(rows: DataFrame, path: str, single_file: bool = True) -> int:
+    """Write export rows (from ``export_rows``) as UTF-8 CSV under ``path`` with the
+    fixed header and no order column; return the number of data rows.
 
-    The sort is distributed (range partitions); the sorted partitions are then
-    concatenated by a single writer, as a single output file requires.
+    The sort is distributed (range partitions). A single file, as spreadsheet users
+    expect, is then written by one task that streams the sorted partitions in order;
+    with ``single_file=False`` every range is written by its own task as an ordered
+    part file with the header, so a very large table has no single writer.
     """
     ordered = rows.orderBy("row_no").select(*schemas.CSV_HEADER)
-    ordered.coalesce(1).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    if single_file:
+        ordered = ordered.coalesce(1)
+    ordered.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
     return rows.count()
 
 
@@ -95,16 +100,18 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in schemas.CSV_HEADER])
 
 
-_VERSION = re.compile(r"^version=(\d+)$")
+_VERSION = re.compile(r"^version=(\d+)\.([0-9a-f]+)$")
 
 
 class VersionedTable:
     """A Parquet table kept as numbered versions under one folder.
 
     ``write`` adds version n+1 (or the version given, such as a stream batch id) and
-    never touches earlier versions; ``read`` returns the newest version whose writer
-    finished (Spark writes ``_SUCCESS`` last). Writing a version that already exists
-    completely is a no-op, so a replayed stream batch changes nothing.
+    never touches earlier versions or other attempts: every write goes to a folder of
+    its own, ``version=<n>.<attempt>``. ``read`` returns the newest version with a
+    finished attempt (Spark writes ``_SUCCESS`` last); an attempt cut short by a failure
+    is ignored. Writing a version that already has a finished attempt is a no-op, so a
+    replayed stream batch changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -117,19 +124,20 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(conf), path, jvm
 
-    def versions(self) -> list[int]:
+    def _finished(self) -> dict[int, str]:
+        """Version number to the folder of its first finished attempt."""
         fs, path, jvm = self._fs()
         if not fs.exists(path):
-            return []
-        out = []
-        for status in fs.listStatus(path):
+            return {}
+        found: dict[int, str] = {}
+        for status in sorted(fs.listStatus(path), key=lambda st: st.getPath().getName()):
             m = _VERSION.match(status.getPath().getName())
             if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(m.group(1)))
-        return sorted(out)
+                found.setdefault(int(m.group(1)), f"{self.root}/{status.getPath().getName()}")
+        return found
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/version={version:08d}"
+    def versions(self) -> list[int]:
+        return sorted(self._finished())
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
         done = self.versions()
@@ -137,14 +145,14 @@ class VersionedTable:
             version = (done[-1] + 1) if done else 1
         elif version in done:
             return version
-        df.write.mode("overwrite").parquet(self.path(version))
+        df.write.mode("errorifexists").parquet(f"{self.root}/version={version:08d}.{uuid.uuid4().hex}")
         return version
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        done = self.versions()
+        done = self._finished()
         if not done:
             return None
-        return self.spark.read.parquet(self.path(version if version is not None else done[-1]))
+        return self.spark.read.parquet(done[version if version is not None else max(done)])
 
     def latest_before(self, version: int) -> int | None:
         """The newest complete version below ``version``, if any."""
@@ -152,8 +160,8 @@ class VersionedTable:
         return older[-1] if older else None
 
     def read_all(self) -> DataFrame | None:
-        """Every complete version together, with a ``version`` column."""
-        done = self.versions()
+        """Every complete version together."""
+        done = self._finished()
         if not done:
             return None
-        return self.spark.read.option("basePath", self.root).parquet(*[self.path(v) for v in done])
+        return self.spark.read.parquet(*[done[v] for v in sorted(done)])
