@@ -283,14 +283,24 @@ class SiteVisit:
     is the capture log reduced by ``read_captures``.
     """
 
-    def __init__(self, pending: DataFrame, chosen: DataFrame, suffixes: SuffixIndex, max_pages: int = DEFAULT_MAX_PAGES, allow_personal: bool = False):
+    def __init__(
+        self,
+        pending: DataFrame,
+        chosen: DataFrame,
+        suffixes: SuffixIndex,
+        max_pages: int = DEFAULT_MAX_PAGES,
+        allow_personal: bool = False,
+        index: DataFrame | None = None,
+    ):
         self.suffixes = suffixes
         self.max_pages = max_pages
         self.allow_personal = allow_personal
         self.pending = pending
         self.rooted = cut_lineage(roots(pending, suffixes))
+        self.chosen = chosen
         self.bodies = pages.choose_page_body(chosen)
-        self.graph = cut_lineage(redirect_graph(chosen, suffixes))
+        self.graph = cut_lineage(redirect_graph(index if index is not None else chosen, suffixes))
+        self._reached = None
         self._selected = None
         self._candidates = None
 
@@ -300,17 +310,26 @@ class SiteVisit:
             self._selected = cut_lineage(select_site_pages(self.rooted, self.graph, self.bodies, self.suffixes, self.max_pages))
         return self._selected
 
+    @property
+    def reached_bodies(self) -> DataFrame:
+        """Body and counters of every capture some visit reaches, written once. Only
+        these pages' bodies are read from the capture log."""
+        if self._reached is None:
+            reached = self.selected.filter(F.col("capture_id").isNotNull()).select("capture_id").distinct()
+            self._reached = cut_lineage(pages.choose_page_body(self.chosen.join(reached, "capture_id", "left_semi")))
+        return self._reached
+
     @property
     def candidates(self) -> DataFrame:
         if self._candidates is None:
-            self._candidates = cut_lineage(site_candidates(self.selected, self.bodies, self.rooted, self.allow_personal))
+            self._candidates = cut_lineage(site_candidates(self.selected, self.reached_bodies, self.rooted, self.allow_personal))
         return self._candidates
 
     def best(self) -> DataFrame:
         return best_email(self.candidates)
 
     def coverage(self) -> DataFrame:
-        return crawl_coverage(self.selected, self.bodies, self.rooted)
+        return crawl_coverage(self.selected, self.reached_bodies, self.rooted)
 
     def outcomes(self) -> DataFrame:
         return site_outcomes(self.rooted, self.coverage(), self.best())

@@ -47,7 +47,7 @@ def _live_orgs(t: Tables) -> DataFrame:
 
 def _visit(t: Tables, allow_personal: bool = False) -> sites.SiteVisit:
     pending = keys.pending_orgs(_live_orgs(t), t.ledger, t.suffixes)
-    return sites.SiteVisit(pending, t.chosen, t.suffixes, allow_personal=allow_personal)
+    return sites.SiteVisit(pending, t.chosen, t.suffixes, allow_personal=allow_personal, index=t.chosen_index)
 
 
 # Sources -----------------------------------------------------------------------------
@@ -314,7 +314,7 @@ def locate_links(spark: SparkSession, sf_dir: str) -> DataFrame:
 def resolve_outbound(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
     cards = pages.listing_cards(t.chosen).filter(F.col("website") != "")
-    graph = sites.redirect_graph(t.chosen, t.suffixes)
+    graph = sites.redirect_graph(t.chosen_index, t.suffixes)
     return directories.resolve_outbound(cards, graph).select("page_url", "pos", "final_url")
 
 

@@ -46,11 +46,31 @@ def distinct_captures(captures: DataFrame) -> DataFrame:
     return captures.dropDuplicates(["capture_id"])
 
 
+# Fields of a capture other than its page bodies.
+INDEX_FIELDS = ["capture_id", "url", "http_status", "location", "error", "render_error"]
+BODY_FIELDS = ["html", "rendered_html"]
+
+
+def chosen_index(captures: DataFrame) -> DataFrame:
+    """One row per canonical URL: the chosen capture without its page bodies. This is
+    what redirect walks and page choices need, at a small fraction of the log's size."""
+    chosen = chosen_ids(captures)
+    rows = distinct_captures(captures.select(*INDEX_FIELDS))
+    return chosen.join(rows, "capture_id").select("canonical_url", *INDEX_FIELDS)
+
+
+def with_bodies(index: DataFrame, captures: DataFrame) -> DataFrame:
+    """Index rows (from ``chosen_index``, possibly filtered) with the bodies of their
+    captures attached. Only log rows whose capture is in ``index`` are deduplicated and
+    joined, so a narrow selection of pages never shuffles the whole log."""
+    wanted = index.select("capture_id")
+    bodies = captures.select("capture_id", *BODY_FIELDS).join(wanted, "capture_id", "left_semi").dropDuplicates(["capture_id"])
+    return index.join(bodies, "capture_id").select("canonical_url", *CAPTURE_FIELDS)
+
+
 def read_captures(captures: DataFrame) -> DataFrame:
     """One row per canonical URL: the chosen capture's fields, unchanged."""
-    chosen = chosen_ids(captures)
-    rows = distinct_captures(captures).select(*CAPTURE_FIELDS)
-    return chosen.join(rows, "capture_id").select("canonical_url", *CAPTURE_FIELDS)
+    return with_bodies(chosen_index(captures), captures)
 
 
 def recapture_census(captures: DataFrame) -> DataFrame:

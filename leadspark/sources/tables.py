@@ -70,14 +70,20 @@ class Tables:
         return orgs.ledger_rows(self.lead_ledger)
 
     @cached_property
-    def chosen(self) -> DataFrame:
-        """One chosen capture per canonical URL.
+    def chosen_index(self) -> DataFrame:
+        """One chosen capture per canonical URL, without page bodies.
 
-        Written once to the shared folder: every job reads it several times (page
-        bodies, redirect graph, directory pages), and the deduplicating shuffle over the
-        whole capture log should run once.
+        Written once to the shared folder: every job reads it several times (redirect
+        graph, page choices, directory pages), and the deduplicating shuffle over the
+        whole capture log should run once. Bodies are not copied.
         """
-        return cut_lineage(captures.read_captures(self.captures))
+        return cut_lineage(captures.chosen_index(self.captures))
+
+    @cached_property
+    def chosen(self) -> DataFrame:
+        """The chosen captures with their bodies, attached from the log only for the
+        rows a job keeps (filters on the index side run before the attach)."""
+        return captures.with_bodies(self.chosen_index, self.captures)
 
     @cached_property
     def suppression(self) -> DataFrame:

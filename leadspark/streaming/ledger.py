@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..plans.extraction import Extraction
-from ..session import scratch_dir
 from ..sources import files, orgs
 from ..sources.tables import Tables
 
@@ -34,9 +33,10 @@ class LedgerStream:
         self.max_pages = max_pages
         self.allow_personal = allow_personal
         self.table = files.VersionedTable(self.spark, out_root)
-        chosen = files.VersionedTable(self.spark, scratch_dir(self.spark, "chosen_captures"))
-        chosen.write(tables.chosen)
-        self.chosen = chosen.read()
+        # The chosen-capture index is built once (Tables writes it); bodies are attached
+        # per batch for the pages that batch visits.
+        self.index = tables.chosen_index
+        self.chosen = tables.chosen
 
     def _earlier(self, version: int) -> DataFrame:
         prev = self.table.latest_before(version)
@@ -49,7 +49,7 @@ class LedgerStream:
         if version in self.table.versions():
             return
         rows, _ = orgs.read_orgs(batch)
-        job = Extraction(self.t, self.max_pages, self.allow_personal, orgs=rows, earlier=self._earlier(version), chosen=self.chosen)
+        job = Extraction(self.t, self.max_pages, self.allow_personal, orgs=rows, earlier=self._earlier(version), chosen=self.chosen, index=self.index)
         self.table.write(job.new_ledger(), version)
 
     def start(self, org_dir: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
