@@ -538,7 +538,15 @@ WHERE regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{{2,6
   AND NOT starts_with(split_part(email, '@', -1), '.')
 """
 
+QUARANTINED_ORGS_SQL = """
+SELECT seq, status,
+  CASE WHEN status IS NULL THEN 'missing status' ELSE 'invalid status: ' || CAST(to_json([status]) AS VARCHAR) END AS reason
+FROM org_records
+WHERE status IS NULL OR status NOT IN ('New', 'Email_Found', 'No_Email', 'Website_Unreachable', 'Timeout', 'Duplicate', 'Skipped')
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "quarantined_orgs": QUARANTINED_ORGS_SQL,
     "ledger_status_counts": LEDGER_STATUS_COUNTS_SQL,
     "read_seeds": READ_SEEDS_SQL,
     "guard_formulas": GUARD_FORMULAS_SQL,
