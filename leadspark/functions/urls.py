@@ -86,10 +86,6 @@ def encode_pairs(pairs: Column) -> Column:
     return F.array_join(F.transform(pairs, lambda kv: F.concat(form_encode(kv["k"]), F.lit("="), form_encode(kv["v"]))), "&")
 
 
-def query_pairs(query: Column, keep_blank: bool = True) -> Column:
-    """Decoded (k, v) pairs of a query string. Without ``keep_blank`` pairs with an
-    empty or missing value are dropped, as form parsers do by default."""
-    return _pairs(query, keep_blank)
 
 
 # One pass of URL splitting (RFC 3986, appendix B): scheme, '//' and network location,

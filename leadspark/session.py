@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,11 +60,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     return spark.read.parquet(path)
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a path Spark wrote."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)

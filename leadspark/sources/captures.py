@@ -87,9 +87,3 @@ def recapture_census(captures: DataFrame) -> DataFrame:
     )
     return agg.select("canonical_url", "n_rows", "n_captures", "first_at", "last_at", "chosen_id", "n_ok")
 
-
-def redirect_edges(captures: DataFrame) -> DataFrame:
-    """Distinct (url, location) pairs of rows with a non-empty location, with the
-    location resolved against the URL."""
-    edges = captures.filter(F.col("location").isNotNull() & (F.col("location") != "")).select("url", "location").distinct()
-    return edges

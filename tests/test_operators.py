@@ -158,6 +158,12 @@ def test_guarded_csv_round_trip(spark, scratch):
     again = files.guard_formulas(spark.createDataFrame(back), list(schemas.CSV_HEADER))
     assert again.collect() == back
 
+    from leadspark.sources import csv_inputs
+
+    as_orgs = csv_inputs.read_org_csv(spark, path).orderBy("seq").collect()
+    assert [r["seq"] for r in as_orgs] == [0, 1]
+    assert as_orgs[0]["agency"] == "'=SUM(A1)" and as_orgs[1]["status"] == "Email_Found"
+
 
 def test_csv_inputs_read_like_the_tables(spark, scratch):
     from leadspark.sources import csv_inputs
