@@ -113,8 +113,10 @@ def follow_site_redirects(probes: DataFrame, rooted: DataFrame, graph: DataFrame
 
 
 def _first_slots(candidates: DataFrame, order: list[str], limit_col: str | int, offset_col: str | None = None) -> DataFrame:
-    """Distinct URLs per organization in queue order, numbered from ``offset``."""
-    first = candidates.groupBy("seq", "page_url").agg(F.min(F.struct(*order)).alias("__o"))
+    """Distinct URLs per organization in queue order, numbered from ``offset`` (a
+    per-organization column: the slots already taken)."""
+    group = ["seq", "page_url", *([offset_col] if offset_col else [])]
+    first = candidates.groupBy(*group).agg(F.min(F.struct(*order)).alias("__o"))
     w = Window.partitionBy("seq").orderBy("__o")
     ranked = first.withColumn("__r", F.row_number().over(w) - 1)
     offset = F.col(offset_col) if offset_col else F.lit(0)

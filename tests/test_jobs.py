@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadspark import schemas
 from leadspark.functions import emails
-from leadspark.operators import keys
+from leadspark.operators import keys, sites
 from leadspark.plans import reports
 from leadspark.plans.extraction import Extraction
 from leadspark.sources.tables import Tables
@@ -82,3 +82,16 @@ def test_card_chains_end_at_repeats_or_missing_pages(spark, folder):
     per_seed = chains.groupBy("seed_pos").agg(F.count("*").alias("n"), F.max("page_no").alias("last"), F.count_distinct("page_url").alias("urls"))
     for row in per_seed.collect():
         assert row["n"] == row["last"] == row["urls"] and row["n"] <= 10
+
+
+def test_page_budgets_beyond_the_probes_follow_contact_links(spark, folder):
+    t = Tables(spark, folder)
+    live = t.orgs.filter(F.col("status") != schemas.DUPLICATE)
+    pending = keys.pending_orgs(live, t.ledger, t.suffixes)
+    visit = sites.SiteVisit(pending, t.chosen, t.suffixes, max_pages=12, index=t.chosen_index)
+    selected = visit.selected
+    per_site = selected.groupBy("seq").agg(
+        F.count("*").alias("n"), F.count_distinct("page_url").alias("urls"), F.max("visit_no").alias("last")
+    )
+    for row in per_site.collect():
+        assert row["n"] == row["urls"] == row["last"] + 1 <= 12
