@@ -69,17 +69,19 @@ def walk_redirects(requests: DataFrame, keys: list[str], graph: DataFrame, max_h
     when missing), ``refused`` (a hop left ``site_domain``; then ``capture_id`` is null)
     and ``error_on_way`` (some fetch on the way, the last included, failed).
 
-    Every hop is one join of the still-moving requests with the graph; finished
-    requests leave the loop, and each hop is materialized so later hops do not
-    recompute earlier ones.
+    Hops only ever pass through redirecting URLs, so each hop joins the still-moving
+    requests with the redirect rows of the graph alone, a small part of all captured
+    URLs; finished requests leave the loop and each hop is materialized. The capture
+    and fetch outcome of the URL where a request stops are looked up once, at the end,
+    in the whole graph.
     """
     extra = [site_domain] if site_domain else []
     state = requests.select(*keys, *extra, F.col("start").alias("cur"), F.lit(False).alias("err"))
     done = None
-    # The graph is read once per hop; materialize it so no hop recomputes it.
-    g = cut_lineage(graph.select(F.col("canonical_url").alias("cur"), "capture_id", "next_url", "next_domain", "fetch_error"))
+    g = graph.select(F.col("canonical_url").alias("cur"), "capture_id", "next_url", "next_domain", "fetch_error")
+    hops = cut_lineage(g.filter(F.col("next_url").isNotNull()).select("cur", "next_url", "next_domain", "fetch_error"))
     for hop in range(max_hops + 1):
-        step = state.join(g, "cur", "left")
+        step = state.join(hops, "cur", "left")
         err = F.col("err") | F.coalesce(F.col("fetch_error"), F.lit(False))
         # A redirect to the URL itself ends where it is, however often it is followed.
         moving = F.col("next_url").isNotNull() & (F.col("next_url") != F.col("cur")) & F.lit(hop < max_hops)
@@ -88,20 +90,20 @@ def walk_redirects(requests: DataFrame, keys: list[str], graph: DataFrame, max_h
         else:
             off = F.lit(False)
             moving = moving & (F.col("next_url") != "")
-        step = step.withColumn("err", err).withColumn("__moving", moving).withColumn("__refused", moving & off)
-        step = cut_lineage(step)
-        finished = step.filter(~F.col("__moving") | F.col("__refused")).select(
-            *keys,
-            F.col("cur").alias("final_url"),
-            F.when(~F.col("__refused"), F.col("capture_id")).alias("capture_id"),
-            F.col("__refused").alias("refused"),
-            F.col("err").alias("error_on_way"),
-        )
+        step = cut_lineage(step.select(*keys, *extra, "cur", "next_url", err.alias("err"), moving.alias("__moving"), (moving & off).alias("__refused")))
+        finished = step.filter(~F.col("__moving") | F.col("__refused")).select(*keys, "cur", "err", "__refused")
         done = finished if done is None else done.unionByName(finished)
         state = step.filter(F.col("__moving") & ~F.col("__refused")).select(*keys, *extra, F.col("next_url").alias("cur"), "err")
         if hop < max_hops and state.isEmpty():
             break
-    return done
+    ends = done.join(g.select("cur", "capture_id", "fetch_error"), "cur", "left")
+    return ends.select(
+        *keys,
+        F.col("cur").alias("final_url"),
+        F.when(~F.col("__refused"), F.col("capture_id")).alias("capture_id"),
+        F.col("__refused").alias("refused"),
+        (F.col("err") | F.coalesce(F.col("fetch_error"), F.lit(False))).alias("error_on_way"),
+    )
 
 
 def follow_site_redirects(probes: DataFrame, rooted: DataFrame, graph: DataFrame) -> DataFrame:
