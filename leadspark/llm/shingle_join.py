@@ -7,8 +7,9 @@ shared, so most texts drop out before any join. The rest are collapsed into grou
 same size and prefix, groups meet on prefix shingles, and their members are verified.
 
 Only the connected components are wanted, so not every pair of a large cluster is checked:
-each group first meets the smallest group of every prefix shingle, and after those links
-are merged only groups of different components have to meet.
+each group first meets the most central group of every prefix shingle, the one with the
+fewest shingles of its own. After those links are merged only groups of different components
+have to meet.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -170,11 +172,11 @@ def _sizes(words: int):
     return run
 
 
-def _can_link(a: str, b: str, percent: int) -> Column:
-    """Sizes and positions of a shared prefix shingle leave room for enough others."""
-    least = F.ceil(percent * (F.col(f"{a}.size") + F.col(f"{b}.size")) / (100 + percent))
-    left = F.least(F.col(f"{a}.size") - F.col(f"{a}.pos"), F.col(f"{b}.size") - F.col(f"{b}.pos"))
-    return left >= least
+def _can_link(percent: int) -> Column:
+    """Sizes and positions of a prefix shingle that ``x`` and ``y`` share leave room for enough
+    others: ``left`` counts shingles from that one on, ``size`` all of the set."""
+    least = F.ceil(percent * (F.col("x.size") + F.col("y.size")) / (100 + percent))
+    return F.least("x.left", "y.left") >= least
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -203,33 +205,38 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     dealt = rows.select("key", "text").mapInArrow(_by_bucket(words, buckets), "bucket int, keys binary, sizes binary, counts binary, shingles binary")
     shared = dealt.groupBy("bucket").applyInArrow(_shared(buckets), "block int, bucket int, keys binary, sizes binary, rarity binary, shingles binary")
     sets = cut_lineage(shared.groupBy("block").applyInArrow(_candidates(percent), "key long, size long, alone long, prefix array<long>, shingles array<long>"))
+    # Both verifications join on the key; dealt out once, the sets stay where they are.
+    dealt_sets = sets.select("key", "size", "shingles").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "key").persist(StorageLevel.DISK_ONLY)
 
     # Groups of the same size and prefix, named by their smallest member.
     members = sets.select("key", "size", "alone", "prefix", F.xxhash64("size", "alone", "prefix").alias("group"))
     groups = members.groupBy("group").agg(F.min("key").alias("lead"), F.first("size").alias("size"), F.first("alone").alias("alone"), F.first("prefix").alias("prefix"))
-    index = cut_lineage(groups.select("group", "lead", "size", "alone", F.posexplode("prefix").alias("at", "shingle")).select("shingle", "group", "lead", "size", (F.col("alone") + F.col("at")).alias("pos")))
+    at = groups.select("group", "lead", "size", "alone", F.posexplode("prefix").alias("at", "shingle"))
+    index = cut_lineage(at.select("shingle", "group", "lead", "size", "alone", (F.col("size") - F.col("alone") - F.col("at")).alias("left")))
 
-    # First pass: every member meets its group's lead and the lead of the smallest group of each shingle.
-    pivots = index.groupBy("shingle").agg(F.min(F.struct("lead", "group", "size", "pos")).alias("p")).select("shingle", "p.*")
-    met = index.alias("x").join(pivots.alias("y"), "shingle").filter(_can_link("x", "y", percent)).select("x.group", F.col("y.lead").alias("b"))
-    met = met.union(groups.select("group", F.col("lead").alias("b"))).distinct()
+    # First pass: every member meets its group's lead and the lead of each shingle's most central group.
+    central = index.groupBy("shingle").agg(F.min(F.struct("alone", "lead")).alias("c")).select("shingle", F.col("c.lead").alias("b"))
+    met = index.join(central, "shingle").select("group", "b").union(groups.select("group", F.col("lead").alias("b"))).distinct()
     pairs = members.select("group", F.col("key").alias("a")).join(met, "group").filter("a <> b").select("a", "b").distinct()
-    links = cut_lineage(_verified(pairs, sets, percent))
+    links = cut_lineage(_verified(pairs, dealt_sets, percent))
     roots = connected_components(links)
 
-    # Second pass: only members of different components can bring a new link.
+    # Second pass: only members of different components can bring a new link. Components meet
+    # first, judged by what is most favourable in each, then their groups, then the members.
     placed = cut_lineage(members.join(roots, F.col("key") == F.col("node"), "left").select("key", "group", F.coalesce("root", "key").alias("part")))
-    parts = cut_lineage(index.join(placed.select("group", "part").distinct(), "group").select("shingle", "group", "part", "size", "pos"))
-    there = parts.select("shingle", "part").distinct()
-    meet = there.alias("x").join(there.alias("y"), "shingle").filter("x.part < y.part").select("shingle", F.col("x.part").alias("pa"), F.col("y.part").alias("pb"))
-    x = parts.select("shingle", F.col("part").alias("pa"), F.struct("group", "size", "pos").alias("x"))
-    y = parts.select("shingle", F.col("part").alias("pb"), F.struct("group", "size", "pos").alias("y"))
-    near = meet.join(x, ["shingle", "pa"]).join(y, ["shingle", "pb"]).filter(_can_link("x", "y", percent))
+    parts = cut_lineage(index.join(placed.select("group", "part").distinct(), "group").select("shingle", "group", "part", "size", "left"))
+    there = parts.groupBy("shingle", "part").agg(F.min("size").alias("size"), F.max("left").alias("left"))
+    meet = there.alias("x").join(there.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") < F.col("y.part")) & _can_link(percent))
+    meet = meet.select("x.shingle", F.col("x.part").alias("pa"), F.col("y.part").alias("pb"))
+    x = parts.select("shingle", F.col("part").alias("pa"), F.struct("group", "size", "left").alias("x"))
+    y = parts.select("shingle", F.col("part").alias("pb"), F.struct("group", "size", "left").alias("y"))
+    near = meet.join(x, ["shingle", "pa"]).join(y, ["shingle", "pb"]).filter(_can_link(percent))
     near = near.select("pa", F.col("x.group").alias("ga"), "pb", F.col("y.group").alias("gb")).distinct()
     a = placed.select(F.col("key").alias("a"), F.col("group").alias("ga"), F.col("part").alias("pa"))
     b = placed.select(F.col("key").alias("b"), F.col("group").alias("gb"), F.col("part").alias("pb"))
     pairs = near.join(a, ["ga", "pa"]).join(b, ["gb", "pb"]).select("a", "b").distinct()
-    roots = connected_components(links.union(_verified(pairs, sets, percent)))
+    roots = connected_components(links.union(_verified(pairs, dealt_sets, percent)))
+    dealt_sets.unpersist()
 
     # The smallest id of every component, found over all copies of its texts.
     sized = cut_lineage(rows.mapInArrow(_sizes(words), f"id {docs.schema[id_col].dataType.simpleString()}, key long, n_shingles long"))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: A batch of texts is worked on in slices of about so many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -54,7 +54,7 @@ def word_spans(is_word_byte: np.ndarray, data: np.ndarray, offsets: np.ndarray)
     return np.flatnonzero(starts), np.flatnonzero(ends)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd multiplier and of its inverse, modulo 2**64."""
     return tuple(np.cumprod(np.full(n, m, np.uint64)) for m in (_MULTIPLIER, pow(_MULTIPLIER, -1, 2**64)))
