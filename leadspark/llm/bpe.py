@@ -32,13 +32,13 @@ CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Chunks whose tokens a worker keeps at a time.
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 150_000
 
 #: Characters from which on a chunk isn't kept.
 LONG_CHUNK = 64
 
-#: Texts encoded at a time.
-TEXTS = 256
+#: Texts encoded or decoded at a time.
+TEXTS = 128
 
 #: In place of the rank of two tokens that don't merge.
 NO_MERGE = np.iinfo(np.int64).max
@@ -175,6 +175,13 @@ def vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few at a time, so that only their lists are in memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(at, TEXTS)
+
+
 def encode_texts(docs: DataFrame, content: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``ids`` (array of token ids) for every row; null texts are empty.
 
@@ -185,11 +192,10 @@ def encode_texts(docs: DataFrame, content: str, id_col: str = "doc_id", text_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _pairs(shared.value).encode
-        for batch in batches:
-            texts = batch.column("text")
-            found = [np.array(ids, np.int32) for at in range(0, len(texts), TEXTS) for ids in encode(texts[at : at + TEXTS].to_pylist())]
+        for batch in _small(batches):
+            found = [np.array(ids, np.int32) for ids in encode(batch.column("text").to_pylist())]
             offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *found]))
+            ids = pa.ListArray.from_arrays(offsets, np.concatenate(found))
             yield pa.RecordBatch.from_arrays([batch.column("id"), ids], ["id", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -202,7 +208,7 @@ def decode_ids(encoded: DataFrame, content: str, ids_col: str = "ids", text_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = _pairs(shared.value).decode
-        for batch in batches:
+        for batch in _small(batches):
             texts = pa.array(("".join(decode(ids.as_py() or [])) for ids in batch.column(ids_col)), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, text_col])
 
