@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # European countries a location part may name (compared in lower case).
 EUROPEAN_COUNTRIES = [
@@ -36,50 +38,17 @@ KNOWN_COUNTRIES = [
 ]
 
 
-def _fold_table() -> tuple[str, str]:
-    """Characters whose compatibility decomposition has an ASCII part, and that part.
-
-    Generated from the Unicode database rather than listed: every code point in the
-    Latin, Greek and Cyrillic blocks and the letter-like symbols whose NFKD form keeps
-    exactly one ASCII character maps to it; characters that keep none are dropped by a
-    later pass. Characters that decompose to several ASCII characters are handled by
-    ``_MULTI``.
-    """
-    src, dst = [], []
-    ranges = [(0x00A0, 0x052F), (0x1E00, 0x1FFF), (0x2000, 0x218F), (0xFB00, 0xFB06), (0xFF01, 0xFF5E)]
-    for lo, hi in ranges:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            ascii_part = unicodedata.normalize("NFKD", ch).encode("ascii", "ignore").decode()
-            if len(ascii_part) == 1 and ascii_part != ch:
-                src.append(ch)
-                dst.append(ascii_part)
-    return "".join(src), "".join(dst)
-
-
-def _multi_table() -> dict[str, str]:
-    out = {}
-    for lo, hi in [(0x00A0, 0x052F), (0x1E00, 0x1FFF), (0x2000, 0x218F), (0xFB00, 0xFB06)]:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            ascii_part = unicodedata.normalize("NFKD", ch).encode("ascii", "ignore").decode()
-            if len(ascii_part) > 1:
-                out[ch] = ascii_part
-    return out
-
-
-_FOLD_SRC, _FOLD_DST = _fold_table()
-_MULTI = _multi_table()
+@F.pandas_udf(StringType())
+def _decomposed(texts: pd.Series) -> pd.Series:
+    """Arrow-batched compatibility decomposition, of which the ASCII characters stay."""
+    return texts.map(lambda t: t and unicodedata.normalize("NFKD", t).encode("ascii", "ignore").decode())
 
 
 def fold_ascii(text: Column) -> Column:
-    """Unicode compatibility decomposition reduced to ASCII: accents fall away and
-    other non-ASCII characters are dropped."""
-    out = F.translate(text, _FOLD_SRC, _FOLD_DST)
-    for ch, rep in _MULTI.items():
-        out = F.replace(out, F.lit(ch), F.lit(rep))
-    folded = F.regexp_replace(out, r"[^\x00-\x7F]", "")
-    return F.when(text.rlike(r"[^\x00-\x7F]"), folded).otherwise(text)
+    """Unicode compatibility decomposition reduced to ASCII: accents fall away and other
+    characters are dropped. Plain ASCII, which is most text, isn't sent to Python."""
+    other = text.rlike(r"[^\x00-\x7F]")
+    return F.when(other, _decomposed(F.when(other, text))).otherwise(text)
 
 
 def normalize_location(text: Column) -> Column:

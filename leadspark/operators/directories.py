@@ -1,8 +1,8 @@
 """Directory walks: numbered pages, page chains, outbound links and first sightings.
 
 A seed is the first page of a directory listing. Its chain is read page by page until
-a page limit, a cycle, a missing or failed page, an access challenge or (for card
-directories) an empty or repeated page. All seeds advance together: each step is one
+a page limit, a cycle, a missing or failed page or an access challenge, and (for card
+directories) ends with an empty or repeated page. All seeds advance together: each step is one
 join of the frontier (one row per live seed) with a per-page table computed once from
 the captures, and each step is materialized. A walk needs at most ``max_pages`` steps,
 whatever the data size.
@@ -47,8 +47,8 @@ def card_signatures(cards: DataFrame) -> DataFrame:
 
 def page_table(chosen: DataFrame, mode: str | None = None) -> DataFrame:
     """One row per captured directory page: ``page_url``, ``capture_id``, ``ok`` (fetched
-    without error and with status below 400), ``blocked`` (challenge or no listing in
-    card mode), ``signature``, ``card_next`` (pagination next link, canonical, or
+    without error and with status below 400), ``blocked`` (an access challenge in card
+    mode), ``signature``, ``card_next`` (pagination next link, canonical, or
     ``''``) and ``link_next`` (successor in link mode). With ``mode`` only pages of that
     kind of directory are parsed."""
     status = F.col("http_status")
@@ -61,7 +61,7 @@ def page_table(chosen: DataFrame, mode: str | None = None) -> DataFrame:
         card = urls.canonicalize(card, "__href", "card_next", base="canonical_url")
         sigs = card_signatures(pages.cards_of(card))
         card_rows = card.select(
-            F.col("canonical_url").alias("page_url"), "capture_id", ok.alias("ok"), (F.col("label") != "listings").alias("blocked"), "card_next"
+            F.col("canonical_url").alias("page_url"), "capture_id", ok.alias("ok"), (F.col("label") == "challenge").alias("blocked"), "card_next"
         ).join(sigs, "page_url", "left")
         parts.append(card_rows.withColumn("link_next", F.lit(None).cast("string")))
     if mode in (None, "link"):
@@ -115,20 +115,23 @@ def directory_chains(seeds: DataFrame, chosen: DataFrame, max_pages: int = DEFAU
             | F.array_contains("seen", F.col("cur"))
             | F.col("capture_id").isNull()
             | ~F.coalesce(F.col("ok"), F.lit(False))
-            | (card & (F.col("blocked") | (sig == "") | F.array_contains("sigs", sig)))
+            | (card & F.col("blocked"))
         )
+        # A page without cards, or with those of an earlier page, is read but has no successor.
+        last = card & ((sig == "") | F.array_contains("sigs", sig))
         fallback = F.coalesce(F.try_element_at(F.col("fallbacks"), F.lit(page_no)), F.lit(""))
         next_url = F.when(card, F.when(F.col("card_next") != "", F.col("card_next")).otherwise(fallback)).otherwise(F.coalesce(F.col("link_next"), F.lit("")))
         step = cut_lineage(step.select(
-            "seed_pos", "mode", "cur", "capture_id", "fallbacks", stop.alias("__stop"), next_url.alias("__next"),
+            "seed_pos", "mode", "cur", "capture_id", "fallbacks", stop.alias("__stop"), last.alias("__last"), next_url.alias("__next"),
             F.concat("seen", F.array(F.col("cur"))).alias("__seen"), F.concat("sigs", F.array(sig)).alias("__sigs"),
         ))
         read = step.filter(~F.col("__stop"))
         emitted = read.select("seed_pos", F.lit(page_no).alias("page_no"), F.col("cur").alias("page_url"), "capture_id", "mode")
         out = emitted if out is None else out.unionByName(emitted)
-        if page_no == max_pages or read.isEmpty():
+        going = read.filter(~F.col("__last"))
+        if page_no == max_pages or going.isEmpty():
             break
-        state = read.select(
+        state = going.select(
             "seed_pos", "mode", F.col("__next").alias("cur"), "fallbacks", F.col("__seen").alias("seen"), F.col("__sigs").alias("sigs")
         )
     return out

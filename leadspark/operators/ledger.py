@@ -130,7 +130,7 @@ def validate_orgs(ledger: DataFrame, suffixes: SuffixIndex, order: str = "ledger
         F.when(strip_ws(F.coalesce(F.col("agency"), F.lit(""))) == "", F.struct(F.lit(1).alias("rule_no"), F.lit("Agency is empty").alias("message"))),
         F.when((website != "") & (F.col("__canon") == ""), F.struct(F.lit(2).alias("rule_no"), F.lit("malformed Website").alias("message"))),
         F.when((F.col("__d") != "") & (F.col("__d") != F.col("__reg")), F.struct(F.lit(3).alias("rule_no"), F.lit("invalid or non-registrable Domain").alias("message"))),
-        F.when((email != "") & ~emails.is_valid(emails.normalize_stored(email)), F.struct(F.lit(4).alias("rule_no"), F.lit("malformed or filtered Email").alias("message"))),
+        F.when((email != "") & ~emails.is_valid(F.lower(email)), F.struct(F.lit(4).alias("rule_no"), F.lit("malformed or filtered Email").alias("message"))),
     )
     out = df.select(F.col("__row").alias("row_number"), F.explode(F.array_compact(checks)).alias("v"))
     return out.select("row_number", F.col("v.rule_no").cast("int").alias("rule_no"), "v.message")

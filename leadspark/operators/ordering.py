@@ -20,10 +20,9 @@ def global_rank(df: DataFrame, order: list[Column], out: str, start: int = 1, pa
     """
     spark = df.sparkSession
     n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # The input is read twice (range bounds are sampled from it, then it is shuffled),
-    # so it is written once first rather than computed twice.
-    df = cut_lineage(df)
-    ranged = df.repartitionByRange(n, *order).withColumn("__range", F.spark_partition_id())
+    # Range bounds are sampled anew whenever a plan runs, so the rows are written with
+    # their range: counts and positions must come from one and the same partitioning.
+    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn("__range", F.spark_partition_id()))
     local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__range").orderBy(*order)))
     counts = local.groupBy("__range").agg(F.max("__local").alias("__n"))
     offsets = counts.select(

@@ -8,6 +8,8 @@ per-page ranking windows, which are partitioned by page URL.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,16 +147,23 @@ def _host(canonical: str):
     return urls.canonical_host(F.col(canonical))
 
 
+def _mentions(url: str, *hosts: str):
+    """The URL as requested holds one of the host names: a cheap filter that reaches the
+    scan of the page bodies, ahead of the exact one on the canonical host."""
+    lower = F.lower(F.col(url))
+    return reduce(lambda a, b: a | b, (lower.contains(host) for host in hosts))
+
+
 def link_directory_pages(chosen: DataFrame) -> DataFrame:
     """Chosen captures on the link directories with a static body."""
     host = _host("canonical_url")
-    return chosen.filter(host.isin(*LINK_DIRECTORY_HOSTS) & F.col("html").isNotNull())
+    return chosen.filter(_mentions("url", *LINK_DIRECTORY_HOSTS) & host.isin(*LINK_DIRECTORY_HOSTS) & F.col("html").isNotNull())
 
 
 def card_directory_pages(chosen: DataFrame) -> DataFrame:
     """Chosen captures of card-directory listing pages."""
     path = F.regexp_extract(F.col("canonical_url"), r"^[a-z]+://[^/?#]*([^?#]*)", 1)
-    return chosen.filter((_host("canonical_url") == CARD_DIRECTORY_HOST) & path.startswith(CARD_LISTING_PREFIX))
+    return chosen.filter(_mentions("url", CARD_DIRECTORY_HOST) & (_host("canonical_url") == CARD_DIRECTORY_HOST) & path.startswith(CARD_LISTING_PREFIX))
 
 
 def next_link(page: str, pagination_only: bool = False):

@@ -173,7 +173,7 @@ def unseen_orgs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def location_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw = _tables(spark, sf_dir).org_records.select("seq", "country")
-    raw = raw.filter(places.normalize_location(F.col("country")) != "")
+    raw = raw.filter(~places.is_blank(F.col("country")))
     out = raw.select("seq", F.posexplode(places.location_parts(F.col("country"))).alias("pos", "part"))
     return out.select("seq", F.col("pos").cast("int").alias("pos"), "part")
 
@@ -345,9 +345,10 @@ def discovery_quota(spark: SparkSession, sf_dir: str, limit: int | None = direct
 
 def page_yield(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
-    link = Discovery(t, "link").page_yield()
-    card = Discovery(t, "card").page_yield()
-    return link.unionByName(card)
+    link, card = Discovery(t, "link"), Discovery(t, "card")
+    chains = link.chains.unionByName(card.chains)
+    found = link.found.select("seed_pos", "page_no").unionByName(card.found.select("seed_pos", "page_no"))
+    return directories.page_yield(chains, found, directories.quota(_first_seen(t)))
 
 
 def append_discoveries(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -464,11 +465,12 @@ def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.summary(written)
 
 
-def build_leads(spark: SparkSession, sf_dir: str, max_pages: int = directories.DEFAULT_MAX_PAGES, limit: int | None = directories.DEFAULT_LIMIT, europe_only: bool = False, target: int | None = None) -> DataFrame:
-    """Card-directory discovery, then contact extraction on the new raw table."""
+def build_leads(spark: SparkSession, sf_dir: str, max_pages: int = directories.DEFAULT_MAX_PAGES, limit: int | None = directories.DEFAULT_LIMIT, europe_only: bool = False, target: int | None = None, site_pages: int = sites.DEFAULT_MAX_PAGES, allow_personal: bool = False) -> DataFrame:
+    """Card-directory discovery, then contact extraction on the new raw table.
+    ``max_pages`` bounds a directory listing, ``site_pages`` an organization's site."""
     t = _tables(spark, sf_dir)
     raw = _written(spark, "raw_orgs", Discovery(t, "card", max_pages, limit, europe_only).raw_table())
-    job = Extraction(t, europe_only=europe_only, target=target, orgs=raw)
+    job = Extraction(t, site_pages, allow_personal, europe_only, target, orgs=raw)
     return _written(spark, "ledger", job.new_ledger())
 
 

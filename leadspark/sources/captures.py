@@ -61,11 +61,11 @@ def chosen_index(captures: DataFrame) -> DataFrame:
 
 def with_bodies(index: DataFrame, captures: DataFrame) -> DataFrame:
     """Index rows (from ``chosen_index``, possibly filtered) with the bodies of their
-    captures attached. Only log rows whose capture is in ``index`` are deduplicated and
-    joined, so a narrow selection of pages never shuffles the whole log."""
-    wanted = index.select("capture_id")
-    bodies = captures.select("capture_id", *BODY_FIELDS).join(wanted, "capture_id", "left_semi").dropDuplicates(["capture_id"])
-    return index.join(bodies, "capture_id").select("canonical_url", *CAPTURE_FIELDS)
+    captures attached. The URL belongs to the join key, so a filter on it, such as that
+    on a directory's host, reaches the scan of the bodies before they are shuffled."""
+    keys = ["capture_id", "url"]
+    bodies = captures.select(*keys, *BODY_FIELDS).join(index.select(*keys), keys, "left_semi").dropDuplicates(keys)
+    return index.join(bodies, keys).select("canonical_url", *CAPTURE_FIELDS)
 
 
 def read_captures(captures: DataFrame) -> DataFrame:

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
+from ..functions import urls
 from ..functions.domains import SuffixIndex
 from ..operators import keys, pages
 from ..operators.ordering import global_rank
 from ..sources import files
-from ..sources.captures import read_captures
+from ..sources.captures import distinct_captures
 
 
 def batch_discoveries(batch: DataFrame, known: DataFrame, suppression: DataFrame, suffixes: SuffixIndex, top_seq: int) -> DataFrame:
@@ -31,9 +32,11 @@ def batch_discoveries(batch: DataFrame, known: DataFrame, suppression: DataFrame
     largest ``seq`` so far. Output: ``seq``, ``agency``, ``website``, ``domain``,
     ``source_url``, ``status`` (New), ``capture_id``.
     """
-    chosen = read_captures(batch.filter(F.col("http_status").between(200, 299)))
-    found = pages.external_sites(chosen, suffixes)
-    found = found.join(chosen.select(F.col("canonical_url").alias("page_url"), "capture_id"), "page_url")
+    # Every capture counts, also several of one URL: each may show other sites.
+    captured = distinct_captures(batch.filter(F.col("http_status").between(200, 299)))
+    parsed = pages.parsed_link_pages(urls.canonicalize(captured, "url", "canonical_url"))
+    first_id = parsed.groupBy(F.col("canonical_url").alias("page_url")).agg(F.min("capture_id").alias("capture_id"))
+    found = pages.external_links(parsed, suffixes).join(first_id, "page_url")
     found = found.join(suppression.select("domain"), "domain", "left_anti").join(known.select("domain"), "domain", "left_anti")
     first = found.groupBy("domain").agg(F.min(F.struct("capture_id", "pos", "page_url", "name", "website")).alias("b"))
     first = first.select("domain", "b.*")
