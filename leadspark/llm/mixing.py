@@ -15,6 +15,9 @@ from .running_sums import running_sums
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Parts that each source's documents are split into to meet the source's budget.
+SALTS = 32
+
 
 def _keyed(docs: DataFrame, text_col: str, id_col: str, source_col: str, seed: int) -> dict[str, Column]:
     return {
@@ -24,6 +27,13 @@ def _keyed(docs: DataFrame, text_col: str, id_col: str, source_col: str, seed: i
     }
 
 
+def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Rows with their source's budget; a large source is spread over many tasks."""
+    rows = rows.withColumn("__salt", F.pmod(F.xxhash64("__key"), F.lit(SALTS)).cast("int"))
+    plan = plan.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.join(plan, ["__none", "__source", "__salt"])
+
+
 def source_budgets(sizes: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
     """``source_size`` and ``target`` of every source of ``sizes`` (``__none``, ``__source``, ``size``).
 
@@ -76,7 +86,7 @@ def mix_sizes(docs: DataFrame, weights: list[float], share: float = 1.0, most: f
     """
     sized, plan = _planned(docs, id_col, text_col, source_col, weights, share, most, seed)
     taken = (F.col("passes") * F.col("size") + F.expr(_PARTLY)).cast("long")
-    return sized.join(plan, ["__none", "__source"]).select(F.col("id").alias(id_col), "size", "source_size", "target", taken.alias("taken"))
+    return _with_plan(sized, plan).select(F.col("id").alias(id_col), "size", "source_size", "target", taken.alias("taken"))
 
 
 def mix_documents(docs: DataFrame, weights: list[float], share: float = 1.0, most: float = 2.0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 0) -> DataFrame:
@@ -85,7 +95,7 @@ def mix_documents(docs: DataFrame, weights: list[float], share: float = 1.0, mos
     The last document of a source's budget has one copy that ends at the budget's last word.
     """
     _, plan = _planned(docs, id_col, text_col, source_col, weights, share, most, seed)
-    keyed = docs.withColumns(_keyed(docs, text_col, id_col, source_col, seed)).join(plan.select("__none", "__source", "passes", "last", "part"), ["__none", "__source"])
+    keyed = _with_plan(docs.withColumns(_keyed(docs, text_col, id_col, source_col, seed)), plan.select("__none", "__source", "passes", "last", "part"))
     whole = F.col("passes") + F.when(F.col("__key") < F.col("last"), 1).otherwise(0)
     cut = F.when(F.col("__key") == F.col("last"), F.col("part")).otherwise(0)
     copies = F.concat(F.array_repeat(F.lit(-1).cast("long"), whole.cast("int")), F.when(cut > 0, F.array(cut.cast("long"))).otherwise(F.array().cast("array<long>")))
