@@ -59,6 +59,9 @@ def page_table(chosen: DataFrame, mode: str | None = None) -> DataFrame:
         card = cut_lineage(pages.parsed_card_pages(chosen))
         card = card.withColumn("__href", pages.next_link("page", pagination_only=True))
         card = urls.canonicalize(card, "__href", "card_next", base="canonical_url")
+        # Without a link the reference is empty and would name the page itself.
+        has_next = urls.strip_ws(F.coalesce("__href", F.lit(""))) != ""
+        card = card.withColumn("card_next", F.when(has_next, F.col("card_next")).otherwise(""))
         sigs = card_signatures(pages.cards_of(card))
         card_rows = card.select(
             F.col("canonical_url").alias("page_url"), "capture_id", ok.alias("ok"), (F.col("label") == "challenge").alias("blocked"), "card_next"
