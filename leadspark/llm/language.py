@@ -67,7 +67,7 @@ def train(docs: DataFrame, declared_col: str, text_col: str) -> tuple[list[str],
             there = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(there)), pa.array(there), pa.array(counts[there])], ["language", "bucket", "n"])
 
-    found = rows.mapInArrow(count, "language string, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    found = rows.mapInArrow(count, "language string, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     languages = sorted(found["language"].unique())
     counts = np.full((len(languages), BUCKETS), 0.5)
     counts[np.searchsorted(languages, found["language"]) if languages else [], found["bucket"].astype(int)] += found["n"].astype(float)

@@ -89,7 +89,7 @@ def train(texts: DataFrame) -> np.ndarray:
         joined = every.join(grams.select("gram", "n", "off"), "gram", "left").join(contexts, "context", "left").join(lower, "rest")
         chance = F.coalesce((F.coalesce(F.col("n") - F.col("off"), F.lit(0.0)) + F.col("left") * F.col("below")) / F.col("seen"), F.col("below"))
         lower = cut_lineage(joined.select(F.col("gram").alias("rest"), chance.alias("below")))
-    table = lower.toPandas()
+    table = lower.toArrow().to_pandas()
     out = np.empty(CLASSES**ORDER, np.float32)
     out[table["rest"]] = np.log(table["below"])
     return out
