@@ -21,8 +21,8 @@ from .text_bytes import slices
 #: and later bytes of characters outside ASCII.
 CLASSES, ORDER = 32, 4
 
-#: Up to so many ids (a few tens of MB) go to every executor; more are joined by shuffling.
-BROADCAST_IDS = 2_000_000
+#: Up to so many ids or limits (a few tens of MB) go to every executor; more are joined by shuffling.
+BROADCAST_ROWS = 2_000_000
 
 
 def _class(byte: int) -> int:
@@ -54,8 +54,12 @@ def _grams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 def among(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """``rows`` whose id is in ``ids``, without moving the rows if the ids are few enough."""
-    ids = cut_lineage(ids.select(id_col).distinct())
-    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, id_col, "left_semi")
+    return rows.join(_sent_if_small(ids.select(id_col).distinct()), id_col, "left_semi")
+
+
+def _sent_if_small(rows: DataFrame) -> DataFrame:
+    rows = cut_lineage(rows)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def train(texts: DataFrame) -> np.ndarray:
@@ -127,6 +131,6 @@ def rate_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, id
     limit: Column = F.percentile_approx("perplexity", quantile, 10_000)
     limits = known.groupBy(F.coalesce("language", F.lit("")).alias("key")).agg(limit.alias("own"))
     overall = known.agg(limit.alias("all")).first()["all"]
-    rated = scored.withColumn("key", F.coalesce("language", F.lit(""))).join(limits, "key", "left")
+    rated = scored.withColumn("key", F.coalesce("language", F.lit(""))).join(_sent_if_small(limits), "key", "left")
     most = F.coalesce("own", F.lit(overall).cast("double"))
     return rated.select(F.col("id").alias(id_col), F.col("language").alias(language_col), "perplexity", most.alias("most"), F.coalesce(F.col("perplexity") <= most, F.lit(False)).alias("good"))
