@@ -32,7 +32,7 @@ CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Chunks whose tokens a worker keeps at a time.
-KEPT_CHUNKS = 150_000
+KEPT_CHUNKS = 250_000
 
 #: Characters from which on a chunk isn't kept.
 LONG_CHUNK = 64
@@ -209,7 +209,10 @@ def decode_ids(encoded: DataFrame, content: str, ids_col: str = "ids", text_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = _pairs(shared.value).decode
         for batch in _small(batches):
-            texts = pa.array(("".join(decode(ids.as_py() or [])) for ids in batch.column(ids_col)), pa.string())
+            lists = batch.column(ids_col).fill_null([])
+            cuts = lists.offsets.to_pylist()
+            ids = lists.values.to_numpy(zero_copy_only=False)
+            texts = pa.array(("".join(decode(ids[a:b].tolist())) for a, b in zip(cuts, cuts[1:])), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, text_col])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
