@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .components import connected_components
-from .text_bytes import lower_ascii, mix, slices, span_hashes, word_spans
+from .text_bytes import lower_ascii, mix, pack, slices, span_hashes, unpack, word_spans
 
 #: Bytes that separate words: the space and tab to carriage return.
 SEPARATORS = [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]
@@ -32,8 +32,6 @@ SEPARATORS = [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]
 IS_WORD_BYTE = np.ones(256, bool)
 IS_WORD_BYTE[SEPARATORS] = False
 
-LOW_48 = np.uint64((1 << 48) - 1)
-
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, in order; a text with fewer words than a
@@ -63,18 +61,6 @@ def _roll(hashes: np.ndarray, words: int) -> np.ndarray:
     return total
 
 
-def _pack(hashes: np.ndarray) -> bytes:
-    """The lower 48 bits of every hash; the rest is the bucket they travel in."""
-    return np.ascontiguousarray(hashes).view(np.uint16).reshape(-1, 4)[:, :3].tobytes()
-
-
-def _unpack(packed: bytes, bucket: int) -> np.ndarray:
-    parts = np.zeros((len(packed) // 6, 4), np.uint16)
-    parts[:, :3] = np.frombuffer(packed, np.uint16).reshape(-1, 3)
-    parts[:, 3] = bucket
-    return parts.view(np.uint64).ravel()
-
-
 def _by_bucket(words: int, buckets: int):
     """Texts to rows of (bucket, keys, sizes, counts, packed shingles)."""
 
@@ -94,7 +80,7 @@ def _by_bucket(words: int, buckets: int):
             for b in np.flatnonzero(np.diff(cuts)):
                 own = order[cuts[b] : cuts[b + 1]]
                 rows, counts = np.unique(row[own], return_counts=True)
-                out.append((int(b), keys[rows].tobytes(), sizes[rows].tobytes(), counts.astype(np.uint32).tobytes(), _pack(hashes[own])))
+                out.append((int(b), keys[rows].tobytes(), sizes[rows].tobytes(), counts.astype(np.uint32).tobytes(), pack(hashes[own])))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), *[pa.binary()] * 4])],
                 ["bucket", "keys", "sizes", "counts", "shingles"],
@@ -112,7 +98,7 @@ def _shared(blocks: int):
         join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
         counts = join("counts", np.uint32)
         keys, sizes = np.repeat(join("keys", np.int64), counts), np.repeat(join("sizes", np.uint32), counts)
-        hashes = _unpack(b"".join(table.column("shingles").to_pylist()), bucket)
+        hashes = unpack(b"".join(table.column("shingles").to_pylist()), bucket)
         order = np.lexsort((keys, hashes))
         keys, sizes, hashes = keys[order], sizes[order], hashes[order]
         new = np.ones(len(keys), bool)
@@ -127,7 +113,7 @@ def _shared(blocks: int):
         found = found[np.lexsort((keys[found], block))]
         block = mix(keys[found].view(np.uint64)) % np.uint64(blocks)
         cuts = np.searchsorted(block, np.arange(blocks + 1))
-        out = [(int(b), bucket, *(x[found[cuts[b] : cuts[b + 1]]].tobytes() for x in (keys, sizes, rarity)), _pack(hashes[found[cuts[b] : cuts[b + 1]]])) for b in np.flatnonzero(np.diff(cuts))]
+        out = [(int(b), bucket, *(x[found[cuts[b] : cuts[b + 1]]].tobytes() for x in (keys, sizes, rarity)), pack(hashes[found[cuts[b] : cuts[b + 1]]])) for b in np.flatnonzero(np.diff(cuts))]
         kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
         return pa.Table.from_arrays(
             [pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)],
@@ -143,7 +129,7 @@ def _candidates(percent: int):
     def run(table: pa.Table) -> pa.Table:
         join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
         keys, sizes, rarity = join("keys", np.int64), join("sizes", np.uint32), join("rarity", np.uint8)
-        hashes = np.concatenate([_unpack(s, b) for s, b in zip(table.column("shingles").to_pylist(), table.column("bucket").to_pylist())])
+        hashes = np.concatenate([unpack(s, b) for s, b in zip(table.column("shingles").to_pylist(), table.column("bucket").to_pylist())])
         order = np.lexsort((hashes, rarity, keys))
         keys, sizes, hashes = keys[order], sizes[order].astype(np.int64), hashes[order].view(np.int64)
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))

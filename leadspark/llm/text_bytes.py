@@ -73,3 +73,15 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
+def pack(hashes: np.ndarray) -> bytes:
+    """The lower 48 bits of every hash; the rest is the bucket they travel in."""
+    return np.ascontiguousarray(hashes).view(np.uint16).reshape(-1, 4)[:, :3].tobytes()
+
+
+def unpack(packed: bytes, bucket: int) -> np.ndarray:
+    parts = np.zeros((len(packed) // 6, 4), np.uint16)
+    parts[:, :3] = np.frombuffer(packed, np.uint16).reshape(-1, 3)
+    parts[:, 3] = bucket
+    return parts.view(np.uint64).ravel()
