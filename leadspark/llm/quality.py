@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +84,7 @@ def _words(texts: pa.Array) -> Iterator[Words]:
         grams = codes.copy()
         for i in range(1, ORDER):
             grams += np.where(place >= i, np.roll(codes, i), SPACE) * np.int32(CLASSES**i)
-        yield Words(first, np.repeat(np.arange(end - first), np.diff(bounds)), word, before, mix(mix(before) + word), letters, grams)
+        yield Words(first, np.repeat(np.arange(end - first), np.diff(bounds)), word, before, word ^ (before << np.uint64(1) | before >> np.uint64(63)), letters, grams)
 
 
 def _spelled(words: Words, table: np.ndarray) -> np.ndarray:
@@ -151,12 +152,16 @@ def train_words(texts: DataFrame, spelling: np.ndarray) -> tuple[DataFrame, floa
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in _words(batch.column(0)):
-                pair, at, n = np.unique(words.pair, return_index=True, return_counts=True)
-                columns = [pair.view(np.int64), words.before[at].view(np.int64), words.word[at].view(np.int64), _spelled(words, shared.value)[at], n]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", "before", "word", "spelled", "n"])
-
-    found = texts.mapInArrow(count, "pair long, before long, word long, spelled double, n long")
-    pairs = cut_lineage(found.groupBy("pair", "before", "word").agg(F.sum("n").alias("n"), F.min("spelled").alias("spelled")))
+                _, at, n = np.unique(words.pair, return_index=True, return_counts=True)
+                word = words.word[at]
+                # One pair of each word carries its spelling.
+                again = np.ones(len(at), bool)
+                again[np.unique(word, return_index=True)[1]] = False
+                spelled = pa.array(_spelled(words, shared.value)[at], mask=again)
+                yield pa.RecordBatch.from_arrays([pa.array(words.before[at].view(np.int64)), pa.array(word.view(np.int64)), spelled, pa.array(n)], ["before", "word", "spelled", "n"])
+
+    found = texts.mapInArrow(count, "before long, word long, spelled double, n long")
+    pairs = cut_lineage(found.groupBy("before", "word").agg(F.sum("n").alias("n"), F.min("spelled").alias("spelled")))
     # A word counts by how many different words it follows.
     words = cut_lineage(pairs.groupBy("word").agg(F.count("*").alias("n"), F.sum("n").alias("times"), F.min("spelled").alias("spelled")))
     words = words.withColumn("off", _discount(words))
@@ -175,7 +180,8 @@ def train_words(texts: DataFrame, spelling: np.ndarray) -> tuple[DataFrame, floa
     left = known.select(F.col("word").alias("before"), "seen", "open")
     both = pairs.drop("spelled").join(left, "before").join(known.select("word", "chance"), "word")
     below = F.col("open") + F.col("chance")
-    both = both.select(F.col("pair").alias("gram"), "n", (F.log((F.col("n") - F.col("off")) / F.col("seen") + F.exp(below)) - below).alias("value"))
+    pair = F.col("word").bitwiseXOR(F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63)))
+    both = both.select(pair.alias("gram"), "n", (F.log((F.col("n") - F.col("off")) / F.col("seen") + F.exp(below)) - below).alias("value"))
     return cut_lineage(alone.union(both)), unknown
 
 
@@ -202,9 +208,10 @@ def perplexities(docs: DataFrame, spelling: np.ndarray, model: DataFrame, unknow
     shared = spark.sparkContext.broadcast((spelling, known[order], frequent.column("value").to_numpy()[order]))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows of (bucket, keys, counts, grams), and with bucket -1 what needs no looking up."""
+        """Rows of (bucket, keys, counts, grams), and one of (bucket, keys, sizes, totals) with
+        what needs no looking up."""
         spelling, known, values = shared.value
-        for batch in batches:
+        for batch in filter(len, batches):
             keys, at = np.unique(batch.column("key").to_numpy(), return_index=True)
             total, size = np.zeros(len(keys)), np.zeros(len(keys), np.int64)
             rows, sent = [], []
@@ -218,43 +225,38 @@ def perplexities(docs: DataFrame, spelling: np.ndarray, model: DataFrame, unknow
                     rows.append(row[~there])
                     sent.append(grams[~there])
             size[size < ORDER] = 0
-            yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (keys, size, total))], ["bucket", "keys", "counts", "grams"])
-            if not rows:
-                continue
-            row, grams = np.concatenate(rows), np.concatenate(sent)
+            out = [(int(keys[0] % buckets), keys.tobytes(), size.tobytes(), total.tobytes(), True)]
+            row, grams = (np.concatenate(x) if x else np.zeros(0, kind) for x, kind in ((rows, np.int64), (sent, np.uint64)))
             bucket = ((grams >> np.uint64(48)) % np.uint64(buckets)).astype(np.int32)
             order = np.lexsort((row, bucket))
             row, grams, bucket = row[order], grams[order], bucket[order]
             cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-            out = []
             for b in np.flatnonzero(np.diff(cuts)):
                 own = slice(cuts[b], cuts[b + 1])
                 there, counts = np.unique(row[own], return_counts=True)
-                out.append((int(b), keys[there].tobytes(), counts.astype(np.uint32).tobytes(), pack(grams[own])))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), *[pa.binary()] * 3])] if out else [pa.array([], t) for t in [pa.int32(), *[pa.binary()] * 3]], ["bucket", "keys", "counts", "grams"])
+                out.append((int(b), keys[there].tobytes(), counts.astype(np.uint32).tobytes(), pack(grams[own]), False))
+            kinds = [pa.int32(), *[pa.binary()] * 3, pa.bool_()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["bucket", "keys", "counts", "grams", "summed"])
 
     def meet(sent: pa.Table, model: pa.Table) -> pa.Table:
         """Sums of the values of a bucket's grams by key, dealt out by key."""
-        join = lambda name, kind: np.frombuffer(b"".join(sent.column(name).to_pylist()), kind)
+        join = lambda rows, name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
+        summed, open_ = sent.filter(sent.column("summed")), sent.filter(pc.invert(sent.column("summed")))
         known = model.column("gram").to_numpy().view(np.uint64) & np.uint64((1 << 48) - 1)
         order = np.argsort(known)
-        _, value = _look_up(unpack(b"".join(sent.column("grams").to_pylist()), 0), known[order], model.column("value").to_numpy()[order])
-        keys, counts = join("keys", np.int64), join("counts", np.uint32).astype(np.int64)
+        _, value = _look_up(unpack(b"".join(open_.column("grams").to_pylist()), 0), known[order], model.column("value").to_numpy()[order])
+        keys, counts = join(open_, "keys", np.int64), join(open_, "counts", np.uint32).astype(np.int64)
         sums = np.add.reduceat(value, np.cumsum(counts) - counts) if len(keys) else np.zeros(0)
-        return _dealt(keys[sums != 0], np.zeros(np.count_nonzero(sums), np.int64), sums[sums != 0])
-
-    def _dealt(keys: np.ndarray, size: np.ndarray, total: np.ndarray) -> pa.Table:
+        there = sums != 0
+        keys = np.concatenate([keys[there], join(summed, "keys", np.int64)])
+        size = np.concatenate([np.zeros(there.sum(), np.int64), join(summed, "counts", np.int64)])
+        total = np.concatenate([sums[there], join(summed, "grams", np.float64)])
         block = (mix(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(block, kind="stable")
         cuts = np.searchsorted(block[order], np.arange(buckets + 1))
-        there = np.flatnonzero(np.diff(cuts))
-        packed = [pa.array([x[order[cuts[b] : cuts[b + 1]]].tobytes() for b in there], pa.binary()) for x in (keys, size.astype(np.uint32), total.astype(np.float32))]
-        return pa.table([pa.array(there.astype(np.int32)), *packed], ["block", "keys", "sizes", "totals"])
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, size, total in zip(*(batch.column(c).to_pylist() for c in ("keys", "counts", "grams"))):
-                yield from _dealt(np.frombuffer(keys, np.int64), np.frombuffer(size, np.int64), np.frombuffer(total, np.float64)).to_batches()
+        blocks = np.flatnonzero(np.diff(cuts))
+        packed = [pa.array([x[order[cuts[b] : cuts[b + 1]]].tobytes() for b in blocks], pa.binary()) for x in (keys, size.astype(np.uint32), total.astype(np.float32))]
+        return pa.table([pa.array(blocks.astype(np.int32)), *packed], ["block", "keys", "sizes", "totals"])
 
     def add(table: pa.Table) -> pa.Table:
         keys, size, total = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("keys", np.int64), ("sizes", np.uint32), ("totals", np.float32)))
@@ -264,11 +266,9 @@ def perplexities(docs: DataFrame, spelling: np.ndarray, model: DataFrame, unknow
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.col(language_col).cast("string").alias("language"), F.xxhash64(text).alias("key"), text.alias("text"))
-    packed = cut_lineage(rows.select("key", "text").mapInArrow(send, "bucket int, keys binary, counts binary, grams binary"))
+    sent = rows.select("key", "text").mapInArrow(send, "bucket int, keys binary, counts binary, grams binary, summed boolean")
     placed = model.select("gram", "value", F.pmod(F.shiftrightunsigned("gram", 48), F.lit(buckets)).cast("int").alias("bucket"))
-    shape = "block int, keys binary, sizes binary, totals binary"
-    looked_up = packed.filter("bucket >= 0").groupBy("bucket").cogroup(placed.groupBy("bucket")).applyInArrow(meet, shape)
-    sums = looked_up.union(packed.filter("bucket < 0").mapInArrow(deal, shape))
+    sums = sent.groupBy("bucket").cogroup(placed.groupBy("bucket")).applyInArrow(meet, "block int, keys binary, sizes binary, totals binary")
     return rows.drop("text").join(sums.groupBy("block").applyInArrow(add, "key long, perplexity double"), "key", "left").drop("key")
 
 

@@ -1,8 +1,10 @@
 """Encoding, mixing, chat examples, languages and quality on small made-up rows."""
 
 import hashlib
+import math
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from leadspark.llm.bpe import BytePairs, decode_ids, encode_texts, vocabulary
 from leadspark.llm.chat import digest_examples, prefix_examples
 from leadspark.llm.language import identify_languages
 from leadspark.llm.mixing import mix_documents, mix_sizes
-from leadspark.llm.quality import rate_quality
+from leadspark.llm.quality import BYTE_CLASS, CLASSES, SPACE, perplexities, rate_quality, train_spelling, train_words
 
 TEXTS = [None, "", "  a\n\n b's  ", "x<|endoftext|> y", "é日本 \u0085 z", "ab" * 3000, " " * 2000 + "x", "the cat's 12 dogs!!\t", "\U0001f600" * 400, "-" * 1500 + "a" * 1501]
 
@@ -124,6 +126,48 @@ def test_quality_separates_noise_from_text_like_the_trusted(spark):
     assert not any(rated[1000 + i] for i in range(50)) and not rated[2000] and not rated[2001] and rated[2002]
 
 
+def _discounts(counts):
+    once, twice, thrice, more = (max(sum(n == i for n in counts), 1) for i in (1, 2, 3, 4))
+    y = once / (once + 2 * twice)
+    off = [1 - 2 * y * twice / once, 2 - 3 * y * thrice / twice, 3 - 4 * y * more / thrice]
+    return [0, *(min(max(d, 0.1), i + 0.9) for i, d in enumerate(off))]
+
+
+def test_perplexity_equals_the_formula(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice(["the", "cat", "sat", "on", "a", "mat", "é1", "x"]) for _ in range(rng.randrange(3, 30))) for _ in range(40)]
+    asked = texts[:5] + ["the dog sat", "zebra", "cat  cat\ncat", texts[0]]
+    table = train_spelling(spark.createDataFrame([(t,) for t in texts], "text string"))
+    model, unknown = train_words(spark.createDataFrame([(t,) for t in texts], "text string"), table)
+    rows = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string").withColumn("lang", F.lit("en"))
+    found = {r.id: r.perplexity for r in perplexities(rows, table, model, unknown, "doc_id", "text", "lang").collect()}
+
+    # A text's last word stands before its first.
+    around = lambda text: list(zip([text.split()[-1], *text.split()], text.split()))
+    pairs = Counter(p for t in texts for p in around(t))
+    follows = Counter(w for _, w in pairs)
+    off_pair, off_word = _discounts(pairs.values()), _discounts(follows.values())
+
+    def spelled(word):
+        codes = [SPACE] * 3 + [int(BYTE_CLASS[b]) for b in word.encode()] + [SPACE]
+        return math.exp(sum(table[sum(c * CLASSES ** (3 - k) for k, c in enumerate(codes[i : i + 4]))] for i in range(len(codes) - 3)))
+
+    def word_chance(word):
+        left = sum(off_word[min(n, 3)] for n in follows.values())
+        return (follows[word] - off_word[min(follows[word], 3)] + left * spelled(word)) / len(pairs)
+
+    def chance(before, word):
+        own = {w: n for (v, w), n in pairs.items() if v == before}
+        if not own:
+            return word_chance(word)
+        n = own.get(word, 0)
+        return (n - off_pair[min(n, 3)] + sum(off_pair[min(m, 3)] for m in own.values()) * word_chance(word)) / sum(own.values())
+
+    for i, text in enumerate(asked):
+        size = sum(len(w.encode()) + 1 for w in text.split())
+        assert found[i] == pytest.approx(math.exp(-sum(math.log(chance(v, w)) for v, w in around(text)) / size), rel=1e-4)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert mix_sizes(docs, [3, 1, 2]).count() == mix_documents(docs, [1]).count() == 0
