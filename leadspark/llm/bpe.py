@@ -11,7 +11,8 @@ import codecs
 import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -52,6 +53,10 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _flat(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class BytePairs:
     """The merge list and vocabulary of one tokenizer file's content."""
 
@@ -60,9 +65,9 @@ class BytePairs:
         alphabet = byte_alphabet()
         to_bytes = lambda token: bytes(alphabet[c] for c in token)
         ids = {to_bytes(t): i for t, i in spec["model"]["vocab"].items()}
-        self.token_bytes = {i: b for b, i in ids.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.token_bytes |= {i: text.encode() for text, i in self.special.items()}
+        by_id = {i: b for b, i in ids.items()} | {i: text.encode() for text, i in self.special.items()}
+        self.token_bytes = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
         self.byte_ids = np.array([ids[bytes([b])] for b in range(256)], np.int64)
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         merges = [(to_bytes(a), to_bytes(b)) for a, b in merges]
@@ -73,7 +78,7 @@ class BytePairs:
         self.lookahead = self._lookahead(merges)
         self.window = 2 * self.lookahead + 64
         self.specials = re.compile(f"({'|'.join(map(re.escape, sorted(self.special, key=len, reverse=True)))})") if self.special else None
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     @staticmethod
     def _lookahead(merges: list[tuple[bytes, bytes]]) -> int:
@@ -136,10 +141,10 @@ class BytePairs:
         split = [(chunk, [p.encode() for p in PIECE.findall(chunk)]) for chunk in chunks]
         short = iter(self.merge([p for _, pieces in split for p in pieces if len(p) <= self.window]))
         for chunk, pieces in split:
-            self.known[chunk] = tuple(chain.from_iterable(next(short) if len(p) <= self.window else self.stream(p) for p in pieces))
+            self.known[chunk] = _flat(chain.from_iterable(next(short) if len(p) <= self.window else self.stream(p) for p in pieces))
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Token ids of every text; the strings of special tokens become those tokens."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of every text, four bytes each; the strings of special tokens become those tokens."""
         parts = [self.specials.split(text) if self.specials else [text] for text in texts]
         chunked = [[[part] if i % 2 else CHUNK.findall(part) for i, part in enumerate(own)] for own in parts]
         new = set(chain.from_iterable(chain.from_iterable(chunked)))
@@ -148,8 +153,8 @@ class BytePairs:
                 self.known.clear()
                 missing = new
             self._learn(missing)
-        special, known = self.special, self.known.__getitem__
-        ids = [list(chain.from_iterable([special[own[0]]] if i % 2 else chain.from_iterable(map(known, own)) for i, own in enumerate(text))) for text in chunked]
+        special, known = {text: _flat([i]) for text, i in self.special.items()}, self.known.__getitem__
+        ids = [b"".join(chain.from_iterable([special[own[0]]] if i % 2 else map(known, own) for i, own in enumerate(text))) for text in chunked]
         for chunk in [c for c in missing if len(c) > LONG_CHUNK]:
             del self.known[chunk]
         return ids
@@ -193,9 +198,9 @@ def encode_texts(docs: DataFrame, content: str, id_col: str = "doc_id", text_col
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _pairs(shared.value).encode
         for batch in _small(batches):
-            found = [np.array(ids, np.int32) for ids in encode(batch.column("text").to_pylist())]
-            offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(offsets, np.concatenate(found))
+            found = encode(batch.column("text").to_pylist())
+            offsets = np.concatenate([[0], np.cumsum([len(f) // 4 for f in found])]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), np.int32))
             yield pa.RecordBatch.from_arrays([batch.column("id"), ids], ["id", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
