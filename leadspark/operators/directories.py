@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from ..functions import urls
 from ..functions.domains import SuffixIndex, with_url_domain
 from ..session import cut_lineage
-from . import pages, sites
+from . import keys, pages, sites
+from .ledger import valid_leads
 
 DEFAULT_MAX_PAGES = 10
 DEFAULT_LIMIT = 500
@@ -226,3 +227,39 @@ def card_domains(cards: DataFrame, graph: DataFrame, suffixes: SuffixIndex) -> D
     resolved = resolve_outbound(cards, graph)
     resolved = resolved.withColumn("website", F.col("final_url")).drop("final_url")
     return with_url_domain(resolved, "website", "domain", suffixes)
+
+
+def directory_funnel(orgs: DataFrame, ledger: DataFrame, suppression: DataFrame, suffixes: SuffixIndex) -> DataFrame:
+    """What became of the organizations that each directory listing showed.
+
+    One row per listing (the canonical ``source_url`` without its query) and one per host with
+    listing ``*``: ``sightings`` (rows), distinct ``organizations`` by key, and how many of
+    these no other listing or host shows (``only_here``), are ``suppressed`` by a row of this
+    group, have a final outcome in the ledger (``finalized``) or are valid ``leads``.
+    Sources that aren't URLs have host and listing ``''``.
+
+    Rows are counted by listing and key before anything else, so a key that many rows share
+    costs one row per listing.
+    """
+    keyed = cut_lineage(keys.with_org_key(orgs.select("seq", "domain", "website", "source_url"), suffixes))
+    kept = keys.suppress(keyed, suppression, suffixes).select("seq", F.lit(0).alias("suppressed"))
+    rows = urls.canonicalize(keyed, "source_url", "__source").join(kept, "seq", "left")
+    listing = F.substring_index("__source", "?", 1)
+    shown = rows.groupBy(urls.canonical_host(F.col("__source")).alias("host"), listing.alias("listing"), F.col("org_key").alias("key"))
+    shown = cut_lineage(shown.agg(F.count("*").alias("n"), F.max(F.coalesce("suppressed", F.lit(1))).alias("suppressed")))
+
+    final = keys.final_ledger(ledger, suffixes).select(F.col("org_key").alias("key")).distinct().withColumn("final", F.lit(1))
+    leads = valid_leads(ledger, suffixes, homepages=False).select(F.col("domain").alias("key")).distinct().withColumn("lead", F.lit(1))
+    spread = shown.filter("key <> ''").groupBy("key").agg(F.count_distinct("listing").alias("listings"), F.count_distinct("host").alias("hosts"))
+    outcomes = cut_lineage(spread.join(final, "key", "left").join(leads, "key", "left"))
+
+    def funnel(groups: DataFrame, places: str) -> DataFrame:
+        count = lambda condition: F.count_if(condition).cast("long")
+        there = F.col("listings").isNotNull()
+        return groups.join(outcomes, "key", "left").groupBy("host", "listing").agg(
+            F.sum("n").alias("sightings"), count(there).alias("organizations"), count(F.col(places) == 1).alias("only_here"),
+            count(there & (F.col("suppressed") == 1)).alias("suppressed"), count(F.col("final") == 1).alias("finalized"), count(F.col("lead") == 1).alias("leads"),
+        )
+
+    by_host = shown.groupBy("host", F.lit("*").alias("listing"), "key").agg(F.sum("n").alias("n"), F.max("suppressed").alias("suppressed"))
+    return funnel(shown, "listings").unionByName(funnel(by_host, "hosts"))

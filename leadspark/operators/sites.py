@@ -16,6 +16,8 @@ the ones some visit reaches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +26,12 @@ from ..functions import emails, urls
 from ..functions.domains import SuffixIndex, with_url_domain
 from ..session import cut_lineage
 from . import pages
+from .keys import with_org_key
 
 # Conventional pages tried after a site's root, in order.
 COMMON_PATHS = ["/contact", "/contact-us", "/about", "/about-us", "/impressum", "/legal", "/privacy", "/privacy-policy", "/team"]
 MAX_SITE_REDIRECTS = 5
+MAX_MOVES = 20
 DEFAULT_MAX_PAGES = 5
 
 
@@ -106,6 +110,38 @@ def walk_redirects(requests: DataFrame, keys: list[str], graph: DataFrame, max_h
     )
 
 
+def moved_sites(orgs: DataFrame, known: DataFrame, index: DataFrame, suffixes: SuffixIndex) -> DataFrame:
+    """Websites of ``orgs`` that redirect to another registrable domain.
+
+    One row per canonical ``website``: ``final_url`` and ``final_domain`` where its redirects
+    end, their number ``hops``, the ``final_status`` of the capture there (null without one),
+    whether ``final_domain`` is the key of a row of ``known``, and ``n_orgs``, the rows of
+    ``orgs`` with this website. Websites whose redirects run in a circle or take more than 20
+    hops are left out. ``index`` has the chosen capture of every canonical URL.
+    """
+    websites = urls.canonicalize(orgs.select("website"), "website", "site").filter("site <> ''")
+    websites = cut_lineage(websites.groupBy("site").agg(F.count("*").alias("n_orgs")))
+    edges = urls.canonicalize(index.filter(F.col("http_status").between(300, 399)), "location", "next", base="url")
+    edges = cut_lineage(edges.filter("next <> '' and next <> canonical_url").select(F.col("canonical_url").alias("at"), "next"))
+
+    moving = cut_lineage(websites.join(edges, F.col("site") == F.col("at")).select("site", "n_orgs", F.col("next").alias("at")))
+    ended = []
+    for hops in range(1, MAX_MOVES + 1):
+        step = cut_lineage(moving.join(edges, "at", "left"))
+        ended.append(step.filter("next is null").select("site", "n_orgs", F.col("at").alias("final_url"), F.lit(hops).alias("hops")))
+        moving = step.filter("next is not null").select("site", "n_orgs", F.col("next").alias("at"))
+        if moving.isEmpty():
+            break
+    moved = cut_lineage(reduce(DataFrame.unionByName, ended))
+    moved = with_url_domain(moved, "final_url", "final_domain", suffixes)
+    moved = with_url_domain(moved, "site", "site_domain", suffixes)
+    moved = moved.filter("final_domain <> '' and site_domain <> '' and final_domain <> site_domain")
+    taken = with_org_key(known, suffixes).select(F.col("org_key").alias("final_domain")).distinct().withColumn("known", F.lit(True))
+    status = index.select(F.col("canonical_url").alias("final_url"), F.col("http_status").alias("final_status"))
+    moved = moved.join(taken, "final_domain", "left").join(status, "final_url", "left")
+    return moved.select(F.col("site").alias("website"), "final_url", "final_domain", "hops", "final_status", F.coalesce("known", F.lit(False)).alias("known"), "n_orgs")
+
+
 def follow_site_redirects(probes: DataFrame, rooted: DataFrame, graph: DataFrame) -> DataFrame:
     """For each requested page (``seq``, ``visit_no``, ``page_url``) the capture reached
     after at most five same-site redirects."""

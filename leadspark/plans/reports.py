@@ -422,6 +422,19 @@ def valid_leads(spark: SparkSession, sf_dir: str, limit: int | None = None, home
     return ledger.valid_leads(t.ledger, t.suffixes, limit=limit, homepages=homepages)
 
 
+def moved_sites(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Organization websites that now redirect to another domain, and whether it is known."""
+    t = _tables(spark, sf_dir)
+    return sites.moved_sites(t.orgs, t.org_records.select("domain", "website"), t.chosen_index, t.suffixes)
+
+
+def directory_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per directory listing and per directory, how many organizations it showed and how many
+    became leads: which ones are worth reading again."""
+    t = _tables(spark, sf_dir)
+    return directories.directory_funnel(t.orgs, t.ledger, t.suppression, t.suffixes)
+
+
 def export_valid_leads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the valid-lead CSV export; return its data rows."""
     t = _tables(spark, sf_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from leadspark import schemas
 from leadspark.functions.domains import SuffixIndex
 from leadspark.functions.html import parse_page
-from leadspark.operators import keys, ledger, pages
+from leadspark.operators import directories, keys, ledger, pages, sites
 from leadspark.operators.ordering import global_rank
 from leadspark.sources import captures, files, orgs
 
@@ -188,3 +188,47 @@ def test_csv_inputs_read_like_the_tables(spark, scratch):
         f.write("# comment\nhttps://d.com/l\n\n  https://e.com \n")
     lines = csv_inputs.read_seed_files(spark, [seeds]).orderBy("line_no").collect()
     assert [(r["line_no"], r["line"]) for r in lines][:2] == [(1, "# comment"), (2, "https://d.com/l")]
+
+
+def test_moved_sites_follow_redirects_to_their_end(spark):
+    hops = [(f"https://h{i}.com", 301, f"https://h{i + 1}.com") for i in range(22)]
+    captures = hops + [
+        ("https://old.com", 301, "/home"),
+        ("https://old.com/home", 302, "https://new.com"),
+        ("https://new.com", 200, None),
+        ("https://round.com", 301, "https://about.com"),
+        ("https://about.com", 301, "https://round.com"),
+        ("https://same.com", 301, "https://shop.same.com"),
+    ]
+    index = spark.createDataFrame([(u, u, s, to) for u, s, to in captures], "canonical_url string, url string, http_status int, location string")
+    websites = ["https://old.com", "old.com/", "https://round.com", "https://same.com", "https://h1.com", "https://h2.com", "", None, "https://h21.com", "https://new.com"]
+    orgs = spark.createDataFrame([(w, "") for w in websites], "website string, domain string")
+    got = {r.website: tuple(r)[1:] for r in sites.moved_sites(orgs, orgs, index, _index(spark)).collect()}
+    assert got == {
+        "https://old.com": ("https://new.com", "new.com", 2, 200, True, 2),
+        "https://h2.com": ("https://h22.com", "h22.com", 20, None, False, 1),
+        "https://h21.com": ("https://h22.com", "h22.com", 1, None, False, 1),
+    }
+
+
+def test_directory_funnel_counts_each_organization_once_per_listing(spark):
+    listed = [
+        ("https://dir.com/a?page=1", "one.com"), ("https://dir.com/a?page=2", "one.com"), ("https://dir.com/b", "one.com"),
+        ("https://dir.com/a", "two.com"), ("https://other.com/x", "three.com"), ("https://dir.com/b", "three.com"), ("https://dir.com/b", ""), ("", "four.com"),
+    ]
+    rows = [(i, "n", "", domain, "", "", "", source, "", "New", "") for i, (source, domain) in enumerate(listed)]
+    outcomes = [_org(0, "n", domain="one.com", status="Email_Found", email="info@one.com"), _org(1, "n", domain="two.com", status="No_Email")]
+    found = directories.directory_funnel(
+        spark.createDataFrame(rows, ORG_SCHEMA), spark.createDataFrame(outcomes, ORG_SCHEMA).withColumnRenamed("seq", "ledger_pos"),
+        spark.createDataFrame([("three.com",)], "domain string"), _index(spark),
+    )
+    # sightings, organizations, only here, suppressed, finalized, leads
+    assert {(r.host, r.listing): tuple(r)[2:] for r in found.collect()} == {
+        ("dir.com", "https://dir.com/a"): (3, 2, 1, 0, 2, 1),
+        ("dir.com", "https://dir.com/b"): (3, 2, 0, 1, 1, 1),
+        ("dir.com", "*"): (6, 3, 2, 1, 2, 1),
+        ("other.com", "https://other.com/x"): (1, 1, 0, 1, 0, 0),
+        ("other.com", "*"): (1, 1, 0, 1, 0, 0),
+        ("", ""): (1, 1, 1, 0, 0, 0),
+        ("", "*"): (1, 1, 1, 0, 0, 0),
+    }
