@@ -1,8 +1,7 @@
 """The one HTML pass: an Arrow-batched parser that reports page structure.
 
 It turns each page body into a struct of plain values: visible text, JSON-LD blocks,
-anchors, directory cards and, for link directories, the context elements used to
-locate a link. It reports structure only; matching, filtering and ranking are column
+anchors, directory cards and, for link directories, where each link's organization is. It reports structure only; matching, filtering and ranking are column
 expressions in the callers. The tree is built with the standard library's tokenizer
 and the forgiving rules browsers' simple parsers use: void elements never open, an end
 tag closes the nearest open element of its name and is ignored when none is open.
@@ -12,12 +11,15 @@ from __future__ import annotations
 
 import bisect
 import html as _html
+import re
 from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
+from . import places
+
 # Elements that never have content.
 VOID_ELEMENTS = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "keygen", "link", "menuitem",
@@ -36,8 +38,8 @@ CARD_SELECTORS = [
 ]
 # Words in a class or id that mark an element holding a location.
 LOCATION_MARKERS = ("location", "country", "address")
-# An ancestor with more text than this ends the search for a link's location.
-CONTEXT_TEXT_LIMIT = 2500
+_COUNTRY = re.compile(places.country_pattern(), re.IGNORECASE | re.ASCII)
+_SPELLING = {name.lower(): name for name in places.KNOWN_COUNTRIES}
 
 
 class _Node:
@@ -114,6 +116,13 @@ class _Builder(HTMLParser):
         parent.children.append(node)
         return node
 
+    def parse_marked_section(self, i, report=1):
+        """Read malformed sections, such as ``<![ x>``, as comments, as browsers do."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag, attrs):
         node = self._open(tag, attrs)
         if tag not in VOID_ELEMENTS:
@@ -139,11 +148,8 @@ class _Builder(HTMLParser):
 
 def parse_tree(text: str) -> _Node:
     builder = _Builder()
-    try:
-        builder.feed(text)
-        builder.close()
-    except Exception:
-        pass
+    builder.feed(text)
+    builder.close()
     return builder.root
 
 
@@ -194,7 +200,7 @@ ANCHOR = StructType(
         StructField("aria_label", StringType()),
         StructField("classes", StringType()),
         StructField("in_pagination", BooleanType()),
-        StructField("context", ArrayType(IntegerType())),
+        StructField("location", StringType()),
     ]
 )
 LINK = StructType([StructField("href", StringType()), StructField("data_link", StringType())])
@@ -206,7 +212,6 @@ CARD = StructType(
         StructField("links", ArrayType(LINK)),
     ]
 )
-CONTEXT = StructType([StructField("text", StringType()), StructField("marked", BooleanType())])
 PAGE = StructType(
     [
         StructField("text", StringType()),
@@ -214,86 +219,96 @@ PAGE = StructType(
         StructField("mailto", ArrayType(StringType())),
         StructField("anchors", ArrayType(ANCHOR)),
         StructField("cards", ArrayType(CARD)),
-        StructField("contexts", ArrayType(CONTEXT)),
     ]
 )
 
 
-class _Outline:
-    """Document-order positions of a tree's elements and where each subtree ends, plus
-    the positions of elements marked as holding a location. Lets a link's location
-    search list an ancestor's marked descendants by binary search instead of walking
-    the ancestor's subtree once per link."""
+class _Locations:
+    """Where elements say they are.
+
+    The page's visible text is searched for countries once. Every element's text is a
+    stretch of it, so the countries an element names are those found in its stretch.
+    """
 
     def __init__(self, root: _Node):
-        self.elements: list[_Node] = []
-        self.start: dict[int, int] = {id(root): -1}
-        self.end: dict[int, int] = {}
-        stack = [(root, False)]
+        strings, marked = [], []
+        self._span: dict[int, tuple[int, int]] = {}
+        self._nearest: dict[int, str] = {}
+        at = 0
+        stack = [(root, None)]
         while stack:
-            node, done = stack.pop()
-            if done:
-                self.end[id(node)] = len(self.elements)
-                continue
-            if node is not root:
-                self.start[id(node)] = len(self.elements)
-                self.elements.append(node)
-            stack.append((node, True))
-            stack.extend((c, False) for c in reversed(node.children) if isinstance(c, _Node))
-        self.marked = [i for i, e in enumerate(self.elements) if _is_marked(e)]
-
-    def marked_within(self, node: _Node) -> list[int]:
-        lo = bisect.bisect_right(self.marked, self.start[id(node)])
-        hi = bisect.bisect_left(self.marked, self.end[id(node)])
-        return self.marked[lo:hi]
-
-
-def _anchor_contexts(anchor: _Node, outline: _Outline, ids: dict, contexts: list) -> list[int]:
-    """Ids of the elements searched, nearest first, for a link's location: at each
-    ancestor its marked descendants (each once), then the ancestor itself; an
-    ancestor with more than the text limit stops the search."""
-    out = []
-    seen_marked = set()
-    for parent in anchor.ancestors():
-        for pos in outline.marked_within(parent):
-            if pos in seen_marked:
-                continue
-            seen_marked.add(pos)
-            out.append(_context_id(outline.elements[pos], True, ids, contexts))
-        if len(parent.text()) > CONTEXT_TEXT_LIMIT:
-            break
-        out.append(_context_id(parent, False, ids, contexts))
-    return out
-
-
-def _context_id(node: _Node, marked: bool, ids: dict, contexts: list) -> int:
-    key = (id(node), marked)
-    if key not in ids:
-        ids[key] = len(contexts)
-        contexts.append({"text": node.text(), "marked": marked})
-    return ids[key]
+            item, start = stack.pop()
+            if start is not None:
+                self._span[id(item)] = (start, at)
+            elif isinstance(item, _Node):
+                stack.append((item, at))
+                stack.extend((c, None) for c in reversed(item.children))
+                if _is_marked(item):
+                    marked.append(item)
+            elif not item[1] and item[0].strip():
+                strings.append(item[0].strip())
+                at += len(strings[-1]) + 1
+        self._text = " ".join(strings)
+        found = list(_COUNTRY.finditer(self._text))
+        self._starts = [m.start() for m in found]
+        self._ends = [m.end() for m in found]
+        self._names = [m.group().lower() for m in found]
+        # The innermost marked element around each country; inner elements come later.
+        self._marked: list[_Node | None] = [None] * len(found)
+        for element in marked:
+            for i in self._named(element):
+                self._marked[i] = element
+
+    def _named(self, node: _Node) -> range:
+        start, end = self._span[id(node)]
+        return range(bisect.bisect_left(self._starts, start), bisect.bisect_right(self._ends, end))
+
+    def _own(self, node: _Node) -> str:
+        """Location told by the element itself; empty if it names no country."""
+        named = self._named(node)
+        start, end = self._span[id(node)]
+        for i in named:
+            if self._marked[i] is not None:
+                first, last = self._span[id(self._marked[i])]
+                text = self._text[first:last].strip()
+                if start <= first and last <= end:
+                    return text if "," in text else _SPELLING[self._names[i]]
+        return _SPELLING[min((self._names[i] for i in named), key=lambda n: (-len(n), n))] if named else ""
+
+    def of(self, anchor: _Node) -> str:
+        """Location told by the nearest element around a link that names a country."""
+        passed, out = [], ""
+        for node in anchor.ancestors():
+            if id(node) in self._nearest:
+                out = self._nearest[id(node)]
+                break
+            passed.append(node)
+            out = self._own(node)
+            if out:
+                break
+        self._nearest.update((id(node), out) for node in passed)
+        return out
 
 
 def _decode(text: str) -> str:
     return _html.unescape(text) if "&" in text else text
 
 
-def parse_page(text: str | None, cards: bool = False, contexts: bool = False, decode: bool = False) -> dict | None:
+def parse_page(text: str | None, cards: bool = False, locations: bool = False, decode: bool = False) -> dict | None:
     """Structure of one page body; ``None`` for a null body.
 
     ``mailto`` holds, for each anchor whose raw href starts with a lowercase
     ``mailto:``, the text after it up to the first ``?``. With ``decode`` the visible
     text, the JSON-LD blocks and the ``mailto`` values have their character references
     decoded (once more, after the parser's own decoding of text and attributes), as the
-    address miner expects.
+    address miner expects. With ``locations`` every link carries the location that the
+    nearest element around it tells.
     """
     if text is None:
         return None
     root = parse_tree(text)
     json_ld, anchors = [], []
-    ctx_ids: dict = {}
-    ctx_list: list = []
-    outline = _Outline(root) if contexts else None
+    places_named = _Locations(root) if locations else None
     pos = 0
     for e in root.elements():
         if e.tag == "script" and (e.attrs.get("type") or "").lower() == "application/ld+json":
@@ -311,7 +326,7 @@ def parse_page(text: str | None, cards: bool = False, contexts: bool = False, de
                     "aria_label": e.attrs.get("aria-label"),
                     "classes": e.class_text(),
                     "in_pagination": in_pagination,
-                    "context": _anchor_contexts(e, outline, ctx_ids, ctx_list) if contexts and has_href else None,
+                    "location": places_named.of(e) if locations and has_href else None,
                 }
             )
             if has_href:
@@ -338,16 +353,15 @@ def parse_page(text: str | None, cards: bool = False, contexts: bool = False, de
         "mailto": mailto,
         "anchors": anchors,
         "cards": found_cards,
-        "contexts": ctx_list if contexts else None,
     }
 
 
-def parser(cards: bool = False, contexts: bool = False, decode: bool = False):
+def parser(cards: bool = False, locations: bool = False, decode: bool = False):
     """An Arrow-batched function from page bodies to their ``PAGE`` structs."""
 
     @F.pandas_udf(PAGE)
     def parse(bodies: pd.Series) -> pd.DataFrame:
-        rows = [parse_page(b, cards, contexts, decode) for b in bodies]
+        rows = [parse_page(b, cards, locations, decode) for b in bodies]
         empty = {f.name: None for f in PAGE.fields}
         return pd.DataFrame([r if r is not None else empty for r in rows], columns=[f.name for f in PAGE.fields])
 

@@ -78,13 +78,14 @@ def is_european(text: Column) -> Column:
     return ~is_blank(text) & F.coalesce(F.arrays_overlap(location_parts(text), names), F.lit(False))
 
 
-def _tag_pattern() -> str:
+def country_pattern() -> str:
+    """Lower-case pattern of all known countries, longer names first."""
     names = sorted(KNOWN_COUNTRIES, key=lambda n: (-len(n), n))
     alternatives = "|".join(n.lower() for n in names)
-    return rf"(?iu)(?<![A-Za-z])({alternatives})(?![A-Za-z])"
+    return rf"(?<![A-Za-z])({alternatives})(?![A-Za-z])"
 
 
-_TAG_PATTERN = _tag_pattern()
+_TAG_PATTERN = "(?iu)" + country_pattern()
 
 
 def country_tag(text: Column) -> Column:

@@ -13,9 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import emails, html, places, urls
+from ..functions import emails, html, urls
 from ..functions.domains import SuffixIndex, with_url_domain
-from ..session import cut_lineage
 
 # Hosts of the link directories and of the card directory.
 LINK_DIRECTORY_HOSTS = ["studiodex.co.uk", "firmregister.io", "craftlist.de", "agencyhub.es"]
@@ -80,9 +79,9 @@ def mine_bodies(bodies: DataFrame, suffixes: SuffixIndex, allow_personal: bool =
     return emails.mine(text, "text", "__site", allow_personal=allow_personal, keys=["canonical_url"])
 
 
-def parse(df: DataFrame, body: str, cards: bool = False, contexts: bool = False, decode: bool = False) -> DataFrame:
+def parse(df: DataFrame, body: str, cards: bool = False, locations: bool = False, decode: bool = False) -> DataFrame:
     """Add ``page``, the parsed structure of column ``body``."""
-    return df.withColumn("page", html.parser(cards=cards, contexts=contexts, decode=decode)(F.col(body)))
+    return df.withColumn("page", html.parser(cards=cards, locations=locations, decode=decode)(F.col(body)))
 
 
 def page_sources(parsed: DataFrame, keys: list[str]) -> DataFrame:
@@ -261,10 +260,10 @@ def listing_cards(chosen: DataFrame) -> DataFrame:
     return cards_of(listed)
 
 
-def external_links(parsed: DataFrame, suffixes: SuffixIndex, page_url: str = "canonical_url", page: str = "page", with_context: bool = False) -> DataFrame:
+def external_links(parsed: DataFrame, suffixes: SuffixIndex, page_url: str = "canonical_url", page: str = "page") -> DataFrame:
     """First link to each outside domain of parsed link-directory pages: ``page_url``,
-    ``domain``, ``pos`` (among all anchors with an href), ``name``, ``website`` and, with
-    ``with_context``, the ids of the anchor's location contexts (``context``)."""
+    ``domain``, ``pos`` (among all anchors with an href), ``name``, ``website`` and, of
+    pages parsed with locations, ``location``."""
     anchors = parsed.select(F.col(page_url).alias("page_url"), F.explode(F.col(page + ".anchors")).alias("a")).filter(F.col("a.href").isNotNull())
     anchors = with_url_domain(anchors, "page_url", "__pdom", suffixes)
     anchors = anchors.withColumn("__href", F.col("a.href"))
@@ -279,49 +278,24 @@ def external_links(parsed: DataFrame, suffixes: SuffixIndex, page_url: str = "ca
     kept = anchors.filter(eligible & ~ignored)
     text = strip(F.coalesce(F.col("a.text"), F.lit("")))
     kept = kept.withColumn("name", F.when(text != "", text).otherwise(F.col("domain"))).withColumn("pos", F.col("a.pos"))
-    fields = ["pos", "name", "website"] + (["a"] if with_context else [])
-    best = kept.groupBy("page_url", "domain").agg(F.min_by(F.struct(*fields), F.col("pos")).alias("b"))
-    out = best.select("page_url", "domain", "b.pos", "b.name", "b.website", *([F.col("b.a.context").alias("context")] if with_context else []))
-    return out
+    best = kept.groupBy("page_url", "domain").agg(F.min_by(F.struct("pos", "name", "website", "a.location"), F.col("pos")).alias("b"))
+    return best.select("page_url", "domain", "b.*")
 
 
-def parsed_link_pages(chosen: DataFrame, contexts: bool = False) -> DataFrame:
-    return parse(link_directory_pages(chosen), "html", contexts=contexts)
+def parsed_link_pages(chosen: DataFrame, locations: bool = False) -> DataFrame:
+    return parse(link_directory_pages(chosen), "html", locations=locations)
 
 
 def external_sites(chosen: DataFrame, suffixes: SuffixIndex) -> DataFrame:
-    return external_links(parsed_link_pages(chosen), suffixes)
-
-
-def page_contexts(parsed: DataFrame, page_url: str = "canonical_url", page: str = "page") -> DataFrame:
-    """Location contexts of parsed pages that name a known country: ``page_url``,
-    ``cid``, ``location``. A marked element gives its whole text when that has a comma
-    and at most 120 characters, else the country; an ancestor gives the country."""
-    ctx = parsed.select(F.col(page_url).alias("page_url"), F.posexplode(F.col(page + ".contexts")).alias("cid", "c"))
-    ctx = ctx.withColumn("country", places.country_tag(F.col("c.text"))).filter(F.col("country") != "")
-    short = F.col("c.marked") & F.col("c.text").contains(",") & (F.length(F.col("c.text")) <= 120)
-    return ctx.select("page_url", "cid", F.when(short, F.col("c.text")).otherwise(F.col("country")).alias("location"))
-
-
-def locate(found: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Add ``location`` to found links carrying ``context`` ids: that of the nearest
-    context naming a country, ``''`` when none does."""
-    ids = found.select("page_url", "domain", F.posexplode(F.col("context")).alias("depth", "cid"))
-    hits = ids.join(contexts, ["page_url", "cid"])
-    best = hits.groupBy("page_url", "domain").agg(F.min_by("location", "depth").alias("location"))
-    out = found.drop("context").join(best, ["page_url", "domain"], "left")
-    return out.withColumn("location", F.coalesce(F.col("location"), F.lit("")))
+    return external_links(parsed_link_pages(chosen), suffixes).drop("location")
 
 
 def located_external_sites(chosen: DataFrame, suffixes: SuffixIndex) -> DataFrame:
-    """external_sites plus the ``location`` of each link. The parsed pages feed two
-    branches (links and location contexts), so they are written once rather than
-    parsed twice."""
-    parsed = cut_lineage(parsed_link_pages(chosen, contexts=True))
-    found = external_links(parsed, suffixes, with_context=True)
-    return locate(found, page_contexts(parsed))
+    """external_sites plus the ``location`` of each link: what the nearest element around
+    it that names a country says, ``''`` when none does. That is the text of an element
+    marked as a location, if it lists several parts, else the country."""
+    return external_links(parsed_link_pages(chosen, locations=True), suffixes)
 
 
 def locate_links(chosen: DataFrame, suffixes: SuffixIndex) -> DataFrame:
     return located_external_sites(chosen, suffixes).select("page_url", "domain", "pos", "location")
-
