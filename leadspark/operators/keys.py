@@ -120,10 +120,13 @@ def suppress(orgs: DataFrame, suppression: DataFrame, suffixes: SuffixIndex) ->
     on the suppression list (one ``domain`` column). Other rows are unchanged."""
     cols = orgs.columns
     df = orgs if "__wdom" in orgs.columns else with_value_domain(orgs, "website", "__wdom", suffixes)
-    df = df.withColumn("__sdom", strip_ws(F.coalesce(F.col("domain"), F.lit(""))))
+    # Rows without a domain get keys of their own, which no domain equals, so that they
+    # don't all meet in one task.
+    own = F.concat(F.lit(" "), F.xxhash64(*cols).cast("string"))
     s = suppression.select(F.col("domain").alias("__sup")).distinct()
-    df = df.join(s, F.col("__sdom") == F.col("__sup"), "left_anti")
-    df = df.join(s, F.col("__wdom") == F.col("__sup"), "left_anti")
+    for domain in (strip_ws(F.coalesce(F.col("domain"), F.lit(""))), F.coalesce(F.col("__wdom"), F.lit(""))):
+        df = df.withColumn("__key", F.when(domain == "", own).otherwise(domain))
+        df = df.join(s, F.col("__key") == F.col("__sup"), "left_anti")
     return df.select(*cols)
 
 

@@ -206,7 +206,9 @@ def select_site_pages(rooted: DataFrame, graph: DataFrame, bodies: DataFrame, su
 def visited_bodies(selected: DataFrame, bodies: DataFrame) -> DataFrame:
     """Selected pages joined to the body and counters of their capture."""
     b = bodies.select("capture_id", "body", "responded", "timeouts", "failures")
-    return selected.join(b, "capture_id", "left")
+    # Pages without a capture stay out of the join: they would all meet in one task.
+    captured = selected.filter(F.col("capture_id").isNotNull()).join(b, "capture_id", "left")
+    return captured.unionByName(selected.filter(F.col("capture_id").isNull()), allowMissingColumns=True)
 
 
 def site_candidates(selected: DataFrame, bodies: DataFrame, keyed: DataFrame, allow_personal: bool = False) -> DataFrame:
