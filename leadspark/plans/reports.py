@@ -24,6 +24,7 @@ from ..sources.tables import Tables
 from .discovery import Discovery
 from .discovery import first_seen_domains as _first_seen
 from .extraction import Extraction
+from .refresh import Refresh
 
 # Valid-lead target used by the target report when none is given.
 DEFAULT_TARGET = 1000
@@ -435,13 +436,17 @@ def directory_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     return directories.directory_funnel(t.orgs, t.ledger, t.suppression, t.suffixes)
 
 
+def _export(t: Tables, leads: DataFrame, path: str) -> DataFrame:
+    """Write valid leads as a CSV export under ``path``; return its data rows."""
+    rows = _written(t.spark, "valid_lead_rows", files.export_rows(leads, "ledger_pos"))
+    files.write_csv(rows, path)
+    return rows.select("row_no", *schemas.CSV_HEADER)
+
+
 def export_valid_leads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the valid-lead CSV export; return its data rows."""
     t = _tables(spark, sf_dir)
-    rows = files.export_rows(ledger.valid_leads(t.ledger, t.suffixes), "ledger_pos")
-    rows = _written(spark, "valid_lead_rows", rows)
-    files.write_csv(rows, scratch_dir(spark, "valid_leads_csv"))
-    return rows.select("row_no", *schemas.CSV_HEADER)
+    return _export(t, ledger.valid_leads(t.ledger, t.suffixes), scratch_dir(spark, "valid_leads_csv"))
 
 
 def ledger_status_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -461,10 +466,20 @@ def upsert_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _written(spark, "ledger", ledger.upsert_ledger(t.ledger, outcomes, t.suffixes))
 
 
-def enrich_contacts(spark: SparkSession, sf_dir: str, max_pages: int = sites.DEFAULT_MAX_PAGES, allow_personal: bool = False, europe_only: bool = False, target: int | None = None) -> DataFrame:
+def _new_ledger(t: Tables, job: Extraction, export_to: str | None) -> DataFrame:
+    """Write the job's ledger as a new version and, if asked, its valid leads as CSV."""
+    written = _written(t.spark, "ledger", job.new_ledger())
+    if export_to is not None:
+        _export(t, ledger.valid_leads(written.withColumnRenamed("pos", "ledger_pos"), t.suffixes), export_to)
+    return written
+
+
+def enrich_contacts(spark: SparkSession, sf_dir: str, max_pages: int = sites.DEFAULT_MAX_PAGES, allow_personal: bool = False, europe_only: bool = False, target: int | None = None, export_to: str | None = None) -> DataFrame:
+    """Contact extraction for all pending organizations; returns the new ledger. With
+    ``export_to``, its valid leads are also written as CSV under that new folder."""
     t = _tables(spark, sf_dir)
     job = Extraction(t, max_pages=max_pages, allow_personal=allow_personal, europe_only=europe_only, target=target)
-    return _written(spark, "ledger", job.new_ledger())
+    return _new_ledger(t, job, export_to)
 
 
 def enrich_contacts_europe(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -478,13 +493,41 @@ def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.summary(written)
 
 
-def build_leads(spark: SparkSession, sf_dir: str, max_pages: int = directories.DEFAULT_MAX_PAGES, limit: int | None = directories.DEFAULT_LIMIT, europe_only: bool = False, target: int | None = None, site_pages: int = sites.DEFAULT_MAX_PAGES, allow_personal: bool = False) -> DataFrame:
+def build_leads(spark: SparkSession, sf_dir: str, max_pages: int = directories.DEFAULT_MAX_PAGES, limit: int | None = directories.DEFAULT_LIMIT, europe_only: bool = False, target: int | None = None, site_pages: int = sites.DEFAULT_MAX_PAGES, allow_personal: bool = False, export_to: str | None = None) -> DataFrame:
     """Card-directory discovery, then contact extraction on the new raw table.
     ``max_pages`` bounds a directory listing, ``site_pages`` an organization's site."""
     t = _tables(spark, sf_dir)
     raw = _written(spark, "raw_orgs", Discovery(t, "card", max_pages, limit, europe_only).raw_table())
-    job = Extraction(t, site_pages, allow_personal, europe_only, target, orgs=raw)
-    return _written(spark, "ledger", job.new_ledger())
+    return _new_ledger(t, Extraction(t, site_pages, allow_personal, europe_only, target, orgs=raw), export_to)
+
+
+def seeds_to_leads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """From the seeds to valid leads: card directories, then link directories, then contact
+    extraction over all that was found, then the CSV export.
+
+    The yield of each directory page and the counts of the run are written beside the
+    ledger.
+    """
+    t = _tables(spark, sf_dir)
+    for mode in ("card", "link"):
+        found = Discovery(t, mode, limit=None)
+        raw = _written(spark, "raw_orgs", found.raw_table())
+        _written(spark, "page_yield", found.page_yield())
+        t.replace_orgs(raw)
+    job = Extraction(t)
+    written = _written(spark, "ledger", job.new_ledger())
+    _written(spark, "run_summary", job.summary(written))
+    leads = ledger.valid_leads(written.withColumnRenamed("pos", "ledger_pos"), t.suffixes)
+    _export(t, leads, scratch_dir(spark, "valid_leads_csv"))
+    return leads.select("agency", "website", "domain", "country", "email", "email_source_page", "source_url", "profile_url")
+
+
+def refresh_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Visit finished organizations again and write the ledger with today's outcomes;
+    returns what became of each."""
+    job = Refresh(_tables(spark, sf_dir))
+    _written(spark, "ledger", job.new_ledger())
+    return job.outcomes
 
 
 # Reference SQL (DuckDB, over the raw tables registered as views) for reports whose

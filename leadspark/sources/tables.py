@@ -31,10 +31,15 @@ class Tables:
     def captures(self) -> DataFrame:
         return self.read("captures")
 
-    @property
+    @cached_property
     def org_records(self) -> DataFrame:
         return self.read("org_records")
 
+    def replace_orgs(self, orgs: DataFrame) -> None:
+        """Go on with a newer version of the organization table."""
+        self.org_records = orgs
+        self.__dict__.pop("_orgs", None)
+
     @property
     def lead_ledger(self) -> DataFrame:
         return self.read("lead_ledger")

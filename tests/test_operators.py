@@ -1,6 +1,7 @@
 """Operators on small hand-made tables, including odd rows."""
 
 import os
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from leadspark.functions.domains import SuffixIndex
 from leadspark.functions.html import parse_page
 from leadspark.operators import directories, keys, ledger, pages, sites
 from leadspark.operators.ordering import global_rank
+from leadspark.plans.refresh import Refresh
 from leadspark.sources import captures, files, orgs
 
 RULES = [("com", "exact"), ("co.uk", "exact"), ("net", "exact"), ("agency", "exact")]
@@ -116,6 +118,25 @@ def test_html_pass_reports_structure():
     assert [a["pos"] for a in p["anchors"]] == [0, 1, 2, None]
 
 
+def test_links_take_the_location_of_the_nearest_element_naming_a_country():
+    far = "word " * 2000
+    page = (
+        f"<body><div><ul><li><a href='/1'>A</a><span class='address'>{'Long Street 1 ' * 20}, Oslo, Norway</span></li>"
+        "<li><a href='/2'>B</a> in <b>United</b> States or Spain</li>"
+        "<li><div><a href='/3'>C</a></div><p class='country'>made in india</p></li></ul></div>"
+        f"<div><p><a href='/4'>D</a></p>{far}<p>Poland</p></div></body>"
+    )
+    told = [a["location"] for a in parse_page(page, locations=True)["anchors"]]
+    assert told[0].endswith(", Oslo, Norway") and len(told[0]) > 120
+    assert told[1:] == ["United States", "India", "Poland"]
+    assert parse_page("<a href='/1'>Ruritania</a>", locations=True)["anchors"][0]["location"] == ""
+
+
+def test_malformed_sections_do_not_end_the_page():
+    p = parse_page("<p>one</p><![ odd><p>two</p><![[x]]><a href='/z'>three</a>")
+    assert all(word in p["text"] for word in ("one", "two", "three")) and p["anchors"][0]["href"] == "/z"
+
+
 def test_listing_cards_use_first_matching_selector():
     page = (
         "<div class='provider-row'><h3>Row card</h3></div>"
@@ -232,3 +253,23 @@ def test_directory_funnel_counts_each_organization_once_per_listing(spark):
         ("", ""): (1, 1, 1, 0, 0, 0),
         ("", "*"): (1, 1, 1, 0, 0, 0),
     }
+
+
+def test_refresh_renews_answering_sites_and_keeps_those_that_are_down(spark):
+    # Made-up ledger rows and captures.
+    row = lambda pos, site, status, email: (pos, site, f"https://{site}", site, "", email, "", "", "", status, "old")
+    ledger = spark.createDataFrame(
+        [row(1, "up.com", "Timeout", ""), row(2, "down.com", "Email_Found", "info@down.com"), row(3, "bare.com", "Email_Found", "info@bare.com"), row(4, "open.com", "New", "")],
+        "ledger_pos long, " + ", ".join(f"{c} string" for c in schemas.ORG_TEXT_COLUMNS),
+    )
+    page = lambda i, site, html: (i, f"https://{site}", f"https://{site}/", 200 if html else 503, None, html, None, None, None)
+    captures = spark.createDataFrame(
+        [page(1, "up.com", "<p>info@up.com</p>"), page(2, "down.com", None), page(3, "bare.com", "<p>hello</p>")],
+        "capture_id long, canonical_url string, url string, http_status int, location string, html string, error string, rendered_html string, render_error string",
+    )
+    tables = SimpleNamespace(suffixes=_index(spark), suppression=spark.createDataFrame([], "domain string"), chosen=captures, chosen_index=captures)
+    job = Refresh(tables, ledger)
+    got = {r.ledger_pos: (r.new_status, r.new_email, r.changed) for r in job.outcomes.collect()}
+    assert got == {1: ("Email_Found", "info@up.com", True), 2: ("Email_Found", "info@down.com", False), 3: ("No_Email", "", True)}
+    kept = {r.ledger_pos: (r.status, r.email) for r in job.new_ledger().collect()}
+    assert kept == {1: ("Email_Found", "info@up.com"), 2: ("Email_Found", "info@down.com"), 3: ("No_Email", ""), 4: ("New", "")}
