@@ -1,11 +1,12 @@
 """Find secrets in texts: known forms, and strings that look random.
 
 Long strings of an encoding's characters go through three tests. Each compares the string
-with what ordinary text of its length would give: how evenly it uses the alphabet
-(chi-squared), how often it changes between letters, capitals, digits and signs (runs), and
-whether its digits keep together (serial correlation). The combined value says how probable
-ordinary text would look as random. Short strings can't give small values, and each class of
-lengths has its own limit, so that about the same small share of what is found is ordinary.
+with what ordinary text of its length and characters would give: how evenly it uses the
+alphabet (chi-squared), how often it changes between letters, capitals, digits and signs
+(runs), and whether its digits keep together (serial correlation). The combined value says how
+probable ordinary text would look as random. Short strings can't give small values, and each
+class of encoding and length has its own limit, so that about the same small share of what is
+found is ordinary, and keys of one encoding aren't lost among the many strings of another.
 
 Everything is a column expression.
 """
@@ -28,17 +29,32 @@ ENCODED = r"[A-Za-z0-9+/_-]{20,}"
 #: Expected share of ordinary strings among those found random.
 FALSE_SHARE = 0.01
 
-#: Chance that two characters of ordinary text are equal.
-SAME = 0.066
+#: Encodings, of which the first that fits counts: characters, size of the alphabet, and for
+#: ordinary strings of these characters the chance that two are equal and how often the kind of
+#: character changes. Plain numbers come first, so that they aren't taken for hexadecimal.
+ENCODINGS = [
+    ("[0-9]+", 10, 0.1, 0.2),
+    ("[0-9a-f]+", 16, 0.12, 0.2),
+    ("[0-9A-F]+", 16, 0.12, 0.2),
+    ("[a-z2-7]+", 32, 0.066, 0.1),
+    ("[A-Z2-7]+", 32, 0.066, 0.1),
+    ("[a-z0-9]+", 36, 0.066, 0.1),
+    ("[A-Z0-9]+", 36, 0.066, 0.1),
+    (".+", 64, 0.06, 0.27),
+]
+
+#: How much the digits of ordinary strings keep together.
+TOGETHER = 0.6
 
-#: How often ordinary strings change the kind of character, and how much digits keep together.
-CHANGES, TOGETHER = 0.2, 0.6
+#: Sum of the three tests' correlations, as measured on names and paths in source code.
+CORRELATIONS = 0.52
 
-SPANS = "array<struct<start: int, kind: int, end: int, rarity: int>>"
+SPANS = "array<struct<start: int, kind: int, end: int, rarity: int, encoding: int>>"
 
 
-def _spans(text: Column, kind: int, pattern: str, group: int, least: int, rarity=None) -> Column:
-    """All matches in order, as (start, kind, end, rarity), in characters.
+def _spans(text: Column, kind: int, pattern: str, group: int, least: int, tested: bool = False) -> Column:
+    """All matches in order, as (start, kind, end, rarity, encoding), in characters; the last
+    two are 0 and -1 unless ``tested``.
 
     The texts between the matches tell where they stand.
     """
@@ -49,7 +65,8 @@ def _spans(text: Column, kind: int, pattern: str, group: int, least: int, rarity
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["before"])
         end = start + F.length(pair["match"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), (rarity(pair["match"]) if rarity else F.lit(0)).alias("rarity"))
+        rarity, encoding = (randomness(pair["match"]), _encoding(pair["match"])) if tested else (F.lit(0), F.lit(-1))
+        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), rarity.alias("rarity"), encoding.alias("encoding"))
         spans = F.when(F.length(pair["measured"]) >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
@@ -67,53 +84,60 @@ def _below(z: Column) -> Column:
     return F.when(z < -2, F.floor(100 * tail / 2.302585093)).otherwise(0).cast("int")
 
 
+def _encoding(string: Column) -> Column:
+    """Position in ``ENCODINGS`` of the first that fits."""
+    return F.coalesce(*(F.when(string.rlike(f"^{pattern}$"), i) for i, (pattern, *_) in enumerate(ENCODINGS)))
+
+
 def randomness(string: Column) -> Column:
     """How improbable it is, as -100 log10, that ordinary text looks as random as this."""
+    expected = F.array(*(F.struct(*(F.lit(float(x)).alias(n) for n, x in zip(["size", "same", "changes"], row))) for _, *row in ENCODINGS))
+    return F.get(F.transform(F.array(F.get(expected, _encoding(string))), lambda e: _tested(string, e["size"], e["same"], e["changes"])), 0)
+
+
+def _tested(string: Column, alphabet: Column, same: Column, changes: Column) -> Column:
     n = F.length(string).cast("double")
-    alphabet = (
-        F.when(string.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(string.rlike("^([A-Z0-9]+|[a-z0-9]+)$"), 36).otherwise(64)
-    )
-    count = lambda s, kept: F.length(F.regexp_replace(s, kept, "")).cast("double")
     squares = F.aggregate(F.array_distinct(F.split(string, "")), F.lit(0.0), lambda total, c: total + F.pow(n - F.length(F.replace(string, c, F.lit(""))), F.lit(2.0)))
     uneven = alphabet * squares / n - n
-    ordinary = n * (alphabet * SAME - 1)
+    ordinary = n * (alphabet * same - 1)
     by_use = (uneven - (alphabet - 1) - ordinary) / F.sqrt(2 * (alphabet - 1 + 2 * ordinary))
     runs = F.regexp_count(string, F.lit("[a-z]+|[A-Z]+|[0-9]+|[+/_-]+")).cast("double")
-    by_changes = (CHANGES * (n - 1) - (runs - 1)) / F.sqrt((n - 1) * CHANGES * (1 - CHANGES))
-    digits = count(string, "[^0-9]")
+    by_changes = (changes * (n - 1) - (runs - 1)) / F.sqrt((n - 1) * changes * (1 - changes))
+    digits = F.length(F.regexp_replace(string, "[^0-9]", "")).cast("double")
     blocks = F.regexp_count(string, F.lit("[0-9]+")).cast("double")
     share = digits / n
-    # Neighbouring digits less their expected number, over the variance.
+    # Neighbouring digits less their expected number, over the variance. A single digit has none to keep to.
     correlation = ((digits - blocks) / (n - 1) - share * share) / (share * (1 - share))
-    by_digits = F.when((digits > 0) & (digits < n), (correlation - TOGETHER) * F.sqrt(n)).otherwise(F.lit(0.0))
-    # The tests aren't independent: their mean is no more extreme than the least favourable case.
-    return _below((by_use + by_changes + by_digits) / 3)
+    by_digits = F.when((digits > 1) & (digits < n), (correlation - TOGETHER) * F.sqrt(n)).otherwise(F.lit(0.0))
+    return _below((by_use + by_changes + by_digits) / (3 + 2 * CORRELATIONS) ** 0.5)
 
 
-def _length_class(span: Column) -> Column:
-    return F.floor(2 * F.log2((span["end"] - span["start"]).cast("double"))).cast("int")
+def _class(span: Column) -> Column:
+    """A number for the encoding and the class of length."""
+    length = F.floor(2 * F.log2((span["end"] - span["start"]).cast("double")))
+    return (length * len(ENCODINGS) + span["encoding"]).cast("int")
 
 
 def random_limits(docs: DataFrame, text_col: str = "text") -> dict[int, int]:
-    """By class of length, the least randomness at which the expected share of ordinary
+    """By class of encoding and length, the least randomness at which the expected share of ordinary
     strings among all found in ``docs`` is at most ``FALSE_SHARE``.
 
     Counts all strings of the corpus by class and value, which is a table of bounded size.
     """
-    tested = F.explode(_spans(F.col(text_col), len(FORMS), ENCODED, 0, 20, randomness)).alias("s")
-    counts = docs.select(tested).groupBy(_length_class(F.col("s")).alias("length"), F.col("s.rarity").alias("rarity")).agg(F.count("*").alias("n"))
-    whole = Window.partitionBy("length")
+    tested = F.explode(_spans(F.col(text_col), len(FORMS), ENCODED, 0, 20, True)).alias("s")
+    counts = docs.select(tested).groupBy(_class(F.col("s")).alias("class"), F.col("s.rarity").alias("rarity")).agg(F.count("*").alias("n"))
+    whole = Window.partitionBy("class")
     reached = F.sum("n").over(whole.orderBy(F.desc("rarity")))
-    kept = counts.select("length", "rarity", reached.alias("found"), F.sum("n").over(whole).alias("tested"))
+    kept = counts.select("class", "rarity", reached.alias("found"), F.sum("n").over(whole).alias("tested"))
     expected = F.col("tested") * F.pow(F.lit(10.0), -F.col("rarity") / 100)
-    limits = kept.filter((F.col("rarity") > 0) & (expected <= FALSE_SHARE * F.col("found"))).groupBy("length").agg(F.min("rarity").alias("limit"))
-    return {r.length: r.limit for r in limits.collect()}
+    limits = kept.filter((F.col("rarity") > 0) & (expected <= FALSE_SHARE * F.col("found"))).groupBy("class").agg(F.min("rarity").alias("limit"))
+    return {r["class"]: r.limit for r in limits.collect()}
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", out: str = "secrets") -> DataFrame:
-    """Add ``out``: the secrets of every text as (``start``, ``kind``, ``end``, ``rarity``),
-    sorted, in characters. ``kind`` is a position in ``FORMS``, or ``len(FORMS)`` for
-    strings that look random.
+    """Add ``out``: the secrets of every text as (``start``, ``kind``, ``end``, ``rarity``,
+    ``encoding``), sorted, in characters. ``kind`` is a position in ``FORMS``, or
+    ``len(FORMS)`` for strings that look random; these have a position in ``ENCODINGS``.
 
     Null and empty texts have none. Other columns and repeated rows stay as they are; an
     existing column ``out`` is replaced.
@@ -123,8 +147,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", out: str = "secrets")
     known = [_spans(text, kind, pattern, group, least) for kind, (_, pattern, group, least) in enumerate(FORMS)]
     found = F.array().cast(SPANS)
     if limits:
-        by_length = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))
-        found = F.filter(_spans(text, len(FORMS), ENCODED, 0, 20, randomness), lambda s: s["rarity"] >= F.element_at(by_length, _length_class(s)))
+        by_class = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))
+        found = F.filter(_spans(text, len(FORMS), ENCODED, 0, 20, True), lambda s: s["rarity"] >= F.element_at(by_class, _class(s)))
     return docs.withColumn(out, F.array_sort(F.concat(*known, found)))
 
 

@@ -65,6 +65,20 @@ def test_random_strings_are_found_and_words_left_alone(spark):
     assert set(hit.values()) == {"é [SECRET] end"}
 
 
+def test_rare_keys_of_every_encoding_are_found(spark):
+    # Made-up keys, one in about 250 long ordinary strings.
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice(["tion", "ing", "er", "the", "an", "on", "st", "le"]) for _ in range(12))
+    name = lambda: rng.choice([word(), word().upper(), f"{word()}_{rng.randrange(100)}", "/".join(word()[:9].title() for _ in range(3)), str(rng.randrange(10**24, 10**25))])
+    plain = [" ".join(name() for _ in range(25)) for _ in range(600)]
+    kinds = [("0123456789ABCDEF", 40), ("0123456789abcdef", 28), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 32)]
+    keys = ["".join(rng.choice(chars) for _ in range(n)) for chars, n in kinds for _ in range(20)]
+    found = find_secrets(spark.createDataFrame(list(enumerate(plain + [f"a {k} b" for k in keys])), "doc_id long, text string"))
+    hit = {r.doc_id - len(plain) for r in found.filter(F.size("secrets") > 0).collect()}
+    assert all(len(hit & set(range(i, i + 20))) >= 17 for i in (0, 20, 40))
+    assert len([i for i in hit if i < 0]) <= 2
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert find_secrets(empty).count() == 0
