@@ -145,5 +145,5 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     valid = lambda df: finite_vectors(df, id_col, vector_col).filter(fits).withColumn("vector", scaled)
     index, _ = packed(cut_lineage(nearest_copies(valid(vectors), k)), BLOCK_ROWS, _sliced, ["ids", "matrix", "slices", "bounds"])
     plain = lambda ids, matrix: {"ids": ids.tobytes(), "matrix": matrix.astype(np.int64).tobytes()}
-    asked, count = packed(cut_lineage(valid(vectors.filter(is_query)).distinct()), QUERY_ROWS, plain, ["ids", "matrix"])
+    asked, count = packed(cut_lineage(valid(vectors.filter(is_query)).distinct()), QUERY_ROWS, plain, ["ids", "matrix"], by=("id", "vector"))
     return search_blocks(cut_lineage(index), asked, count, k, _search(k), "long")

@@ -27,11 +27,12 @@ def nearest_copies(vectors: DataFrame, k: int) -> DataFrame:
     return vectors.withColumn("rank", rank).filter(F.col("rank") <= k + 1).drop("rank")
 
 
-def packed(vectors: DataFrame, rows: int, finish: Callable[[np.ndarray, np.ndarray], dict[str, bytes]], columns: list[str]) -> tuple[DataFrame, int]:
+def packed(vectors: DataFrame, rows: int, finish: Callable[[np.ndarray, np.ndarray], dict[str, bytes]], columns: list[str], by: tuple[str, ...] = ("vector",)) -> tuple[DataFrame, int]:
     """Blocks of about ``rows`` vectors of one length, and their number.
 
     ``finish`` gets a block's sorted ids and its matrix and returns the binary ``columns``
-    to store beside ``dim``.
+    to store beside ``dim``. Rows equal in the columns ``by`` share a block; if these may be
+    many, ``by`` must tell them apart.
     """
     blocks = max(1, -(-vectors.count() // rows))
 
@@ -42,7 +43,7 @@ def packed(vectors: DataFrame, rows: int, finish: Callable[[np.ndarray, np.ndarr
         stored = finish(ids[order], matrix[order])
         return pa.table({"block": table.column("block")[:1], "dim": pa.array([matrix.shape[1]], pa.int32()), **{c: pa.array([stored[c]], pa.binary()) for c in columns}})
 
-    dealt = vectors.select(F.col("id").cast("long").alias("id"), "vector", F.size("vector").alias("dim"), F.pmod(F.xxhash64("vector"), F.lit(blocks)).cast("int").alias("block"))
+    dealt = vectors.select(F.col("id").cast("long").alias("id"), "vector", F.size("vector").alias("dim"), F.pmod(F.xxhash64(*by), F.lit(blocks)).cast("int").alias("block"))
     schema = ", ".join(["block int", "dim int", *(f"{c} binary" for c in columns)])
     return dealt.groupBy("dim", "block").applyInArrow(pack, schema), blocks
 

@@ -5,6 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from leadspark.llm import bit_slices, small_world
 from leadspark.llm.bit_slices import top_products
 from leadspark.llm.small_world import nearest_neighbours
 
@@ -57,6 +58,14 @@ def test_bit_sliced_search_is_exact(spark):
     assert got == {q: found for q, found in want.items() if found}
 
 
+def test_queries_with_one_vector_are_dealt_over_blocks(spark, monkeypatch):
+    df = spark.range(6000).selectExpr("id vec_id", "array(1f, 2f) embedding")
+    for module, search in ((small_world, nearest_neighbours), (bit_slices, top_products)):
+        monkeypatch.setattr(module, "search_blocks", lambda index, queries, *rest: queries)
+        sizes = [r.n for r in search(df, F.lit(True)).select((F.length("ids") / 8).alias("n")).collect()]
+        assert sum(sizes) == 6000 and max(sizes) < 2 * module.QUERY_ROWS
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for search in (nearest_neighbours, top_products):
