@@ -21,9 +21,6 @@ BLOCK_ROWS, QUERY_ROWS = 8192, 128
 #: Bits of a quantised attribute or weight, without its sign.
 BITS = 5
 
-#: Beyond this size of a component, sums of products might leave 64 bits.
-LARGEST = 2**24
-
 
 def _steps(matrix: np.ndarray) -> int:
     """The rounding step that leaves ``BITS`` bits."""
@@ -137,12 +134,13 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     (from 1), ``vec_id`` and ``score`` (long); ties go to the smaller id.
 
     Vectors that are null, empty, or hold a null or non-finite component take no part, nor
-    do those with a component of 2**24 or more after scaling, whose scores need not fit a
-    long. Vectors only meet others of their length.
+    do those with a component so large that the sum of as many squares as the vector has
+    components would leave a long: about 2**28.5 after scaling, for 64 components. Vectors
+    only meet others of their length.
     """
     scaled = F.transform("vector", lambda x: F.floor(x * scale).cast("double"))
-    fits = F.forall("vector", lambda x: F.abs(x) * scale < LARGEST)
-    valid = lambda df: finite_vectors(df, id_col, vector_col).filter(fits).withColumn("vector", scaled)
+    fits = F.forall("vector", lambda x: F.abs(x) < F.floor(F.sqrt(2.0**63 / F.size("vector"))))
+    valid = lambda df: finite_vectors(df, id_col, vector_col).withColumn("vector", scaled).filter(fits)
     index, _ = packed(cut_lineage(nearest_copies(valid(vectors), k)), BLOCK_ROWS, _sliced, ["ids", "matrix", "slices", "bounds"])
     plain = lambda ids, matrix: {"ids": ids.tobytes(), "matrix": matrix.astype(np.int64).tobytes()}
     asked, count = packed(cut_lineage(valid(vectors.filter(is_query)).distinct()), QUERY_ROWS, plain, ["ids", "matrix"], by=("id", "vector"))

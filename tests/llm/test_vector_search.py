@@ -58,6 +58,15 @@ def test_bit_sliced_search_is_exact(spark):
     assert got == {q: found for q, found in want.items() if found}
 
 
+def test_large_components_take_part_while_scores_fit(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=4).astype(np.float32).tolist(), 0) for i in range(300)]
+    rows += [(1000, [5e6, -4e6, 1.0, 0.0], 0), (1001, [-70000.0, 1.0, 2.0, 3.0], 0), (1002, [1e7, 0.0, 0.0, 0.0], 0), (1003, [-1e30, 0.0, 0.0, 0.0], 0)]
+    floor = lambda v: [math.floor(256 * x) for x in v]
+    want = _brute(rows[:-2], lambda a, b: sum(x * y for x, y in zip(floor(a), floor(b))), True)
+    assert _result(top_products(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0)) == want
+
+
 def test_queries_with_one_vector_are_dealt_over_blocks(spark, monkeypatch):
     df = spark.range(6000).selectExpr("id vec_id", "array(1f, 2f) embedding")
     for module, search in ((small_world, nearest_neighbours), (bit_slices, top_products)):
