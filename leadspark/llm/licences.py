@@ -1,9 +1,10 @@
 """Find licence notices by a positional index of their rarest words.
 
-The words of all templates form a small vocabulary; each has its places in the templates.
-In a file, the word of a template's key phrase that the fewest documents hold is looked up,
-its place there gives the template's place in the file, and the key phrase must stand there
-word by word. Then the rest of the template is compared by relative position.
+The words of all templates form a small vocabulary. A file can only hold a key phrase if it
+has all its words, so those that the fewest documents hold decide: one table of postings gives
+their places in the templates, and each of them in a file says where the template would begin.
+Where these agree, the key phrase must stand word by word. Then the rest of the template is
+compared by relative position.
 """
 
 from __future__ import annotations
@@ -34,14 +35,63 @@ PHRASES = [
     Template("cc-by-nc", "cc by nc", "cc by nc"),
 ]
 
+#: The GNU licences: label, name and versions. Version 2 stands for 2.1 too.
+GNU = [
+    ("gpl", "gnu general public license", "123"),
+    ("lgpl", "gnu lesser general public license", "23"),
+    ("lgpl", "gnu library general public license", "2"),
+    ("agpl", "gnu affero general public license", "3"),
+]
+
+#: How a GNU licence is named in its title, in other projects' files and in the standard header.
+GNU_FORMS = [
+    "{name} version {v}",
+    "{name} v{v}",
+    "{name} v {v}",
+    "under the terms of version {v} of the {name}",
+    "{name} as published by the free software foundation either version {v}",
+    "{name} as published by the free software foundation version {v}",
+]
+
+#: Titles and headers of other licences, which must stand as they are.
+TITLES = [
+    ("mit", "mit license"),
+    ("isc", "isc license"),
+    ("isc", "distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "bsd 2 clause license"),
+    ("bsd", "bsd 3 clause license"),
+    ("mpl-1", "mozilla public license version 1"),
+    ("mpl-2", "mozilla public license version 2"),
+    ("epl-1", "eclipse public license v1"),
+    ("epl-1", "eclipse public license v 1"),
+    ("epl-1", "eclipse public license version 1"),
+    ("epl-2", "eclipse public license v2"),
+    ("epl-2", "eclipse public license v 2"),
+    ("epl-2", "eclipse public license version 2"),
+    ("cddl", "common development and distribution license"),
+    ("boost-1", "boost software license version 1"),
+    ("artistic-2", "artistic license 2 0"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("cc0", "cc0 1 0 universal"),
+    ("cc-by", "creative commons attribution 4 0 international"),
+    ("cc-by-sa", "creative commons attribution sharealike"),
+    ("cc-by-nc", "creative commons attribution noncommercial"),
+]
+
 #: Longer notices, of which most words must stand in their places.
 NOTICES = [
     Template("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     Template("bsd", "source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
     Template("gpl-3", "general public license version 3", "licensed under the gnu general public license version 3"),
     Template("mpl-2", "mozilla public license", "subject to the terms of the mozilla public license v 2 0"),
+    *(Template(f"{label}-{v}", key, key) for label, name, versions in GNU for v in versions for key in (form.format(name=name, v=v) for form in GNU_FORMS)),
+    *(Template(label, key, key) for label, key in TITLES),
 ]
 
+#: Words of a key phrase that are looked up.
+LOOKED_UP = 2
+
 #: Share of a notice's words that must stand in their places.
 LEAST_COVER = 0.75
 
@@ -91,6 +141,32 @@ def document_counts(docs: DataFrame, templates: list[Template], text_col: str =
     return {r.word: r.docs for r in found.collect()}
 
 
+class Postings:
+    """For the rarest words of every key phrase, the templates and places they stand at."""
+
+    def __init__(self, templates: list[Template], index: Index, counts: dict[str, int]):
+        entries = []
+        for t, template in enumerate(templates):
+            key = template.key.split()
+            rarest = sorted(range(len(key)), key=lambda i: (counts.get(key[i], 0), key[i], i))[:LOOKED_UP]
+            entries += [(index.number[key[i]], t, i) for i in rarest]
+        word, self.template, self.place = np.array(sorted(entries)).T
+        self.count = np.bincount(word, minlength=len(index.words))
+        self.first = np.cumsum(self.count) - self.count
+        self.needed = np.bincount(self.template, minlength=len(templates))
+
+    def starts(self, words: np.ndarray) -> dict[int, np.ndarray]:
+        """By template, where its key phrase would begin according to all words looked up."""
+        at = np.flatnonzero(words >= 0)
+        count = self.count[words[at]]
+        entry = np.repeat(self.first[words[at]] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        start, template = np.repeat(at, count) - self.place[entry], self.template[entry]
+        both, votes = np.unique(template[start >= 0] * len(words) + start[start >= 0], return_counts=True)
+        both = both[votes == self.needed[both // max(len(words), 1)]]
+        cuts = np.searchsorted(both, np.arange(len(self.needed) + 1) * len(words))
+        return {t: both[a:b] - t * len(words) for t, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b}
+
+
 def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Id, ``n_words`` and ``hits`` of every row: each place of a licence notice with its
     label, first word (from 0), the share of the notice found there, and whether it is a
@@ -100,15 +176,12 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ignored. Phrases are found at all their places.
     """
     templates = PHRASES + NOTICES
-    index, counts = Index(templates), document_counts(docs, templates, text_col)
-    anchors = {t: min(t.key.split(), key=lambda w: (counts.get(w, 0), w)) for t in templates}
+    index = Index(templates)
+    postings = Postings(templates, index, document_counts(docs, templates, text_col))
 
-    def places(template: Template, row: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    def places(template: Template, start: np.ndarray, row: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, int, float]]:
         key, notice = ([index.number[w] for w in part.split()] for part in (template.key, template.notice))
-        anchor = index.number[anchors[template]]
-        start = np.flatnonzero(words == anchor) - key.index(anchor)
-        inside = (start >= 0) & (start + len(key) <= len(words))
-        start = start[inside]
+        start = start[start + len(key) <= len(words)]
         for i, word in enumerate(key):
             start = start[words[start + i] == word]
         start = start[row[start] == row[start + len(key) - 1]]
@@ -126,8 +199,9 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             for first, bounds, words in index.read(batch.column("text")):
                 sizes[first : first + len(bounds) - 1] = np.diff(bounds)
                 row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                for template in templates:
-                    for r, start, cover in places(template, row, words):
+                for t, starts in postings.starts(words).items():
+                    template = templates[t]
+                    for r, start, cover in places(template, starts, row, words):
                         hits[first + r].append({"label": template.label, "start": start - int(bounds[r]), "cover": cover, "phrase": template in PHRASES})
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes), pa.array(hits, HIT_TYPE)], ["id", "n_words", "hits"])
 

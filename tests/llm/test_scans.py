@@ -31,6 +31,23 @@ def test_licence_phrases_at_all_places(spark):
     assert [h.label for h in licence_notices(df.filter("doc_id = 304")).first().hits] == ["mit"]
 
 
+def test_titles_and_headers_of_common_licences(spark):
+    header = "# This program is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
+    texts = {
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n": "gpl-3",
+        header.format(":", "", 3): "gpl-3",
+        header.format(";", "", 2): "gpl-2",
+        header.format(";", "Lesser ", "2.1"): "lgpl-2",
+        "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007": "agpl-3",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that": "isc",
+        "Mozilla Public License Version 2.0": "mpl-2",
+        "The general public may license version 3 of the GNU header.": "",
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: ",".join(sorted({h.label for h in r.hits})) for r in licence_notices(df).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def _known(text):
     patterns = [
         r"""((?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy]))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
