@@ -2,7 +2,7 @@
 
 Every document gets a hash-random key. Within its source, documents stand in the order of
 their keys, and running sums of their sizes tell where the source's budget ends. A budget
-above the source's size takes whole passes over it first.
+above the source's size takes whole passes over it first. Documents are only taken whole.
 """
 
 from __future__ import annotations
@@ -58,47 +58,47 @@ def source_budgets(sizes: DataFrame, weights: list[float], share: float, most: f
 
 
 def _planned(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: list[float], share: float, most: float, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The sized documents, and for every source its target, whole passes and last document."""
+    """The sized documents, and for every source its target, whole passes, the document at
+    which its budget ends, and whether that is taken once more (``extra``)."""
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     sized = cut_lineage(docs.select(F.col(id_col).alias("id"), size.alias("size"), *(c.alias(n) for n, c in _keyed(docs, text_col, id_col, source_col, seed).items())))
     budgets = cut_lineage(source_budgets(sized, weights, share, most))
     summed = running_sums(sized, ["__none", "__source"], ["__key"], ["size"])
-    budget = F.round("target").cast("long")
+    budget = F.when(F.col("target") > 0, F.greatest(F.round("target").cast("long"), F.lit(1))).otherwise(0)
     budgets = budgets.withColumn("passes", F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0))
     budgets = budgets.withColumn("rest", budget - F.col("passes") * F.col("source_size"))
     last = summed.join(budgets, ["__none", "__source"]).filter("size_before < rest and rest <= size_before + size")
-    last = last.groupBy("__none", "__source").agg(F.max("__key").alias("last"), F.max(F.col("rest") - F.col("size_before")).alias("part"))
-    return sized, budgets.join(last, ["__none", "__source"], "left")
+    last = last.groupBy("__none", "__source").agg(F.max("__key").alias("last"))
+    plan = cut_lineage(budgets.join(last, ["__none", "__source"], "left"))
+    # Equal rows share a key and are taken or left together.
+    upto = _with_plan(sized, plan.select("__none", "__source", "last")).filter("__key <= last").groupBy("__none", "__source")
+    upto = upto.agg(F.sum(F.expr("if(__key < last, size, 0)")).alias("before"), F.sum(F.expr("if(__key = last, size, 0)")).alias("at_last"))
+    extra = F.expr("2 * rest >= 2 * before + at_last or (passes = 0 and before = 0)")
+    return sized, plan.join(upto, ["__none", "__source"], "left").withColumn("extra", extra).drop("before", "at_last")
 
 
-#: Words that the last, partial pass takes of a document.
-_PARTLY = "case when last is null or __key > last then 0 when __key = last then part else size end"
+#: Whether the last pass, which may end early, takes a document.
+_ONCE_MORE = "coalesce(__key < last or (__key = last and extra), false)"
 
 
 def mix_sizes(docs: DataFrame, weights: list[float], share: float = 1.0, most: float = 2.0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 0) -> DataFrame:
     """What a mix takes of every document: id, ``size`` in words, ``source_size``, ``target``
     (words wanted of its source) and ``taken`` (words taken, repeats counted).
 
-    The last document of a source's budget is taken in part, so a source's ``taken`` adds up
-    to its rounded target. Null texts have no words. Documents without a source are a source
+    The document at which a source's budget ends is taken whole or left, whichever comes
+    nearer to the target, but no source with words to take is left without any. Null texts
+    have no words. Documents without a source are a source
     of their own. Rows equal in id and text share one place in the order. The result depends
     only on the rows and ``seed``.
     """
     sized, plan = _planned(docs, id_col, text_col, source_col, weights, share, most, seed)
-    taken = (F.col("passes") * F.col("size") + F.expr(_PARTLY)).cast("long")
+    taken = (F.col("passes") * F.col("size") + F.when(F.expr(_ONCE_MORE), F.col("size")).otherwise(0)).cast("long")
     return _with_plan(sized, plan).select(F.col("id").alias(id_col), "size", "source_size", "target", taken.alias("taken"))
 
 
 def mix_documents(docs: DataFrame, weights: list[float], share: float = 1.0, most: float = 2.0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 0) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as :func:`mix_sizes` takes it.
-
-    The last document of a source's budget has one copy that ends at the budget's last word.
-    """
+    """The mix itself: the rows of ``docs``, each as often as :func:`mix_sizes` takes it."""
     _, plan = _planned(docs, id_col, text_col, source_col, weights, share, most, seed)
-    keyed = _with_plan(docs.withColumns(_keyed(docs, text_col, id_col, source_col, seed)), plan.select("__none", "__source", "passes", "last", "part"))
-    whole = F.col("passes") + F.when(F.col("__key") < F.col("last"), 1).otherwise(0)
-    cut = F.when(F.col("__key") == F.col("last"), F.col("part")).otherwise(0)
-    copies = F.concat(F.array_repeat(F.lit(-1).cast("long"), whole.cast("int")), F.when(cut > 0, F.array(cut.cast("long"))).otherwise(F.array().cast("array<long>")))
-    head = F.array_join(F.slice(F.regexp_extract_all(F.col(text_col), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), F.lit(1), F.greatest("__words", F.lit(0)).cast("int")), "")
-    text = F.when(F.col("__words") < 0, F.col(text_col)).otherwise(head)
-    return keyed.withColumn("__words", F.explode(copies)).withColumn(text_col, text).select(*docs.columns)
+    keyed = _with_plan(docs.withColumns(_keyed(docs, text_col, id_col, source_col, seed)), plan.select("__none", "__source", "passes", "last", "extra"))
+    copies = F.col("passes").cast("int") + F.expr(_ONCE_MORE).cast("int")
+    return keyed.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*docs.columns)

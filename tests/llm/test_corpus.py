@@ -65,14 +65,25 @@ def test_mix_meets_targets(spark):
     for r in found.collect():
         at = order.index(by_id[r.doc_id][1])
         assert (r.size, r.source_size) == (len((by_id[r.doc_id][0] or "").split()), sizes[at])
-        assert r.target == pytest.approx(want[at]) and 0 <= r.taken <= 2 * r.size
+        assert r.target == pytest.approx(want[at]) and r.taken in (0, r.size, 2 * r.size)
         taken[at] += r.taken
-    assert all(abs(taken[i] - want[i]) <= 1 for i in range(7))
+    largest = [max(len((t or "").split()) for _, t, s in rows if s == name) for name in order]
+    assert all(abs(taken[i] - want[i]) <= largest[i] / 2 + 1 for i in range(7))
     assert sorted(found.collect()) == sorted(mix_sizes(df.repartition(2), [3, 1, 2], 1.5).collect())
     mixed = mix_documents(df, [3, 1, 2], 1.5)
     assert mixed.columns == df.columns
     words = {r.doc_id: r.n for r in mixed.groupBy("doc_id").agg(F.sum(F.regexp_count("text", F.lit(r"\S+"))).alias("n")).collect() if r.n}
     assert words == {r.doc_id: r.taken for r in found.collect() if r.taken}
+    assert all(r.text == by_id[r.doc_id][0] for r in mixed.collect())
+
+
+def test_mix_keeps_the_only_document_of_small_sources(spark):
+    rows = [(i, "a b c d e f " * size, f"host{i:02}") for i, size in enumerate([10] * 30 + [500])] + [(99, "x", "host99")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for share in (1.5, 0.2):
+        mixed = mix_documents(df, [3, 1, 2], share).collect()
+        assert {(r.doc_id, r.text) for r in mixed} == {(i, t) for i, t, _ in rows}
+        assert sum(r.taken for r in mix_sizes(df, [3, 1, 2], share).collect()) == sum(len(r.text.split()) for r in mixed)
 
 
 def test_chat_examples_read_back(spark):
