@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .bit_slices import top_products
 from .bpe import decode_ids, encode_texts, vocabulary
 from .chat import digest_examples, prefix_examples
+from .conversation_repair import apply_repairs, digest_turns, mark_faults, plan_repairs
+from .filter_audit import document_cells, filter_interactions
 from .language import identify_languages
 from .licences import licence_notices
+from .line_index import drop_common_lines
 from .mixing import mix_sizes
 from .quality import rate_quality
 from .secrets import FORMS, find_secrets
@@ -97,3 +101,24 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled good and harmless."""
     trusted = _table(spark, folder, "labels").filter("quality = 1 and toxic = 0")
     return rate_quality(_table(spark, folder, "documents"), trusted)
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language of the documents, in every order."""
+    found = filter_interactions(document_cells(_table(spark, folder, "documents"), _table(spark, folder, "labels")))
+    return found.withColumn("filter_order", F.array_join("filter_order", ""))
+
+
+def conversation_repairs(conversations: DataFrame) -> DataFrame:
+    """Faults of every conversation, its cheapest repair, and a digest of the repaired turns."""
+    marked = mark_faults(conversations)
+    plans = cut_lineage(plan_repairs(marked))
+    digests = digest_turns(apply_repairs(marked, plans)).withColumnRenamed("conv", "__conv")
+    found = plans.drop("edits").join(digests, F.col("conv").eqNullSafe(F.col("__conv")), "left").drop("__conv")
+    return found.withColumn("repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256))).withColumnRenamed("conv", "conv_id")
+
+
+def kept_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, those dropped because ten documents share them, and a digest of the rest."""
+    kept = drop_common_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
