@@ -195,7 +195,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, i
     hits = common_lines(lines, index_lines(lines), min_docs)
     dropped = cut_lineage(hits.groupBy(F.col("doc").alias("__doc")).agg(F.collect_set("position").alias("__dropped")))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.withColumn("__key", F.xxhash64(F.col(id_col), text)).join(dropped, F.col("__key") == F.col("__doc"), "left")
+    # Planned alike at every size: what is dropped grows with the corpus.
+    rows = docs.withColumn("__key", F.xxhash64(F.col(id_col), text)).join(dropped.hint("merge"), F.col("__key") == F.col("__doc"), "left")
     breaks = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
     # Only texts that lose a line are taken apart.
     rest = _without(F.when(F.col("__dropped").isNotNull(), F.col(text_col)), F.col("__dropped"))
