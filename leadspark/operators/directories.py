@@ -46,18 +46,18 @@ def card_signatures(cards: DataFrame) -> DataFrame:
     return sig.select("page_url", F.sha2(F.to_json(body), 256).alias("signature"))
 
 
-def page_table(chosen: DataFrame, mode: str | None = None) -> DataFrame:
+def page_table(chosen: DataFrame, mode: str | None = None, parsed: DataFrame | None = None) -> DataFrame:
     """One row per captured directory page: ``page_url``, ``capture_id``, ``ok`` (fetched
     without error and with status below 400), ``blocked`` (an access challenge in card
     mode), ``signature``, ``card_next`` (pagination next link, canonical, or
     ``''``) and ``link_next`` (successor in link mode). With ``mode`` only pages of that
-    kind of directory are parsed."""
+    kind of directory are parsed; ``parsed`` has them if that was done before."""
     status = F.col("http_status")
     ok = F.col("error").isNull() & status.isNotNull() & (status < 400)
     parts = []
     if mode in (None, "card"):
         # Parsed once: the cards and the next links are read from the same pages.
-        card = cut_lineage(pages.parsed_card_pages(chosen))
+        card = parsed if parsed is not None else cut_lineage(pages.parsed_card_pages(chosen))
         card = card.withColumn("__href", pages.next_link("page", pagination_only=True))
         card = urls.canonicalize(card, "__href", "card_next", base="canonical_url")
         # Without a link the reference is empty and would name the page itself.
@@ -69,7 +69,7 @@ def page_table(chosen: DataFrame, mode: str | None = None) -> DataFrame:
         ).join(sigs, "page_url", "left")
         parts.append(card_rows.withColumn("link_next", F.lit(None).cast("string")))
     if mode in (None, "link"):
-        link = pages.with_next_url(pages.parse(pages.link_directory_pages(chosen), "html"))
+        link = pages.with_next_url(parsed if parsed is not None else pages.parsed_link_pages(chosen))
         link_rows = link.select(F.col("canonical_url").alias("page_url"), "capture_id", ok.alias("ok"), F.col("next_url").alias("link_next"))
         # Link-directory pages whose body is missing still end or continue a chain.
         bare = chosen.filter(urls.canonical_host(F.col("canonical_url")).isin(*pages.LINK_DIRECTORY_HOSTS) & F.col("html").isNull())
@@ -92,15 +92,17 @@ def numbered_fallbacks(seeds: DataFrame, max_pages: int) -> DataFrame:
     return grouped.select("seed_pos", F.transform("__p", lambda x: x["canonical"]).alias("fallbacks"))
 
 
-def directory_chains(seeds: DataFrame, chosen: DataFrame, max_pages: int = DEFAULT_MAX_PAGES, mode: str | None = None) -> DataFrame:
+def directory_chains(seeds: DataFrame, chosen: DataFrame, max_pages: int = DEFAULT_MAX_PAGES, mode: str | None = None, parsed: DataFrame | None = None, missing: bool = False) -> DataFrame:
     """Pages read for every seed: ``seed_pos``, ``page_no`` (1-based), ``page_url``,
-    ``capture_id`` and ``mode``. With ``mode`` only seeds of that mode walk.
+    ``capture_id`` and ``mode``. With ``mode`` only seeds of that mode walk; ``parsed`` has
+    the parsed pages of that kind of directory, if there are any. With ``missing`` a chain
+    that ends for want of a capture has that page as well, with a null ``capture_id``.
 
     Each step joins the frontier (one row per live seed) with the page table; the
     per-seed fallback URLs are computed before the walk, so a step is one join, a few
     column expressions and one write.
     """
-    table = cut_lineage(page_table(chosen, mode))
+    table = cut_lineage(page_table(chosen, mode, parsed))
     seeds_m = seed_modes(seeds)
     if mode:
         seeds_m = seeds_m.filter(F.col("mode") == mode)
@@ -126,11 +128,13 @@ def directory_chains(seeds: DataFrame, chosen: DataFrame, max_pages: int = DEFAU
         fallback = F.coalesce(F.try_element_at(F.col("fallbacks"), F.lit(page_no)), F.lit(""))
         next_url = F.when(card, F.when(F.col("card_next") != "", F.col("card_next")).otherwise(fallback)).otherwise(F.coalesce(F.col("link_next"), F.lit("")))
         step = cut_lineage(step.select(
-            "seed_pos", "mode", "cur", "capture_id", "fallbacks", stop.alias("__stop"), last.alias("__last"), next_url.alias("__next"),
+            "seed_pos", "mode", "cur", "capture_id", "fallbacks", stop.alias("__stop"), last.alias("__last"),
+            ((F.col("cur") == "") | F.array_contains("seen", F.col("cur"))).alias("__again"), next_url.alias("__next"),
             F.concat("seen", F.array(F.col("cur"))).alias("__seen"), F.concat("sigs", F.array(sig)).alias("__sigs"),
         ))
         read = step.filter(~F.col("__stop"))
-        emitted = read.select("seed_pos", F.lit(page_no).alias("page_no"), F.col("cur").alias("page_url"), "capture_id", "mode")
+        absent = (F.col("capture_id").isNull() & ~F.col("__again")) if missing else F.lit(False)
+        emitted = step.filter(~F.col("__stop") | absent).select("seed_pos", F.lit(page_no).alias("page_no"), F.col("cur").alias("page_url"), "capture_id", "mode")
         out = emitted if out is None else out.unionByName(emitted)
         going = read.filter(~F.col("__last"))
         if page_no == max_pages or going.isEmpty():
@@ -198,19 +202,20 @@ def quota(found: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
     return found.orderBy("seed_pos", "page_no", "pos").limit(int(limit))
 
 
-def chain_external_sites(chains: DataFrame, chosen: DataFrame, suffixes: SuffixIndex, located: bool = False) -> DataFrame:
-    """external_sites of link-mode chain pages, with ``seed_pos`` and ``page_no``."""
-    link_pages = chains.filter(F.col("mode") == "link").select("seed_pos", "page_no", "page_url", "capture_id")
-    needed = chosen.join(link_pages.select("capture_id").distinct(), "capture_id", "left_semi")
-    found = pages.located_external_sites(needed, suffixes) if located else pages.external_sites(needed, suffixes)
-    return link_pages.join(found, "page_url").drop("capture_id")
+def chain_external_sites(chains: DataFrame, parsed: DataFrame, suffixes: SuffixIndex) -> DataFrame:
+    """Outside links of the chains' pages, with ``seed_pos`` and ``page_no``. ``parsed`` has
+    the link-directory pages as parsed with locations."""
+    link_pages = chains.select("seed_pos", "page_no", "page_url", "capture_id")
+    needed = parsed.join(link_pages.select("capture_id").distinct(), "capture_id", "left_semi")
+    return link_pages.join(pages.external_links(needed, suffixes), "page_url").drop("capture_id")
 
 
-def chain_cards(chains: DataFrame, chosen: DataFrame) -> DataFrame:
-    """listing_cards of card-mode chain pages, with ``seed_pos`` and ``page_no``."""
-    card_pages = chains.filter(F.col("mode") == "card").select("seed_pos", "page_no", "page_url", "capture_id")
-    needed = chosen.join(card_pages.select("capture_id").distinct(), "capture_id", "left_semi")
-    return card_pages.join(pages.listing_cards(needed), "page_url").drop("capture_id")
+def chain_cards(chains: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Cards of the chains' pages, with ``seed_pos`` and ``page_no``. ``parsed`` has the
+    parsed pages of the card directory."""
+    card_pages = chains.select("seed_pos", "page_no", "page_url", "capture_id")
+    needed = parsed.join(card_pages.select("capture_id").distinct(), "capture_id", "left_semi")
+    return card_pages.join(pages.cards_of(needed.filter(F.col("label") == "listings")), "page_url").drop("capture_id")
 
 
 def page_yield(chains: DataFrame, found: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -96,6 +96,26 @@ def page_sources(parsed: DataFrame, keys: list[str]) -> DataFrame:
     return out.select(*keys, "p.method", emails.spell_out(F.col("p.text")).alias("text"))
 
 
+def page_facts(captures: DataFrame) -> DataFrame:
+    """What a visitor learns from each capture, whichever of a URL's captures counts:
+    ``capture_id``, ``needs_render``, ``responded``, ``timeouts``, ``failures`` and
+    ``addresses``, each with the ``method`` that finds it and its ``email_class``, personal
+    ones included.
+
+    The page is read and parsed where it lies; only the facts are shuffled, to drop repeated
+    rows. As they depend on the capture alone, they can be kept and extended by those of new
+    captures.
+    """
+    bodies = parse(choose_page_body(captures.withColumn("canonical_url", F.lit(""))), "body", decode=True)
+    pieces = lambda method, texts: F.transform(F.coalesce(texts, F.array().cast("array<string>")), lambda t: F.struct(F.lit(method).alias("method"), emails.spell_out(t).alias("text")))
+    texts = F.concat(pieces("mailto", F.col("page.mailto")), pieces("visible_text", F.array("page.text")), pieces("json_ld", F.col("page.json_ld")))
+    found = F.flatten(F.transform(texts, lambda p: F.transform(emails.find_addresses(p["text"]), lambda e: F.struct(p["method"].alias("method"), e.alias("email")))))
+    valid = F.filter(F.array_distinct(found), lambda a: emails.is_valid(a["email"]))
+    known = F.transform(valid, lambda a: F.struct(a["method"].alias("method"), a["email"].alias("email"), emails.classify(a["email"]).alias("email_class")))
+    facts = bodies.select("capture_id", "needs_render", "responded", "timeouts", "failures", known.alias("addresses"))
+    return facts.groupBy("capture_id").agg(*(F.first(c).alias(c) for c in facts.columns[1:]))
+
+
 def page_candidates(parsed: DataFrame, keys: list[str], allow_personal: bool = False) -> DataFrame:
     """Unscored candidates of decoded parsed pages: ``keys``, ``method``, ``email``,
     ``email_class``; one row per page, method and distinct address."""
@@ -260,11 +280,19 @@ def listing_cards(chosen: DataFrame) -> DataFrame:
     return cards_of(listed)
 
 
-def external_links(parsed: DataFrame, suffixes: SuffixIndex, page_url: str = "canonical_url", page: str = "page") -> DataFrame:
+def parsed_directory_pages(chosen: DataFrame, mode: str) -> DataFrame:
+    """Pages of the card directory or, with mode ``link``, of the link directories, parsed for
+    all that a discovery reads from them and without their bodies."""
+    parsed = parsed_card_pages(chosen) if mode == "card" else parsed_link_pages(chosen, locations=True)
+    return parsed.drop("html", "rendered_html", "__body")
+
+
+def external_links(parsed: DataFrame, suffixes: SuffixIndex, page_url: str = "canonical_url", page: str = "page", by: list[str] | None = None) -> DataFrame:
     """First link to each outside domain of parsed link-directory pages: ``page_url``,
     ``domain``, ``pos`` (among all anchors with an href), ``name``, ``website`` and, of
-    pages parsed with locations, ``location``."""
-    anchors = parsed.select(F.col(page_url).alias("page_url"), F.explode(F.col(page + ".anchors")).alias("a")).filter(F.col("a.href").isNotNull())
+    pages parsed with locations, ``location``. Columns ``by`` tell apart pages of one URL."""
+    by = by or []
+    anchors = parsed.select(*by, F.col(page_url).alias("page_url"), F.explode(F.col(page + ".anchors")).alias("a")).filter(F.col("a.href").isNotNull())
     anchors = with_url_domain(anchors, "page_url", "__pdom", suffixes)
     anchors = anchors.withColumn("__href", F.col("a.href"))
     anchors = urls.canonicalize(anchors, "__href", "website", base="page_url")
@@ -278,8 +306,8 @@ def external_links(parsed: DataFrame, suffixes: SuffixIndex, page_url: str = "ca
     kept = anchors.filter(eligible & ~ignored)
     text = strip(F.coalesce(F.col("a.text"), F.lit("")))
     kept = kept.withColumn("name", F.when(text != "", text).otherwise(F.col("domain"))).withColumn("pos", F.col("a.pos"))
-    best = kept.groupBy("page_url", "domain").agg(F.min_by(F.struct("pos", "name", "website", "a.location"), F.col("pos")).alias("b"))
-    return best.select("page_url", "domain", "b.*")
+    best = kept.groupBy(*by, "page_url", "domain").agg(F.min_by(F.struct("pos", "name", "website", "a.location"), F.col("pos")).alias("b"))
+    return best.select(*by, "page_url", "domain", "b.*")
 
 
 def parsed_link_pages(chosen: DataFrame, locations: bool = False) -> DataFrame:

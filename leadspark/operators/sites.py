@@ -204,24 +204,30 @@ def select_site_pages(rooted: DataFrame, graph: DataFrame, bodies: DataFrame, su
 
 
 def visited_bodies(selected: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Selected pages joined to the body and counters of their capture."""
-    b = bodies.select("capture_id", "body", "responded", "timeouts", "failures")
+    """Selected pages joined to the counters of their capture."""
+    b = bodies.select("capture_id", "responded", "timeouts", "failures")
     # Pages without a capture stay out of the join: they would all meet in one task.
     captured = selected.filter(F.col("capture_id").isNotNull()).join(b, "capture_id", "left")
     return captured.unionByName(selected.filter(F.col("capture_id").isNull()), allowMissingColumns=True)
 
 
-def site_candidates(selected: DataFrame, bodies: DataFrame, keyed: DataFrame, allow_personal: bool = False) -> DataFrame:
+def page_addresses(bodies: DataFrame, allow_personal: bool = False) -> DataFrame:
+    """Addresses on each page: ``capture_id``, ``method``, ``email`` and ``email_class``.
+    ``bodies`` has either the pages' ``body`` or their ``addresses``, found before."""
+    if "addresses" not in bodies.columns:
+        parsed = pages.parse(bodies.filter(F.col("body").isNotNull()).select("capture_id", "body"), "body", decode=True)
+        return pages.page_candidates(parsed, ["capture_id"], allow_personal)
+    found = bodies.select("capture_id", F.inline("addresses"))
+    return found if allow_personal else found.filter(F.col("email_class") != emails.PERSONAL)
+
+
+def site_candidates(selected: DataFrame, found: DataFrame, keyed: DataFrame) -> DataFrame:
     """One row per organization and address: ``seq``, ``email``, ``email_class``,
     ``score`` (against the organization key), ``source_page`` and ``method`` of the last
     sighting (highest slot, then the later method on the page).
 
-    Distinct captures are parsed once, however many organizations reach them.
+    ``found`` has the addresses of each page, from :func:`page_addresses`.
     """
-    reached = selected.filter(F.col("capture_id").isNotNull()).select("capture_id").distinct()
-    page_bodies = bodies.join(reached, "capture_id", "left_semi").filter(F.col("body").isNotNull()).select("capture_id", "body")
-    parsed = pages.parse(page_bodies, "body", decode=True)
-    found = pages.page_candidates(parsed, ["capture_id"], allow_personal)
     sightings = selected.select("seq", "visit_no", "page_url", "capture_id").join(found, "capture_id")
     rank = F.create_map(*[x for k, v in pages.METHOD_RANK.items() for x in (F.lit(k), F.lit(v))])
     sightings = sightings.withColumn("__rank", F.struct("visit_no", rank[F.col("method")].alias("m")))
@@ -322,7 +328,8 @@ class SiteVisit:
     """The shared steps of one extraction run over a set of pending organizations.
 
     ``pending`` has ``seq``, ``org_key`` and the organization text columns; ``chosen``
-    is the capture log reduced by ``read_captures``.
+    is the capture log reduced by ``read_captures``. ``facts`` (``pages.page_facts``) spares
+    reading and parsing pages again; ``graph`` is the redirect graph, if it was built before.
     """
 
     def __init__(
@@ -333,6 +340,8 @@ class SiteVisit:
         max_pages: int = DEFAULT_MAX_PAGES,
         allow_personal: bool = False,
         index: DataFrame | None = None,
+        facts: DataFrame | None = None,
+        graph: DataFrame | None = None,
     ):
         self.suffixes = suffixes
         self.max_pages = max_pages
@@ -341,8 +350,8 @@ class SiteVisit:
         self.rooted = cut_lineage(roots(pending, suffixes))
         self.chosen = chosen
         self.bodies = pages.choose_page_body(chosen)
-        self.graph = cut_lineage(redirect_graph(index if index is not None else chosen, suffixes))
-        self._reached = None
+        self.graph = graph if graph is not None else cut_lineage(redirect_graph(index if index is not None else chosen, suffixes))
+        self._reached = facts
         self._selected = None
         self._candidates = None
 
@@ -354,8 +363,8 @@ class SiteVisit:
 
     @property
     def reached_bodies(self) -> DataFrame:
-        """Body and counters of every capture some visit reaches, written once. Only
-        these pages' bodies are read from the capture log."""
+        """Body and counters of every capture some visit reaches, written once, or the known
+        facts. Only these pages' bodies are read from the capture log."""
         if self._reached is None:
             reached = self.selected.filter(F.col("capture_id").isNotNull()).select("capture_id").distinct()
             self._reached = cut_lineage(pages.choose_page_body(self.chosen.join(reached, "capture_id", "left_semi")))
@@ -364,7 +373,7 @@ class SiteVisit:
     @property
     def candidates(self) -> DataFrame:
         if self._candidates is None:
-            self._candidates = cut_lineage(site_candidates(self.selected, self.reached_bodies, self.rooted, self.allow_personal))
+            self._candidates = cut_lineage(site_candidates(self.selected, page_addresses(self.reached_bodies, self.allow_personal), self.rooted))
         return self._candidates
 
     def best(self) -> DataFrame:

@@ -9,6 +9,8 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,17 @@ from ..functions import emails, places, urls
 from ..functions.domains import with_url_domain, with_value_domain
 from ..functions.urls import strip_ws
 from ..operators import directories, keys, ledger, pages, sites
+from ..operators.evidence import lead_evidence as _evidence
 from ..session import scratch_dir
 from ..sources import captures as capture_log
 from ..sources import files
 from ..sources.tables import Tables
+from ..sources.workspace import Run, Workspace
 from .discovery import Discovery
 from .discovery import first_seen_domains as _first_seen
 from .extraction import Extraction
+from .fetching import fetch_queue as _fetch_queue
+from .monthly import replay
 from .refresh import Refresh
 
 # Valid-lead target used by the target report when none is given.
@@ -354,18 +360,44 @@ def page_yield(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def append_discoveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Link-directory discoveries appended to the raw table, written as a new version."""
-    t = _tables(spark, sf_dir)
-    return _written(spark, "raw_orgs", Discovery(t, "link").raw_table())
+    return Discovery(_tables(spark, sf_dir), "link").raw_table()
 
 
-def discover_sites(spark: SparkSession, sf_dir: str, max_pages: int = directories.DEFAULT_MAX_PAGES, limit: int | None = directories.DEFAULT_LIMIT, europe_only: bool = False) -> DataFrame:
-    t = _tables(spark, sf_dir)
-    return _written(spark, "raw_orgs", Discovery(t, "link", max_pages, limit, europe_only).raw_table())
+def _run(t: Tables, workspace: str | None, job: str, **parameters) -> Run:
+    """The run that does a job: in a workspace it goes on from the organizations of the last
+    run, and takes up again the same job if that was stopped."""
+    if workspace is None:
+        return Run(Workspace(t.spark))
+    run = Workspace(t.spark, workspace).next_run(f"{job} {json.dumps(parameters)}")
+    raw = run.before("raw_orgs")
+    if raw is not None:
+        t.replace_orgs(raw)
+    return run
 
 
-def discover_listings(spark: SparkSession, sf_dir: str, max_pages: int = directories.DEFAULT_MAX_PAGES, limit: int | None = directories.DEFAULT_LIMIT, europe_only: bool = False) -> DataFrame:
-    t = _tables(spark, sf_dir)
-    return _written(spark, "raw_orgs", Discovery(t, "card", max_pages, limit, europe_only).raw_table())
+def _earlier_ledger(t: Tables, run: Run) -> DataFrame:
+    written = run.before("ledger")
+    return t.ledger if written is None else written.select(F.col("pos").alias("ledger_pos"), *schemas.ORG_TEXT_COLUMNS)
+
+
+def _discover(spark: SparkSession, folder: str, mode: str, max_pages: int, limit: int | None, europe_only: bool, workspace: str | None) -> DataFrame:
+    t = _tables(spark, folder)
+    run = _run(t, workspace, f"discover {mode}", max_pages=max_pages, limit=limit, europe_only=europe_only)
+    raw = Discovery(t, mode, max_pages, limit, europe_only, run).raw_table()
+    run.finish()
+    return raw
+
+
+def discover_sites(spark: SparkSession, sf_dir: str, max_pages: int = directories.DEFAULT_MAX_PAGES, limit: int | None = directories.DEFAULT_LIMIT, europe_only: bool = False, workspace: str | None = None) -> DataFrame:
+    """New organizations of the link directories, added to the raw table. That and the yield
+    of each page (``link_page_yield``) are written to the ``workspace``."""
+    return _discover(spark, sf_dir, "link", max_pages, limit, europe_only, workspace)
+
+
+def discover_listings(spark: SparkSession, sf_dir: str, max_pages: int = directories.DEFAULT_MAX_PAGES, limit: int | None = directories.DEFAULT_LIMIT, europe_only: bool = False, workspace: str | None = None) -> DataFrame:
+    """New organizations of the card directory, added to the raw table. That and the yield of
+    each page (``card_page_yield``) are written to the ``workspace``."""
+    return _discover(spark, sf_dir, "card", max_pages, limit, europe_only, workspace)
 
 
 # Site visits ------------------------------------------------------------------------
@@ -466,20 +498,28 @@ def upsert_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _written(spark, "ledger", ledger.upsert_ledger(t.ledger, outcomes, t.suffixes))
 
 
-def _new_ledger(t: Tables, job: Extraction, export_to: str | None) -> DataFrame:
-    """Write the job's ledger as a new version and, if asked, its valid leads as CSV."""
-    written = _written(t.spark, "ledger", job.new_ledger())
+def _extract(t: Tables, run: Run, job: Extraction, export_to: str | None) -> DataFrame:
+    """Do an extraction; write its counts, the rows it couldn't read and, if asked, the valid
+    leads as CSV. Returns the new ledger."""
+    written = job.new_ledger()
+    job.summary()
+    run.step("quarantine", lambda: t.quarantine)
     if export_to is not None:
         _export(t, ledger.valid_leads(written.withColumnRenamed("pos", "ledger_pos"), t.suffixes), export_to)
+    run.finish()
     return written
 
 
-def enrich_contacts(spark: SparkSession, sf_dir: str, max_pages: int = sites.DEFAULT_MAX_PAGES, allow_personal: bool = False, europe_only: bool = False, target: int | None = None, export_to: str | None = None) -> DataFrame:
+def enrich_contacts(spark: SparkSession, sf_dir: str, max_pages: int = sites.DEFAULT_MAX_PAGES, allow_personal: bool = False, europe_only: bool = False, target: int | None = None, export_to: str | None = None, workspace: str | None = None) -> DataFrame:
     """Contact extraction for all pending organizations; returns the new ledger. With
-    ``export_to``, its valid leads are also written as CSV under that new folder."""
+    ``export_to``, its valid leads are also written as CSV under that new folder.
+
+    In a ``workspace``, a shared folder, the job goes on from the organizations and the ledger
+    of the last run there, and one that was stopped is taken up where it was.
+    """
     t = _tables(spark, sf_dir)
-    job = Extraction(t, max_pages=max_pages, allow_personal=allow_personal, europe_only=europe_only, target=target)
-    return _new_ledger(t, job, export_to)
+    run = _run(t, workspace, "enrich", max_pages=max_pages, allow_personal=allow_personal, europe_only=europe_only, target=target)
+    return _extract(t, run, Extraction(t, max_pages, allow_personal, europe_only, target, earlier=_earlier_ledger(t, run), run=run), export_to)
 
 
 def enrich_contacts_europe(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -487,21 +527,19 @@ def enrich_contacts_europe(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    t = _tables(spark, sf_dir)
-    job = Extraction(t)
-    written = _written(spark, "ledger", job.new_ledger())
-    return job.summary(written)
+    return Extraction(_tables(spark, sf_dir)).summary()
 
 
-def build_leads(spark: SparkSession, sf_dir: str, max_pages: int = directories.DEFAULT_MAX_PAGES, limit: int | None = directories.DEFAULT_LIMIT, europe_only: bool = False, target: int | None = None, site_pages: int = sites.DEFAULT_MAX_PAGES, allow_personal: bool = False, export_to: str | None = None) -> DataFrame:
+def build_leads(spark: SparkSession, sf_dir: str, max_pages: int = directories.DEFAULT_MAX_PAGES, limit: int | None = directories.DEFAULT_LIMIT, europe_only: bool = False, target: int | None = None, site_pages: int = sites.DEFAULT_MAX_PAGES, allow_personal: bool = False, export_to: str | None = None, workspace: str | None = None) -> DataFrame:
     """Card-directory discovery, then contact extraction on the new raw table.
     ``max_pages`` bounds a directory listing, ``site_pages`` an organization's site."""
     t = _tables(spark, sf_dir)
-    raw = _written(spark, "raw_orgs", Discovery(t, "card", max_pages, limit, europe_only).raw_table())
-    return _new_ledger(t, Extraction(t, site_pages, allow_personal, europe_only, target, orgs=raw), export_to)
+    run = _run(t, workspace, "build", max_pages=max_pages, limit=limit, europe_only=europe_only, target=target, site_pages=site_pages, allow_personal=allow_personal)
+    raw = Discovery(t, "card", max_pages, limit, europe_only, run).raw_table()
+    return _extract(t, run, Extraction(t, site_pages, allow_personal, europe_only, target, orgs=raw, earlier=_earlier_ledger(t, run), run=run), export_to)
 
 
-def seeds_to_leads(spark: SparkSession, sf_dir: str) -> DataFrame:
+def seeds_to_leads(spark: SparkSession, sf_dir: str, workspace: str | None = None) -> DataFrame:
     """From the seeds to valid leads: card directories, then link directories, then contact
     extraction over all that was found, then the CSV export.
 
@@ -509,19 +547,33 @@ def seeds_to_leads(spark: SparkSession, sf_dir: str) -> DataFrame:
     ledger.
     """
     t = _tables(spark, sf_dir)
-    for mode in ("card", "link"):
-        found = Discovery(t, mode, limit=None)
-        raw = _written(spark, "raw_orgs", found.raw_table())
-        _written(spark, "page_yield", found.page_yield())
-        t.replace_orgs(raw)
-    job = Extraction(t)
-    written = _written(spark, "ledger", job.new_ledger())
-    _written(spark, "run_summary", job.summary(written))
+    run = _run(t, workspace, "seeds to leads")
+    for mode, out in (("card", "card_orgs"), ("link", "raw_orgs")):
+        t.replace_orgs(Discovery(t, mode, limit=None, run=run, out=out).raw_table())
+    written = _extract(t, run, Extraction(t, earlier=_earlier_ledger(t, run), run=run), scratch_dir(spark, "valid_leads_csv"))
     leads = ledger.valid_leads(written.withColumnRenamed("pos", "ledger_pos"), t.suffixes)
-    _export(t, leads, scratch_dir(spark, "valid_leads_csv"))
     return leads.select("agency", "website", "domain", "country", "email", "email_source_page", "source_url", "profile_url")
 
 
+def monthly_runs(spark: SparkSession, sf_dir: str, workspace: str | None = None) -> DataFrame:
+    """The first half of 2026 as monthly runs, each over the captures so far and on top of the
+    last run's tables: what every run changed in the ledger."""
+    ends = [f"2026-{month:02}-01 00:00:00 UTC" for month in range(2, 7)]
+    return replay(Workspace(spark, workspace), _tables(spark, sf_dir), [*ends, None])
+
+
+def fetch_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """URLs that the next discovery or extraction needs and the capture log lacks."""
+    return _fetch_queue(_tables(spark, sf_dir))
+
+
+def lead_evidence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where and when the address of every valid lead was published, and whether it still is."""
+    t = _tables(spark, sf_dir)
+    leads = ledger.valid_leads(t.ledger, t.suffixes, homepages=False)
+    return _evidence(leads, pages.page_facts(t.captures), capture_log.capture_keys(t.captures), t.suffixes)
+
+
 def refresh_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Visit finished organizations again and write the ledger with today's outcomes;
     returns what became of each."""

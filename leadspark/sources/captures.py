@@ -9,15 +9,19 @@ from ..functions import urls
 
 CAPTURE_FIELDS = ["capture_id", "url", "http_status", "location", "html", "error", "rendered_html", "render_error"]
 
+# Fields of a capture other than its page bodies.
+INDEX_FIELDS = ["capture_id", "url", "http_status", "location", "error", "render_error"]
+BODY_FIELDS = ["html", "rendered_html"]
+
 
 def capture_keys(captures: DataFrame) -> DataFrame:
-    """Narrow view of the log: ``capture_id``, ``canonical_url``, ``http_status``,
-    ``captured_at`` and ``priority`` of each row, repeated rows kept.
+    """The log without page bodies: ``canonical_url``, the other fields, ``captured_at`` and
+    ``priority`` of each row, repeated rows kept.
 
     Priority: 2 for a 2xx row, 1 for a redirect whose location resolves to another
     canonical URL, 0 otherwise.
     """
-    narrow = captures.select("capture_id", "url", "http_status", "location", "captured_at")
+    narrow = captures.select(*INDEX_FIELDS, "captured_at")
     narrow = urls.canonicalize(narrow, "url", "canonical_url")
     narrow = urls.canonicalize(narrow, "location", "target", base="url")
     status = F.col("http_status")
@@ -25,38 +29,31 @@ def capture_keys(captures: DataFrame) -> DataFrame:
     redirect = status.between(300, 399) & F.col("location").isNotNull() & (F.col("target") != "") & (F.col("target") != F.col("canonical_url"))
     priority = F.when(ok, 2).when(redirect, 1).otherwise(0)
     return narrow.filter(F.col("canonical_url") != "").select(
-        "capture_id", "canonical_url", "http_status", "captured_at", F.coalesce(priority, F.lit(0)).alias("priority")
+        "canonical_url", *INDEX_FIELDS, "captured_at", F.coalesce(priority, F.lit(0)).alias("priority")
     )
 
 
-def chosen_ids(captures: DataFrame) -> DataFrame:
-    """``canonical_url`` and the ``capture_id`` chosen for it: a 2xx row first, else a
-    redirect elsewhere, else any row; the highest id wins within the class.
-
-    A partial aggregate per URL runs before the shuffle, so a URL captured very often
-    costs one row per task.
-    """
-    keys = capture_keys(captures)
-    best = keys.groupBy("canonical_url").agg(F.max(F.struct("priority", "capture_id")).alias("best"))
-    return best.select("canonical_url", F.col("best.capture_id").alias("capture_id"))
-
-
 def distinct_captures(captures: DataFrame) -> DataFrame:
     """The log with exact repeated rows counted once (copies share ``capture_id``)."""
     return captures.dropDuplicates(["capture_id"])
 
 
-# Fields of a capture other than its page bodies.
-INDEX_FIELDS = ["capture_id", "url", "http_status", "location", "error", "render_error"]
-BODY_FIELDS = ["html", "rendered_html"]
+def chosen_index(captures: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """One row per canonical URL: the chosen capture without its page bodies. This is
+    what redirect walks and page choices need, at a small fraction of the log's size.
 
+    A 2xx row is chosen first, else a redirect elsewhere, else any row; the highest id wins
+    within the class. With ``earlier``, the index of older captures, ``captures`` needs to
+    hold only those that came since.
 
-def chosen_index(captures: DataFrame) -> DataFrame:
-    """One row per canonical URL: the chosen capture without its page bodies. This is
-    what redirect walks and page choices need, at a small fraction of the log's size."""
-    chosen = chosen_ids(captures)
-    rows = distinct_captures(captures.select(*INDEX_FIELDS))
-    return chosen.join(rows, "capture_id").select("canonical_url", *INDEX_FIELDS)
+    A partial aggregate per URL runs before the shuffle, so a URL captured very often
+    costs one row per task.
+    """
+    rows = capture_keys(captures).select("canonical_url", *INDEX_FIELDS, "priority")
+    if earlier is not None:
+        rows = rows.unionByName(earlier)
+    best = rows.groupBy("canonical_url").agg(F.max(F.struct("priority", *INDEX_FIELDS)).alias("best"))
+    return best.select("canonical_url", *[f"best.{c}" for c in INDEX_FIELDS], "best.priority")
 
 
 def with_bodies(index: DataFrame, captures: DataFrame) -> DataFrame:

@@ -159,9 +159,8 @@ class VersionedTable:
         older = [v for v in self.versions() if v < version]
         return older[-1] if older else None
 
-    def read_all(self) -> DataFrame | None:
-        """Every complete version together."""
+    def read_all(self, upto: int | None = None) -> DataFrame | None:
+        """Every complete version together, or those up to a number."""
         done = self._finished()
-        if not done:
-            return None
-        return self.spark.read.parquet(*[done[v] for v in sorted(done)])
+        paths = [done[v] for v in sorted(done) if upto is None or v <= upto]
+        return self.spark.read.parquet(*paths) if paths else None

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.domains import SuffixIndex
 from ..session import cut_lineage
@@ -20,16 +21,21 @@ class Tables:
     the same logical plan wherever it needs them.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, captured_before: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.captured_before = captured_before
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
     @property
     def captures(self) -> DataFrame:
-        return self.read("captures")
+        """The capture log, up to ``captured_before`` where one is given."""
+        log = self.read("captures")
+        if self.captured_before is None:
+            return log
+        return log.filter(F.col("captured_at") < F.lit(self.captured_before).cast("timestamp"))
 
     @cached_property
     def org_records(self) -> DataFrame:

@@ -21,6 +21,7 @@ from ..functions import urls
 from ..functions.domains import SuffixIndex
 from ..operators import keys, pages
 from ..operators.ordering import global_rank
+from ..session import cut_lineage
 from ..sources import files
 from ..sources.captures import distinct_captures
 
@@ -35,8 +36,7 @@ def batch_discoveries(batch: DataFrame, known: DataFrame, suppression: DataFrame
     # Every capture counts, also several of one URL: each may show other sites.
     captured = distinct_captures(batch.filter(F.col("http_status").between(200, 299)))
     parsed = pages.parsed_link_pages(urls.canonicalize(captured, "url", "canonical_url"))
-    first_id = parsed.groupBy(F.col("canonical_url").alias("page_url")).agg(F.min("capture_id").alias("capture_id"))
-    found = pages.external_links(parsed, suffixes).join(first_id, "page_url")
+    found = pages.external_links(parsed, suffixes, by=["capture_id"])
     found = found.join(suppression.select("domain"), "domain", "left_anti").join(known.select("domain"), "domain", "left_anti")
     first = found.groupBy("domain").agg(F.min(F.struct("capture_id", "pos", "page_url", "name", "website")).alias("b"))
     first = first.select("domain", "b.*")
@@ -61,7 +61,9 @@ class DiscoveryStream:
         self.suppression = suppression
         self.suffixes = suffixes
         self.table = files.VersionedTable(spark, out_root)
-        self._base_keys = keys.with_org_key(org_records, suffixes).filter(F.col("org_key") != "").select(F.col("org_key").alias("domain")).distinct()
+        # Worked out once; every batch looks its domains up in it.
+        known = keys.with_org_key(org_records, suffixes).filter(F.col("org_key") != "")
+        self._base_keys = cut_lineage(known.select(F.col("org_key").alias("domain")).distinct())
         self._base_top = org_records.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
@@ -93,7 +95,7 @@ class DiscoveryStream:
         return self.table.read_all()
 
     def raw_table(self) -> DataFrame:
-        """The raw table as it stands: original rows and every added row."""
-        base = self.org_records.select("seq", F.coalesce("domain", F.lit("")).alias("domain"), "status")
-        added = self.added()
-        return base if added is None else base.unionByName(added.select("seq", "domain", "status"))
+        """The raw table as it stands: original rows as stored and every added row."""
+        columns = ["seq", "agency", "website", "domain", "source_url", "status"]
+        base, added = self.org_records.select(*columns), self.added()
+        return base if added is None else base.unionByName(added.select(*columns))

@@ -49,7 +49,7 @@ class LedgerStream:
         if version in self.table.versions():
             return
         rows, _ = orgs.read_orgs(batch)
-        job = Extraction(self.t, self.max_pages, self.allow_personal, orgs=rows, earlier=self._earlier(version), chosen=self.chosen, index=self.index)
+        job = Extraction(self.t, self.max_pages, self.allow_personal, orgs=rows, earlier=self._earlier(version))
         self.table.write(job.new_ledger(), version)
 
     def start(self, org_dir: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
