@@ -33,6 +33,12 @@ IS_WORD_BYTE = np.ones(256, bool)
 IS_WORD_BYTE[SEPARATORS] = False
 
 
+#: Shingles that one task holds at a time, on average.
+BUCKET_SHINGLES = 1 << 20
+#: Buckets told apart by a hash's upper 16 bits, which :func:`pack` leaves out.
+UPPER = 1 << 16
+
+
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, in order; a text with fewer words than a
     shingle has all its words as one, a text without words has none."""
@@ -61,24 +67,35 @@ def _roll(hashes: np.ndarray, words: int) -> np.ndarray:
     return total
 
 
-def _by_bucket(words: int, buckets: int):
+def _whole_texts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Keys and shingles of some texts at a time, as many as hold about a million shingles."""
+    for batch in batches:
+        keys, sets, first, held = batch.column("key").to_numpy(), [], 0, 0
+        for end, shingles in enumerate(shingle_sets(batch.column("text"), words), 1):
+            sets.append(shingles)
+            held += len(shingles)
+            if held >= BUCKET_SHINGLES or (held and end == len(keys)):
+                yield keys[first:end], sets
+                sets, held = [], 0
+            if not sets:
+                first = end
+
+
+def _by_bucket(words: int, buckets: int, cuts: int):
     """Texts to rows of (bucket, keys, sizes, counts, packed shingles)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch.column("text"), words))
+        for keys, sets in _whole_texts(batches, words):
             sizes = np.array([len(s) for s in sets], np.uint32)
-            keys = batch.column("key").to_numpy()
-            if not sizes.sum():
-                continue
             hashes = np.concatenate(sets)
-            bucket = ((hashes >> np.uint64(48)) % np.uint64(buckets)).astype(np.uint16)
+            bucket = (hashes >> np.uint64(48)) % np.uint64(buckets)
+            bucket = (bucket * np.uint64(cuts) + hashes % np.uint64(cuts)).astype(np.int64)
             row = np.repeat(np.arange(len(sets), dtype=np.uint32), sizes)
             order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            ends = np.append(np.flatnonzero(np.diff(bucket[order])) + 1, len(order))
             out = []
-            for b in np.flatnonzero(np.diff(cuts)):
-                own = order[cuts[b] : cuts[b + 1]]
+            for own in np.split(order, ends[:-1]):
+                b = bucket[own[0]]
                 rows, counts = np.unique(row[own], return_counts=True)
                 out.append((int(b), keys[rows].tobytes(), sizes[rows].tobytes(), counts.astype(np.uint32).tobytes(), pack(hashes[own])))
             yield pa.RecordBatch.from_arrays(
@@ -89,12 +106,12 @@ def _by_bucket(words: int, buckets: int):
     return run
 
 
-def _shared(blocks: int):
+def _shared(blocks: int, cuts: int):
     """All shingles of a bucket to those found in two texts at least, with the rarity that
     orders them, dealt out by text."""
 
     def run(table: pa.Table) -> pa.Table:
-        bucket = table.column("bucket")[0].as_py()
+        bucket = table.column("bucket")[0].as_py() // cuts
         join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
         counts = join("counts", np.uint32)
         keys, sizes = np.repeat(join("keys", np.int64), counts), np.repeat(join("sizes", np.uint32), counts)
@@ -111,9 +128,10 @@ def _shared(blocks: int):
         found = np.flatnonzero(np.repeat(texts > 1, texts))
         block = mix(keys[found].view(np.uint64)) % np.uint64(blocks)
         found = found[np.lexsort((keys[found], block))]
-        block = mix(keys[found].view(np.uint64)) % np.uint64(blocks)
-        cuts = np.searchsorted(block, np.arange(blocks + 1))
-        out = [(int(b), bucket, *(x[found[cuts[b] : cuts[b + 1]]].tobytes() for x in (keys, sizes, rarity)), pack(hashes[found[cuts[b] : cuts[b + 1]]])) for b in np.flatnonzero(np.diff(cuts))]
+        block = (mix(keys[found].view(np.uint64)) % np.uint64(blocks)).astype(np.int64)
+        owns = np.split(found, np.flatnonzero(np.diff(block)) + 1) if len(found) else []
+        numbers = block[np.flatnonzero(np.diff(block, prepend=-1))]
+        out = [(int(b), bucket, *(x[own].tobytes() for x in (keys, sizes, rarity)), pack(hashes[own])) for b, own in zip(numbers, owns)]
         kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
         return pa.Table.from_arrays(
             [pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)],
@@ -186,10 +204,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("key"), text.alias("text"))
-    buckets = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), 65_536)
+    sized = cut_lineage(rows.mapInArrow(_sizes(words), f"id {docs.schema[id_col].dataType.simpleString()}, key long, n_shingles long"))
+    wanted = (sized.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES + 1
+    wanted = max(wanted, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # More buckets than the upper bits can name are cut once more by the lower ones.
+    buckets, cuts = min(wanted, UPPER), -(-wanted // UPPER)
 
-    dealt = rows.select("key", "text").mapInArrow(_by_bucket(words, buckets), "bucket int, keys binary, sizes binary, counts binary, shingles binary")
-    shared = dealt.groupBy("bucket").applyInArrow(_shared(buckets), "block int, bucket int, keys binary, sizes binary, rarity binary, shingles binary")
+    dealt = rows.select("key", "text").mapInArrow(_by_bucket(words, buckets, cuts), "bucket int, keys binary, sizes binary, counts binary, shingles binary")
+    shared = dealt.groupBy("bucket").applyInArrow(_shared(wanted, cuts), "block int, bucket int, keys binary, sizes binary, rarity binary, shingles binary")
     sets = cut_lineage(shared.groupBy("block").applyInArrow(_candidates(percent), "key long, size long, alone long, prefix array<long>, shingles array<long>"))
     # Both verifications join on the key; dealt out once, the sets stay where they are.
     dealt_sets = sets.select("key", "size", "shingles").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "key").persist(StorageLevel.DISK_ONLY)
@@ -225,7 +247,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     dealt_sets.unpersist()
 
     # The smallest id of every component, found over all copies of its texts.
-    sized = cut_lineage(rows.mapInArrow(_sizes(words), f"id {docs.schema[id_col].dataType.simpleString()}, key long, n_shingles long"))
     texts = sized.filter("n_shingles > 0").groupBy("key").agg(F.min("id").alias("least"))
     texts = texts.join(roots, F.col("key") == F.col("node"), "left").select("key", "least", F.coalesce("root", "key").alias("root"))
     least = texts.groupBy("root").agg(F.min("least").alias("component_id"))

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from leadspark.llm import shingle_join
 from leadspark.llm.shingle_join import near_duplicates
 
 
@@ -68,3 +69,13 @@ def test_large_group_of_copies_is_one_component(spark, copies):
     rows = [(i, " ".join(_edited(base, rng, 0.01 * (i % 5)))) for i in range(copies)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert _result(near_duplicates(df)) == _expected(rows)
+
+
+def test_many_small_buckets_change_nothing(spark, monkeypatch):
+    texts = [" ".join(str((i // 3 * 40 + k) % 977) for k in range(40 + i % 3)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = sorted(near_duplicates(docs).collect())
+    monkeypatch.setattr(shingle_join, "BUCKET_SHINGLES", 100)
+    monkeypatch.setattr(shingle_join, "UPPER", 4)
+    assert sorted(near_duplicates(docs).collect()) == whole
+    assert len({r.component_id for r in whole}) == 20
