@@ -309,7 +309,6 @@ def parse_page(text: str | None, cards: bool = False, locations: bool = False, d
     root = parse_tree(text)
     json_ld, anchors = [], []
     places_named = _Locations(root) if locations else None
-    pos = 0
     for e in root.elements():
         if e.tag == "script" and (e.attrs.get("type") or "").lower() == "application/ld+json":
             json_ld.append(e.raw_text())
@@ -318,7 +317,7 @@ def parse_page(text: str | None, cards: bool = False, locations: bool = False, d
             has_href = "href" in e.attrs
             anchors.append(
                 {
-                    "pos": pos if has_href else None,
+                    "pos": len(anchors),
                     "href": e.attrs.get("href"),
                     "data_link": e.attrs.get("data-link"),
                     "text": e.text(),
@@ -329,8 +328,6 @@ def parse_page(text: str | None, cards: bool = False, locations: bool = False, d
                     "location": places_named.of(e) if locations and has_href else None,
                 }
             )
-            if has_href:
-                pos += 1
     found_cards = None
     if cards:
         found_cards = []

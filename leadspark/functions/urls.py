@@ -268,17 +268,13 @@ def homepage(canonical_url: Column) -> Column:
     return F.regexp_extract(canonical_url, r"^([a-z]+://[^/?#]*)", 1)
 
 
-def numbered_url(url: Column, page_no: Column) -> Column:
+def numbered_url(url: Column, page_no: Column, keep_blank: bool = False) -> Column:
     """``url`` with ``page=page_no`` as its last query parameter.
 
     Keeps scheme (lowered), network location and path, drops the fragment, keeps
-    other parameters in order without blank values or any ``page`` key, and
-    form-encodes them.
+    other parameters in order without any ``page`` key (nor, unless ``keep_blank``,
+    blank values), and form-encodes them.
     """
-    return _numbered(url, page_no)
-
-
-def _numbered(url: Column, page_no: Column) -> Column:
     s = _clean_for_split(url)
     scheme = F.regexp_extract(s, _SCHEME, 1)
     rest = F.when(scheme != "", F.substring(s, F.length(scheme) + 2, 1 << 30)).otherwise(s)
@@ -288,7 +284,7 @@ def _numbered(url: Column, page_no: Column) -> Column:
     before_frag = F.substring_index(tail, "#", 1)
     path = F.substring_index(before_frag, "?", 1)
     query = F.when(F.instr(before_frag, "?") > 0, F.substring(before_frag, F.instr(before_frag, "?") + 1, 1 << 30)).otherwise(F.lit(""))
-    pairs = F.filter(_pairs(query, keep_blank=False), lambda kv: F.lower(kv["k"]) != "page")
+    pairs = F.filter(_pairs(query, keep_blank=keep_blank), lambda kv: F.lower(kv["k"]) != "page")
     pairs = F.concat(pairs, F.array(F.struct(F.lit("page").alias("k"), page_no.cast("string").alias("v"))))
     head = F.when(scheme != "", F.concat(F.lower(scheme), F.lit(":"))).otherwise(F.lit(""))
     net = F.when(has_net, F.concat(F.lit("//"), netloc)).otherwise(F.lit(""))

@@ -71,12 +71,18 @@ def deobfuscate_text(bodies: DataFrame) -> DataFrame:
     return b.select("canonical_url", emails.deobfuscate(F.col("body")).alias("text"))
 
 
-def mine_bodies(bodies: DataFrame, suffixes: SuffixIndex, allow_personal: bool = False) -> DataFrame:
-    """One scored row per page and distinct eligible address in the whole body, scored
-    against the registrable domain of the page URL."""
-    text = deobfuscate_text(bodies)
-    text = with_url_domain(text, "canonical_url", "__site", suffixes)
-    return emails.mine(text, "text", "__site", allow_personal=allow_personal, keys=["canonical_url"])
+def mine_captures(captures: DataFrame, index: DataFrame, suffixes: SuffixIndex, allow_personal: bool = False) -> DataFrame:
+    """``canonical_url``, its registrable ``domain``, and a scored row for each distinct
+    eligible address in the whole body of the URL's chosen capture (``index``).
+
+    Bodies are mined where they are read. Only addresses are shuffled, to drop repeated rows
+    and those of captures that weren't chosen.
+    """
+    bodies = choose_page_body(captures.withColumn("canonical_url", F.lit(""))).filter(F.col("body").isNotNull())
+    text = bodies.select("capture_id", F.lit("").alias("__site"), emails.deobfuscate(F.col("body")).alias("text"))
+    found = emails.mine(text, "text", "__site", allow_personal=allow_personal, keys=["capture_id"]).drop("score")
+    found = with_url_domain(found.join(index.select("capture_id", "canonical_url"), "capture_id"), "canonical_url", "domain", suffixes)
+    return found.select("canonical_url", "domain", "email", "email_class", emails.score(F.col("email"), F.col("domain")).alias("score"))
 
 
 def parse(df: DataFrame, body: str, cards: bool = False, locations: bool = False, decode: bool = False) -> DataFrame:
@@ -208,7 +214,7 @@ def with_next_url(parsed: DataFrame, page: str = "page") -> DataFrame:
     df = parsed.withColumn("__nhref", next_link(page))
     df = urls.canonicalize(df, "__nhref", "__nurl", base="canonical_url")
     current = urls.page_param(F.col("canonical_url"))
-    numbered = urls.numbered_url(F.col("canonical_url"), F.coalesce(current + 1, F.lit(2)).cast("string"))
+    numbered = urls.numbered_url(F.col("canonical_url"), F.coalesce(current + 1, F.lit(2)).cast("string"), keep_blank=True)
     has = F.col("__nhref").isNotNull() & (strip(F.col("__nhref")) != "")
     return df.withColumn("next_url", F.when(has, F.col("__nurl")).otherwise(numbered)).drop("__nhref", "__nurl")
 
@@ -289,7 +295,7 @@ def parsed_directory_pages(chosen: DataFrame, mode: str) -> DataFrame:
 
 def external_links(parsed: DataFrame, suffixes: SuffixIndex, page_url: str = "canonical_url", page: str = "page", by: list[str] | None = None) -> DataFrame:
     """First link to each outside domain of parsed link-directory pages: ``page_url``,
-    ``domain``, ``pos`` (among all anchors with an href), ``name``, ``website`` and, of
+    ``domain``, ``pos`` (among all anchors of the page), ``name``, ``website`` and, of
     pages parsed with locations, ``location``. Columns ``by`` tell apart pages of one URL."""
     by = by or []
     anchors = parsed.select(*by, F.col(page_url).alias("page_url"), F.explode(F.col(page + ".anchors")).alias("a")).filter(F.col("a.href").isNotNull())

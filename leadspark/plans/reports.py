@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import emails, places, urls
-from ..functions.domains import with_url_domain, with_value_domain
+from ..functions.domains import with_value_domain
 from ..functions.urls import strip_ws
 from ..operators import directories, keys, ledger, pages, sites
 from ..operators.evidence import lead_evidence as _evidence
@@ -236,12 +236,12 @@ def deobfuscate_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mine_emails(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _tables(spark, sf_dir)
-    return pages.mine_bodies(_bodies(t), t.suffixes)
+    return pages.mine_captures(t.captures, t.chosen_index, t.suffixes).drop("domain")
 
 
 def drop_personal(spark: SparkSession, sf_dir: str, allow_personal: bool = False) -> DataFrame:
     t = _tables(spark, sf_dir)
-    mined = pages.mine_bodies(_bodies(t), t.suffixes, allow_personal=True)
+    mined = pages.mine_captures(t.captures, t.chosen_index, t.suffixes, allow_personal=True).drop("domain")
     return mined if allow_personal else mined.filter(F.col("email_class") != emails.PERSONAL)
 
 
@@ -279,8 +279,7 @@ def best_inbox_per_org(spark: SparkSession, sf_dir: str) -> DataFrame:
     orgs = orgs.filter(F.col("domain") != "").select(F.col("domain").alias("org_key"), "agency")
     # Pages are scored against their own registrable domain, which is the key they
     # are matched to, so the page score is the organization score.
-    text = with_url_domain(pages.deobfuscate_text(_bodies(t)), "canonical_url", "__pdom", t.suffixes)
-    mined = emails.mine(text, "text", "__pdom", keys=["canonical_url", "__pdom"])
+    mined = pages.mine_captures(t.captures, t.chosen_index, t.suffixes).withColumnRenamed("domain", "__pdom")
     per_domain = mined.groupBy("__pdom", "email").agg(F.max("score").alias("score"))
     cands = per_domain.join(orgs, F.col("__pdom") == F.col("org_key"))
     best = cands.groupBy("org_key").agg(

@@ -115,7 +115,7 @@ def test_html_pass_reports_structure():
     assert p["mailto"] == ["info@a.com"]
     assert "hello@a.com" in p["text"] and "hidden@a.com" not in p["text"] and "comment@a.com" not in p["text"]
     assert p["json_ld"] == ['{"email":"sales@a.com"}']
-    assert [a["pos"] for a in p["anchors"]] == [0, 1, 2, None]
+    assert [a["pos"] for a in p["anchors"]] == [0, 1, 2, 3]
 
 
 def test_links_take_the_location_of_the_nearest_element_naming_a_country():
@@ -273,3 +273,12 @@ def test_refresh_renews_answering_sites_and_keeps_those_that_are_down(spark):
     assert got == {1: ("Email_Found", "info@up.com", True), 2: ("Email_Found", "info@down.com", False), 3: ("No_Email", "", True)}
     kept = {r.ledger_pos: (r.status, r.email) for r in job.new_ledger().collect()}
     assert kept == {1: ("Email_Found", "info@up.com"), 2: ("Email_Found", "info@down.com"), 3: ("No_Email", ""), 4: ("New", "")}
+
+
+def test_next_page_keeps_other_parameters_and_positions_count_all_anchors(spark):
+    # A made-up directory page.
+    html = "<a name='top'>top</a><a href='/about'>About</a><a href='https://oak.com'>Oak</a>"
+    df = spark.createDataFrame([("https://craftlist.de/list?q=&page=3&sort=a", html)], "canonical_url string, html string")
+    parsed = pages.with_next_url(pages.parse(df, "html"))
+    row = parsed.select("next_url", F.col("page.anchors")[2]["pos"].alias("pos")).first()
+    assert tuple(row) == ("https://craftlist.de/list?q=&sort=a&page=4", 2)
