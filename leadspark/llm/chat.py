@@ -76,6 +76,40 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def write_examples(turns: DataFrame, conv_col: str = "conv_id") -> DataFrame:
+    """The training examples of formatted turns: one row per assistant turn, with its
+    conversation, the number of the ``example`` (from 0), its ``text`` (all earlier turns and
+    this reply), and ``loss_start`` and ``loss_end``, the characters of this reply. No earlier
+    reply is trained on again.
+
+    ``turns`` must come straight from :func:`prefix_examples`. Texts repeat their contexts, so
+    the examples of a conversation take space that grows with the square of its length; a task
+    holds the text of one conversation and about a million characters of examples.
+    """
+    kind = turns.schema[conv_col].dataType.simpleString()
+    columns = turns.select(F.col(conv_col).alias("conv"), "example", "piece", "loss_end")
+    return columns.mapInArrow(_written, f"conv {kind}, example long, text string, loss_start long, loss_end long").withColumnRenamed("conv", conv_col)
+
+
+def _written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names, current, context = ["conv", "example", "text", "loss_start", "loss_end"], object(), ""
+    for batch in batches:
+        kinds = [batch.schema.field(0).type, pa.int64(), pa.string(), pa.int64(), pa.int64()]
+        rows, held = [], 0
+        for conv, example, piece, end in zip(*(c.to_pylist() for c in batch.columns)):
+            if conv != current:
+                current, context = conv, ""
+            start, context = len(context), context + piece
+            if end is not None:
+                rows.append((conv, example, context, start, start + end))
+                held += len(context)
+            if held > 1_000_000:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+                rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+
 def read_turn(piece: str) -> tuple[str, str]:
     """Role and text of a formatted turn."""
     found = PIECE.fullmatch(piece)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from leadspark.llm.bpe import BytePairs, decode_ids, encode_texts, vocabulary
-from leadspark.llm.chat import digest_examples, prefix_examples
+from leadspark.llm.chat import digest_examples, prefix_examples, unescape, write_examples
 from leadspark.llm.language import identify_languages
 from leadspark.llm.mixing import mix_documents, mix_sizes
 from leadspark.llm.quality import BYTE_CLASS, CLASSES, SPACE, perplexities, rate_quality, train_spelling, train_words
@@ -106,6 +106,24 @@ def test_chat_examples_read_back(spark):
     assert [e.example for e in examples] == [sum(x.loss_end is not None for x in examples[:i]) for i in range(len(examples))]
 
 
+def test_every_reply_is_the_target_of_one_example(spark):
+    # Made-up conversations; one is long, one has no reply, one ends with a question.
+    talks = {1: ["u", "a", "u", "a"], 2: ["u"], 3: ["s", "u", "a", "u"], 4: ["u", "a"] * 150, None: ["a"]}
+    names = {"u": "user", "a": "assistant", "s": "system"}
+    rows = [(c, t, names[r], f"</s>{r}{t}" + "é" * 90) for c, turns in talks.items() for t, r in enumerate(turns)]
+    df = spark.createDataFrame([*rows, (5, 0, "assistant", None)], "conv_id long, turn int, role string, text string").repartition(3)
+    found = {(r.conv_id, r.example): r for r in write_examples(prefix_examples(df)).collect()}
+    replies = {(c, sum(r == "a" for r in turns[:t])): t for c, turns in talks.items() for t, r in enumerate(turns) if r == "a"}
+    assert set(found) == {*replies, (5, 0)}
+    text = {(c, t): x for c, t, _, x in rows}
+    for (conv, number), turn in replies.items():
+        example = found[conv, number]
+        assert unescape(example.text[example.loss_start : example.loss_end]) == text[conv, turn]
+        assert example.text[example.loss_end :] == "</s>"
+        before = unescape(example.text[: example.loss_start])
+        assert all(text[conv, t] in before for t in range(turn)) and text[conv, turn] not in before
+
+
 def _made_up(rng, syllables, n):
     return " ".join("".join(rng.choice(syllables) for _ in range(rng.randrange(1, 4))) for _ in range(n))
 
