@@ -174,7 +174,7 @@ def resolve_outbound(found: DataFrame, graph: DataFrame, website: str = "website
     df = urls.canonicalize(found, website, "__link")
     # Each distinct link is walked once, however many cards carry it.
     req = df.filter(F.col("__link") != "").select(F.col("__link").alias("__start")).distinct().withColumn("start", F.col("__start"))
-    walked = sites.walk_redirects(req, ["__start"], graph, MAX_OUTBOUND_REDIRECTS)
+    walked = sites.walk_redirects(req, ["__start"], graph, sites.redirect_chains(graph, MAX_OUTBOUND_REDIRECTS))
     df = df.join(walked.select(F.col("__start").alias("__link"), "final_url", "error_on_way"), "__link", "left")
     page_host = urls.canonical_host(F.col("page_url"))
     link_host = F.lower(F.regexp_extract(F.col(website), r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^@/?#]*@)?([^/?#:]*)", 1))

@@ -4,8 +4,7 @@ A live crawler visits a site page by page. Here every organization's visit is
 computed at once from the capture log:
 
 * ``probe_pages`` lists the conventional pages of every site (a generator);
-* ``walk_redirects`` follows redirect rows hop by hop for all requests together, one
-  join per hop on the requested URL, materializing each hop so the plan stays flat;
+* ``walk_redirects`` looks up where the redirects of every requested URL end;
 * ``select_site_pages`` takes each site's first distinct on-site pages with a
   per-organization window over at most ten rows;
 * candidates, best addresses and outcomes are aggregates keyed by ``seq``.
@@ -16,8 +15,6 @@ the ones some visit reaches.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +24,7 @@ from ..functions.domains import SuffixIndex, with_url_domain
 from ..session import cut_lineage
 from . import pages
 from .keys import with_org_key
+from .redirects import follow_all
 
 # Conventional pages tried after a site's root, in order.
 COMMON_PATHS = ["/contact", "/contact-us", "/about", "/about-us", "/impressum", "/legal", "/privacy", "/privacy-policy", "/team"]
@@ -66,47 +64,44 @@ def redirect_graph(chosen: DataFrame, suffixes: SuffixIndex) -> DataFrame:
     return g.select("canonical_url", "capture_id", "next_url", "next_domain", F.col("error").isNotNull().alias("fetch_error"))
 
 
-def walk_redirects(requests: DataFrame, keys: list[str], graph: DataFrame, max_hops: int, site_domain: str | None = None) -> DataFrame:
+def redirect_chains(graph: DataFrame, max_hops: int, same_site: bool = False) -> DataFrame:
+    """Where each redirecting URL of the graph leads; see ``redirects.follow_all``."""
+    # A redirect to the URL itself ends where it is.
+    redirects = graph.filter(F.col("next_url").isNotNull() & (F.col("next_url") != F.col("canonical_url")))
+    if not same_site:
+        redirects = redirects.filter("next_url <> ''")
+    domain = F.expr("nullif(next_domain, '')").alias("domain")
+    return follow_all(redirects.select(F.col("canonical_url").alias("at"), F.col("next_url").alias("to"), domain, F.col("fetch_error").alias("error")), max_hops, same_site)
+
+
+def walk_redirects(requests: DataFrame, keys: list[str], graph: DataFrame, chains: DataFrame, site_domain: str | None = None) -> DataFrame:
     """Follow redirects from ``start`` for every request.
 
     Output: ``keys``, ``final_url`` (last URL reached), ``capture_id`` (its capture, null
     when missing), ``refused`` (a hop left ``site_domain``; then ``capture_id`` is null)
     and ``error_on_way`` (some fetch on the way, the last included, failed).
 
-    Hops only ever pass through redirecting URLs, so each hop joins the still-moving
-    requests with the redirect rows of the graph alone, a small part of all captured
-    URLs; finished requests leave the loop and each hop is materialized. The capture
-    and fetch outcome of the URL where a request stops are looked up once, at the end,
-    in the whole graph.
+    ``chains`` are those of :func:`redirect_chains`, only a small part of all captured URLs.
+    With ``site_domain``, a column with the registrable domain of ``start``, they must be of
+    the same site. The capture and fetch outcome of the URL where a request stops come from
+    the whole graph.
     """
-    extra = [site_domain] if site_domain else []
-    state = requests.select(*keys, *extra, F.col("start").alias("cur"), F.lit(False).alias("err"))
-    done = None
-    g = graph.select(F.col("canonical_url").alias("cur"), "capture_id", "next_url", "next_domain", "fetch_error")
-    hops = cut_lineage(g.filter(F.col("next_url").isNotNull()).select("cur", "next_url", "next_domain", "fetch_error"))
-    for hop in range(max_hops + 1):
-        step = state.join(hops, "cur", "left")
-        err = F.col("err") | F.coalesce(F.col("fetch_error"), F.lit(False))
-        # A redirect to the URL itself ends where it is, however often it is followed.
-        moving = F.col("next_url").isNotNull() & (F.col("next_url") != F.col("cur")) & F.lit(hop < max_hops)
-        if site_domain:
-            off = (F.col("next_url") == "") | (F.col("next_domain") == "") | (F.col(site_domain) != F.col("next_domain"))
-        else:
-            off = F.lit(False)
-            moving = moving & (F.col("next_url") != "")
-        step = cut_lineage(step.select(*keys, *extra, "cur", "next_url", err.alias("err"), moving.alias("__moving"), (moving & off).alias("__refused")))
-        finished = step.filter(~F.col("__moving") | F.col("__refused")).select(*keys, "cur", "err", "__refused")
-        done = finished if done is None else done.unionByName(finished)
-        state = step.filter(F.col("__moving") & ~F.col("__refused")).select(*keys, *extra, F.col("next_url").alias("cur"), "err")
-        if hop < max_hops and state.isEmpty():
-            break
-    ends = done.join(g.select("cur", "capture_id", "fetch_error"), "cur", "left")
-    return ends.select(
+    there = F.col("at").isNotNull()
+    leaves = there & ~F.col(site_domain).eqNullSafe(F.col("domain")) if site_domain else F.lit(False)
+    on = there & ~leaves
+    ends = requests.join(chains.withColumnRenamed("refused", "__refused"), F.col("start") == F.col("at"), "left").select(
         *keys,
-        F.col("cur").alias("final_url"),
-        F.when(~F.col("__refused"), F.col("capture_id")).alias("capture_id"),
-        F.col("__refused").alias("refused"),
-        (F.col("err") | F.coalesce(F.col("fetch_error"), F.lit(False))).alias("error_on_way"),
+        F.when(on, F.col("to")).otherwise(F.col("start")).alias("final_url"),
+        (leaves | (on & F.col("__refused"))).alias("refused"),
+        (on & F.col("error")).alias("__error"),
+    )
+    last = graph.select(F.col("canonical_url").alias("final_url"), "capture_id", "fetch_error")
+    return ends.join(last, "final_url", "left").select(
+        *keys,
+        "final_url",
+        F.when(~F.col("refused"), F.col("capture_id")).alias("capture_id"),
+        "refused",
+        (F.col("__error") | F.coalesce("fetch_error", F.lit(False))).alias("error_on_way"),
     )
 
 
@@ -122,17 +117,11 @@ def moved_sites(orgs: DataFrame, known: DataFrame, index: DataFrame, suffixes: S
     websites = urls.canonicalize(orgs.select("website"), "website", "site").filter("site <> ''")
     websites = cut_lineage(websites.groupBy("site").agg(F.count("*").alias("n_orgs")))
     edges = urls.canonicalize(index.filter(F.col("http_status").between(300, 399)), "location", "next", base="url")
-    edges = cut_lineage(edges.filter("next <> '' and next <> canonical_url").select(F.col("canonical_url").alias("at"), "next"))
-
-    moving = cut_lineage(websites.join(edges, F.col("site") == F.col("at")).select("site", "n_orgs", F.col("next").alias("at")))
-    ended = []
-    for hops in range(1, MAX_MOVES + 1):
-        step = cut_lineage(moving.join(edges, "at", "left"))
-        ended.append(step.filter("next is null").select("site", "n_orgs", F.col("at").alias("final_url"), F.lit(hops).alias("hops")))
-        moving = step.filter("next is not null").select("site", "n_orgs", F.col("next").alias("at"))
-        if moving.isEmpty():
-            break
-    moved = cut_lineage(reduce(DataFrame.unionByName, ended))
+    edges = edges.filter("next <> '' and next <> canonical_url").select(F.col("canonical_url").alias("at"), F.col("next").alias("to"))
+    edges = cut_lineage(edges.withColumns({"domain": F.lit(None).cast("string"), "error": F.lit(False)}))
+    chains = follow_all(edges, MAX_MOVES).select("at", F.col("to").alias("final_url"), "hops")
+    chains = chains.join(edges.select(F.col("at").alias("final_url")), "final_url", "left_anti")
+    moved = cut_lineage(websites.join(chains, F.col("site") == F.col("at")).drop("at"))
     moved = with_url_domain(moved, "final_url", "final_domain", suffixes)
     moved = with_url_domain(moved, "site", "site_domain", suffixes)
     moved = moved.filter("final_domain <> '' and site_domain <> '' and final_domain <> site_domain")
@@ -142,11 +131,16 @@ def moved_sites(orgs: DataFrame, known: DataFrame, index: DataFrame, suffixes: S
     return moved.select(F.col("site").alias("website"), "final_url", "final_domain", "hops", "final_status", F.coalesce("known", F.lit(False)).alias("known"), "n_orgs")
 
 
-def follow_site_redirects(probes: DataFrame, rooted: DataFrame, graph: DataFrame) -> DataFrame:
+def site_chains(graph: DataFrame) -> DataFrame:
+    """Where at most five redirects within a site lead."""
+    return redirect_chains(graph, MAX_SITE_REDIRECTS, same_site=True)
+
+
+def follow_site_redirects(probes: DataFrame, rooted: DataFrame, graph: DataFrame, chains: DataFrame) -> DataFrame:
     """For each requested page (``seq``, ``visit_no``, ``page_url``) the capture reached
-    after at most five same-site redirects."""
+    after at most five same-site redirects. ``chains`` are those of :func:`site_chains`."""
     req = probes.join(rooted.select("seq", "root_domain"), "seq").withColumnRenamed("page_url", "start")
-    walked = walk_redirects(req, ["seq", "visit_no"], graph, MAX_SITE_REDIRECTS, site_domain="root_domain")
+    walked = walk_redirects(req, ["seq", "visit_no"], graph, chains, site_domain="root_domain")
     return walked.select("seq", "visit_no", "final_url", "capture_id", "refused")
 
 
@@ -163,7 +157,7 @@ def _first_slots(candidates: DataFrame, order: list[str], limit_col: str | int,
     return ranked.select("seq", "page_url", (F.col("__r") + offset).cast("int").alias("visit_no"))
 
 
-def select_site_pages(rooted: DataFrame, graph: DataFrame, bodies: DataFrame, suffixes: SuffixIndex, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+def select_site_pages(rooted: DataFrame, graph: DataFrame, chains: DataFrame, bodies: DataFrame, suffixes: SuffixIndex, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
     """The pages each organization visits: ``seq``, ``visit_no`` (0-based slot),
     ``page_url`` (requested URL), ``final_url``, ``capture_id`` and ``refused``.
 
@@ -178,7 +172,7 @@ def select_site_pages(rooted: DataFrame, graph: DataFrame, bodies: DataFrame, su
     probes = probes.join(rooted.select("seq", "root_domain"), "seq")
     ok = (F.col("page_url") != "") & (F.col("__pdom") != "") & (F.col("__pdom") == F.col("root_domain"))
     taken = cut_lineage(_first_slots(probes.filter(ok), ["visit_no"], max_pages))
-    walked = follow_site_redirects(taken, rooted, graph)
+    walked = follow_site_redirects(taken, rooted, graph, chains)
     result = taken.join(walked, ["seq", "visit_no"])
     if max_pages <= len(COMMON_PATHS):
         return result.select("seq", "visit_no", "page_url", "final_url", "capture_id", "refused")
@@ -197,7 +191,7 @@ def select_site_pages(rooted: DataFrame, graph: DataFrame, bodies: DataFrame, su
         new = cut_lineage(new)
         if new.isEmpty():
             break
-        walked = follow_site_redirects(new, rooted, graph)
+        walked = follow_site_redirects(new, rooted, graph, chains)
         level = new.join(walked, ["seq", "visit_no"])
         result = result.unionByName(level)
     return result.select("seq", "visit_no", "page_url", "final_url", "capture_id", "refused")
@@ -329,7 +323,8 @@ class SiteVisit:
 
     ``pending`` has ``seq``, ``org_key`` and the organization text columns; ``chosen``
     is the capture log reduced by ``read_captures``. ``facts`` (``pages.page_facts``) spares
-    reading and parsing pages again; ``graph`` is the redirect graph, if it was built before.
+    reading and parsing pages again; ``graph`` is the redirect graph and ``chains`` its
+    :func:`site_chains`, if they were built before.
     """
 
     def __init__(
@@ -342,6 +337,7 @@ class SiteVisit:
         index: DataFrame | None = None,
         facts: DataFrame | None = None,
         graph: DataFrame | None = None,
+        chains: DataFrame | None = None,
     ):
         self.suffixes = suffixes
         self.max_pages = max_pages
@@ -351,6 +347,7 @@ class SiteVisit:
         self.chosen = chosen
         self.bodies = pages.choose_page_body(chosen)
         self.graph = graph if graph is not None else cut_lineage(redirect_graph(index if index is not None else chosen, suffixes))
+        self.chains = chains if chains is not None else site_chains(self.graph)
         self._reached = facts
         self._selected = None
         self._candidates = None
@@ -358,7 +355,7 @@ class SiteVisit:
     @property
     def selected(self) -> DataFrame:
         if self._selected is None:
-            self._selected = cut_lineage(select_site_pages(self.rooted, self.graph, self.bodies, self.suffixes, self.max_pages))
+            self._selected = cut_lineage(select_site_pages(self.rooted, self.graph, self.chains, self.bodies, self.suffixes, self.max_pages))
         return self._selected
 
     @property

@@ -30,7 +30,7 @@ def fetch_queue(t: Tables) -> DataFrame:
     read = chains.filter((F.col("mode") == "card") & F.col("capture_id").isNotNull()).select("capture_id").distinct()
     listed = pages.listing_cards(t.chosen.join(read, "capture_id", "left_semi")).select("website").distinct()
     links = urls.canonicalize(listed, "website", "start").filter("start <> ''").select("start").distinct()
-    ends = sites.walk_redirects(links.withColumn("link", F.col("start")), ["link"], job.graph, directories.MAX_OUTBOUND_REDIRECTS)
+    ends = sites.walk_redirects(links.withColumn("link", F.col("start")), ["link"], job.graph, sites.redirect_chains(job.graph, directories.MAX_OUTBOUND_REDIRECTS))
     wanted = wanted.unionByName(ends.filter("capture_id is null").select(F.col("final_url").alias("url"), F.lit(1).alias("why"), F.lit(None).cast("long").alias("seq")))
 
     visited = job.visit(job.pending).selected.filter(~F.col("refused")).select("seq", "final_url", "capture_id")

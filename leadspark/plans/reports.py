@@ -408,7 +408,7 @@ def probe_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def follow_site_redirects(spark: SparkSession, sf_dir: str) -> DataFrame:
     v = _visit(_tables(spark, sf_dir))
-    return sites.follow_site_redirects(sites.probe_pages(v.rooted), v.rooted, v.graph)
+    return sites.follow_site_redirects(sites.probe_pages(v.rooted), v.rooted, v.graph, v.chains)
 
 
 def select_site_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
