@@ -66,9 +66,9 @@ def upsert_ledger(ledger: DataFrame, outcomes: DataFrame, suffixes: SuffixIndex)
     Keys, canonical websites and ranking columns are computed once per side and reused
     by the replacement, the deduplication and the ordering.
     """
-    carried = [c for c in keys.KEY_COLUMNS if c in ledger.columns]
-    old = keys.rank_inputs(ledger.select(F.lit(0).alias("__part"), F.col("ledger_pos").alias("__ord"), *schemas.ORG_TEXT_COLUMNS, *carried), suffixes)
-    new = keys.rank_inputs(outcomes.select(F.lit(1).alias("__part"), F.col("seq").alias("__ord"), *schemas.ORG_TEXT_COLUMNS), suffixes)
+    carried = lambda rows: [c for c in keys.KEY_COLUMNS if c in rows.columns]
+    old = keys.rank_inputs(ledger.select(F.lit(0).alias("__part"), F.col("ledger_pos").alias("__ord"), *schemas.ORG_TEXT_COLUMNS, *carried(ledger)), suffixes)
+    new = keys.rank_inputs(outcomes.select(F.lit(1).alias("__part"), F.col("seq").alias("__ord"), *schemas.ORG_TEXT_COLUMNS, *carried(outcomes)), suffixes)
     kept = keys.anti_by_key(old, new)
     union = kept.unionByName(new.select(*kept.columns)).withColumn("__order", F.struct("__part", "__ord"))
     deduped = keys.dedupe_ranked(union, "__order")

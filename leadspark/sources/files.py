@@ -159,8 +159,8 @@ class VersionedTable:
         older = [v for v in self.versions() if v < version]
         return older[-1] if older else None
 
-    def read_all(self, upto: int | None = None) -> DataFrame | None:
-        """Every complete version together, or those up to a number."""
+    def read_all(self, upto: int | None = None, after: int | None = None) -> DataFrame | None:
+        """Every complete version together, or those up to a number and after another."""
         done = self._finished()
-        paths = [done[v] for v in sorted(done) if upto is None or v <= upto]
+        paths = [done[v] for v in sorted(done) if (upto is None or v <= upto) and (after is None or v > after)]
         return self.spark.read.parquet(*paths) if paths else None

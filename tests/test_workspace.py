@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadspark import schemas
 from leadspark.operators import sites
@@ -144,3 +145,29 @@ def test_lead_evidence_follows_captures_over_time(spark, folder):
     found = {r.ledger_pos: r[2:] for r in lead_evidence(leads, pages.page_facts(t.captures), capture_keys(t.captures), t.suffixes).collect()}
     january, february = dt.datetime(2026, 1, 5), dt.datetime(2026, 2, 9)
     assert found == {1: (1, 1, january, january, False), 2: (1, 0, february, february, True), 3: (0, 0, None, None, False)}
+
+
+def test_stream_writes_changes_once_and_compacts_them(spark, folder, monkeypatch):
+    from leadspark.streaming.ledger import LedgerStream
+
+    rows = spark.read.parquet(f"{folder}/org_records.parquet")
+    # Birch comes twice, the second time under another number.
+    again = rows.filter("seq = 2").withColumn("seq", F.lit(7).cast("long"))
+    for n, part in enumerate([rows.filter("seq in (1, 4)"), rows.filter("seq in (2, 5)"), again.unionByName(rows.filter("seq = 3"))]):
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/arrivals")
+        source, checkpoint, out = f"{folder}/arrivals", f"{folder}/stream", f"{folder}/out"
+        # Every part meets a restarted stream.
+        stream = LedgerStream(Tables(spark, folder), out, compact_after=2)
+        stream.start(source, checkpoint).awaitTermination()
+        assert stream.changes.versions() == list(range(1, n + 2))
+    expected = {("alder.com", NO_EMAIL, ""), ("birch.com", FOUND, "sales@birch.com"), ("cedar.com", NO_EMAIL, "")}
+    standing = lambda: sorted((r.domain, r.status, r.email) for r in stream.ledger().collect())
+    assert standing() == sorted(expected)
+    assert [[r.seq for r in stream.changes.read(v).collect()] for v in (1, 2, 3)] == [[1], [2], [3]]
+    assert stream.compacted.versions() == [0, 2]
+    # A replayed batch visits no site and changes nothing.
+    monkeypatch.setattr(sites, "SiteVisit", None)
+    stream._process(rows, 1)
+    stream.compact()
+    assert stream.compacted.versions() == [0, 2, 3]
+    assert standing() == sorted(expected)
