@@ -18,6 +18,7 @@ from ..functions.domains import SuffixIndex, with_url_domain
 from ..session import cut_lineage
 from . import keys, pages, sites
 from .ledger import valid_leads
+from .ordering import first_rows
 
 DEFAULT_MAX_PAGES = 10
 DEFAULT_LIMIT = 500
@@ -199,7 +200,7 @@ def quota(found: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
     None."""
     if limit is None:
         return found
-    return found.orderBy("seed_pos", "page_no", "pos").limit(int(limit))
+    return first_rows(found, ["seed_pos", "page_no", "pos"], int(limit))
 
 
 def chain_external_sites(chains: DataFrame, parsed: DataFrame, suffixes: SuffixIndex) -> DataFrame:

@@ -16,7 +16,7 @@ from ..functions import emails, urls
 from ..functions.domains import SuffixIndex, with_value_domain
 from ..functions.urls import strip_ws
 from . import keys
-from .ordering import global_rank
+from .ordering import first_rows, global_rank
 
 
 def valid_leads(ledger: DataFrame, suffixes: SuffixIndex, limit: int | None = None, homepages: bool = True) -> DataFrame:
@@ -26,7 +26,7 @@ def valid_leads(ledger: DataFrame, suffixes: SuffixIndex, limit: int | None = No
     deduped = keys.dedupe_orgs(ledger, suffixes, order="ledger_pos")
     found = deduped.filter((F.col("status") == schemas.EMAIL_FOUND) & (strip_ws(F.col("email")) != ""))
     if limit is not None:
-        found = found.orderBy("ledger_pos").limit(int(limit))
+        found = first_rows(found, ["ledger_pos"], int(limit))
     if homepages:
         found = urls.canonicalize(found, "website", "__canon")
         found = found.withColumn("website", urls.homepage(F.col("__canon"))).drop("__canon")
@@ -44,14 +44,14 @@ def until_target(outcomes: DataFrame, valid_before: int, target: int) -> DataFra
     and none if it already is.
 
     Only the ``Email_Found`` rows are ranked; the cut-off is the ``seq`` of the one that
-    reaches the target, found with a top-k, and the prefix is a filter on it.
+    reaches the target, and the prefix is a filter on it.
     """
     need = int(target) - int(valid_before)
     if need <= 0:
         return outcomes.limit(0).select("seq", "status")
     found = outcomes.filter(F.col("status") == schemas.EMAIL_FOUND).select("seq")
-    # A top-k of the successes gives the cut-off; only that one number reaches the driver.
-    stats = found.orderBy("seq").limit(need).agg(F.count("*").alias("n"), F.max("seq").alias("cut")).first()
+    # Only the cut-off reaches the driver.
+    stats = first_rows(found, ["seq"], need).agg(F.count("*").alias("n"), F.max("seq").alias("cut")).first()
     kept = outcomes if stats["n"] < need else outcomes.filter(F.col("seq") <= F.lit(stats["cut"]))
     return kept.select("seq", "status")
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
+#: Most rows that :func:`first_rows` lets one task hold.
+TOP_ROWS = 1_000_000
+
 
 def global_rank(df: DataFrame, order: list[Column], out: str, start: int = 1, partitions: int | None = None) -> DataFrame:
     """Add ``out``: the row's position in ``order`` (``start``-based, dense, no gaps).
@@ -32,3 +35,11 @@ def global_rank(df: DataFrame, order: list[Column], out: str, start: int = 1, pa
     ranked = local.join(F.broadcast(offsets), "__range")
     ranked = ranked.withColumn(out, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local") + F.lit(start - 1)).cast("long"))
     return ranked.drop("__range", "__local", "__offset")
+
+
+def first_rows(df: DataFrame, order: list[str], limit: int) -> DataFrame:
+    """The first ``limit`` rows in ``order``, which must be total. Limits that one task can't
+    hold are cut by position."""
+    if limit <= TOP_ROWS:
+        return df.orderBy(*order).limit(limit)
+    return global_rank(df, [F.col(c) for c in order], "__place").filter(F.col("__place") <= limit).drop("__place")
