@@ -19,15 +19,19 @@ from leadspark.session import cut_lineage
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is clear, labelled with it."""
-    found = identify_languages(docs).filter("accepted").select("doc_id", "language").distinct()
-    return docs.join(found, "doc_id").withColumn("lang", F.col("language")).select(*docs.columns)
+    """Documents whose language is clear, labelled with it. Rows that repeat or lack an id are
+    judged each by its own text."""
+    row = F.xxhash64("doc_id", "text", "lang", "source")
+    found = identify_languages(docs.withColumn("__row", row), id_col="__row").filter("accepted")
+    found = found.select("__row", F.col("language").alias("__language")).distinct()
+    return docs.withColumn("__row", row).join(found, "__row").withColumn("lang", F.col("__language")).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    first = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """The document with the smallest id of every group of near duplicates. Rows without an id
+    can't be told apart: they all stay if one of them has no near duplicate with an id."""
+    first = near_duplicates(docs).filter("doc_id <=> component_id").select(F.col("doc_id").alias("__first")).distinct()
+    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("__first")), "left_semi")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
