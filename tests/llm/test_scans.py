@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from leadspark.llm.licences import licence_notices
+from leadspark.llm.reports import document_secrets
 from leadspark.llm.secrets import FORMS, find_secrets, redact
 
 PHRASES = ["under the mit license", "apache license version 2", "cc by nc"]
@@ -100,3 +101,11 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert find_secrets(empty).count() == 0
     assert licence_notices(empty).count() == 0
+
+
+def test_secrets_are_counted_by_form(spark, scratch):
+    # Made-up credentials, two of one form and in another order than the forms are listed in.
+    texts = {1: "f" * 32 + " token=abcdefgh1 " + "0" * 40, 2: "AKIA" + "Z" * 12, 3: "secret: short, password: longenough", 4: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in document_secrets(spark, scratch).collect()}
+    assert found == {1: (1, 0, 2), 2: (0, 1, 0), 3: (1, 0, 0), 4: (0, 0, 0)}
