@@ -58,6 +58,20 @@ def test_bit_sliced_search_is_exact(spark):
     assert got == {q: found for q, found in want.items() if found}
 
 
+def test_bit_sliced_search_over_many_blocks_is_exact(spark, monkeypatch):
+    rows = _rows()
+    whole = _result(top_products(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0))
+    for name, value in {"BLOCK_ROWS": 200, "QUERY_ROWS": 10, "TOGETHER": 3}.items():
+        monkeypatch.setattr(bit_slices, name, value)
+    assert _result(top_products(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0)) == whole
+
+
+def test_index_is_copied_once_for_thousands_of_queries(spark, monkeypatch):
+    df = spark.range(2000).selectExpr("id vec_id", "array(cast(id % 90 as float), 2f) embedding")
+    monkeypatch.setattr(bit_slices, "search_blocks", lambda index, queries, *rest: queries)
+    assert top_products(df, F.lit(True)).count() == 1
+
+
 def test_large_components_take_part_while_scores_fit(spark):
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(size=4).astype(np.float32).tolist(), 0) for i in range(300)]
