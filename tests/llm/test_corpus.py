@@ -106,6 +106,16 @@ def test_chat_examples_read_back(spark):
     assert [e.example for e in examples] == [sum(x.loss_end is not None for x in examples[:i]) for i in range(len(examples))]
 
 
+def test_examples_show_all_turns_up_to_their_reply(spark):
+    # Made-up conversations.
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "system", "c"), (1, 3, "assistant", "d"), (1, 4, "user", "e"), (2, 0, "user", "f")]
+    found = prefix_examples(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).orderBy("conv_id", "example").collect()
+    first = "[INST] a [/INST]b</s>"
+    second = first + "[ROLE] system [/ROLE]c</s>d</s>"
+    assert [(r.conv_id, r.position, r.text) for r in found] == [(1, 1, first), (1, 3, second), (1, 4, second + "[INST] e [/INST]"), (2, 0, "[INST] f [/INST]")]
+    assert [r.loss_end and r.text[r.loss_start : r.loss_end] for r in found] == ["b", "d", None, None]
+
+
 def test_every_reply_is_the_target_of_one_example(spark):
     # Made-up conversations; one is long, one has no reply, one ends with a question.
     talks = {1: ["u", "a", "u", "a"], 2: ["u"], 3: ["s", "u", "a", "u"], 4: ["u", "a"] * 150, None: ["a"]}
