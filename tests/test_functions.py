@@ -1,8 +1,9 @@
 """Column expressions on small hand-made rows: URLs, domains, addresses, locations."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from leadspark.functions import emails, places, urls
+from leadspark.functions import emails, html, places, urls
 from leadspark.functions.domains import SuffixIndex, with_value_domain
 
 RULES = [("com", "exact"), ("co.uk", "exact"), ("uk", "exact"), ("net", "exact"), ("ck", "wildcard"), ("www.ck", "exception"), ("agency", "exact"), ("io", "exact")]
@@ -135,3 +136,11 @@ def test_country_tag_prefers_the_longest_name(spark):
     df = spark.createDataFrame(rows, "c string")
     got = [r["t"] for r in df.select(places.country_tag(F.col("c")).alias("t")).collect()]
     assert got == ["South Africa", "Nigeria", "", ""]
+
+
+def test_pages_are_handed_on_while_a_batch_is_parsed(monkeypatch):
+    parsed = []
+    monkeypatch.setattr(html, "parse_page", lambda *args: parsed.append(args[0]))
+    out = html.parser().func(iter([pa.array(["<p>x</p>"] * 1050), pa.array([None], pa.string())]))
+    assert len(next(out)) == len(parsed) == html.PARSED_PAGES
+    assert html.PARSED_PAGES + sum(map(len, out)) == len(parsed) == 1051
