@@ -141,6 +141,7 @@ def test_country_tag_prefers_the_longest_name(spark):
 def test_pages_are_handed_on_while_a_batch_is_parsed(monkeypatch):
     parsed = []
     monkeypatch.setattr(html, "parse_page", lambda *args: parsed.append(args[0]))
-    out = html.parser().func(iter([pa.array(["<p>x</p>"] * 1050), pa.array([None], pa.string())]))
-    assert len(next(out)) == len(parsed) == html.PARSED_PAGES
-    assert html.PARSED_PAGES + sum(map(len, out)) == len(parsed) == 1051
+    page = "x" * (html.PARSED_CHARS // 10)
+    out = html.parser().func(iter([pa.array([page] * 105), pa.array([None], pa.string())]))
+    assert len(next(out)) == len(parsed) == 10
+    assert 10 + sum(map(len, out)) == len(parsed) == 106
