@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadspark import schemas
-from leadspark.operators import sites
+from leadspark.operators import pages, sites
 from leadspark.plans import reports
 from leadspark.plans.extraction import Extraction
 from leadspark.plans.fetching import fetch_queue
@@ -17,6 +17,18 @@ from leadspark.sources.workspace import Run, Workspace
 FOUND, NEW, NO_EMAIL = schemas.EMAIL_FOUND, schemas.NEW, schemas.NO_EMAIL
 
 
+def _count_calls(monkeypatch, module, name):
+    """A list that grows by the last argument of each call of a function."""
+    calls, function = [], getattr(module, name)
+
+    def counted(*args, **more):
+        calls.append(args[-1])
+        return function(*args, **more)
+
+    monkeypatch.setattr(module, name, counted)
+    return calls
+
+
 def _capture(number, url, day, html="", status=200, **more):
     row = {"capture_id": number, "url": url, "http_status": status, "location": None, "html": html, "error": None, "rendered_html": None, "render_error": None}
     return (*(row | more).values(), dt.datetime(2026, *day))
@@ -124,6 +136,12 @@ def test_monthly_runs_list_their_changes_and_arent_repeated(spark, folder, monke
     assert {tuple(r) for r in replay(workspace, Tables(spark, folder), until).collect()} == found
 
 
+def test_page_yield_parses_each_directory_once(spark, folder, monkeypatch):
+    parsed = _count_calls(monkeypatch, pages, "parsed_directory_pages")
+    assert reports.page_yield(spark, folder).count() == 0
+    assert sorted(parsed) == ["card", "link"]
+
+
 def test_fetch_queue_asks_for_what_is_missing(spark, folder):
     found = {r.url: (r.reason, r.n_orgs) for r in fetch_queue(Tables(spark, folder)).collect()}
     assert found.pop("https://listingatlas.com/agencies/design") == ("directory", 0)
