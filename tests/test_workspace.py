@@ -123,6 +123,7 @@ def test_second_run_continues_from_the_first(spark, folder):
 def test_monthly_runs_list_their_changes_and_arent_repeated(spark, folder, monkeypatch):
     workspace = Workspace(spark)
     until = ["2026-02-01 00:00:00 UTC", None]
+    parsed, learned = _count_calls(monkeypatch, pages, "parsed_directory_pages"), _count_calls(monkeypatch, pages, "page_facts")
     found = {tuple(r) for r in replay(workspace, Tables(spark, folder), until).collect()}
     assert found == {
         (1, "old.com", FOUND, None, "info@old.com", None),
@@ -132,6 +133,8 @@ def test_monthly_runs_list_their_changes_and_arent_repeated(spark, folder, monke
         (2, "birch.com", NEW, FOUND, "", "sales@birch.com"),
         (2, "cedar.com", NEW, NO_EMAIL, "", ""),
     }
+    # Pages are read once for all runs.
+    assert (len(parsed), len(learned)) == (1, 1)
     monkeypatch.setattr(sites, "SiteVisit", None)
     assert {tuple(r) for r in replay(workspace, Tables(spark, folder), until).collect()} == found
 
