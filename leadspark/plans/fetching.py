@@ -24,11 +24,12 @@ def fetch_queue(t: Tables) -> DataFrame:
     a browser, and none has tried. URLs that were tried in vain aren't listed again.
     """
     job = Extraction(t)
-    chains = job.run.step("chains", lambda: directories.directory_chains(t.seeds, t.chosen, missing=True))
+    cards = job.run.step("card_pages", lambda: pages.parsed_directory_pages(t.chosen, "card"))
+    chains = job.run.step("chains", lambda: directories.directory_chains(t.seeds, t.chosen, parsed=cards, missing=True))
     wanted = chains.filter(F.col("capture_id").isNull()).select(F.col("page_url").alias("url"), F.lit(0).alias("why"), F.lit(None).cast("long").alias("seq"))
 
     read = chains.filter((F.col("mode") == "card") & F.col("capture_id").isNotNull()).select("capture_id").distinct()
-    listed = pages.listing_cards(t.chosen.join(read, "capture_id", "left_semi")).select("website").distinct()
+    listed = pages.cards_of(cards.filter("label = 'listings'").join(read, "capture_id", "left_semi")).select("website").distinct()
     links = urls.canonicalize(listed, "website", "start").filter("start <> ''").select("start").distinct()
     ends = sites.walk_redirects(links.withColumn("link", F.col("start")), ["link"], job.graph, sites.redirect_chains(job.graph, directories.MAX_OUTBOUND_REDIRECTS))
     wanted = wanted.unionByName(ends.filter("capture_id is null").select(F.col("final_url").alias("url"), F.lit(1).alias("why"), F.lit(None).cast("long").alias("seq")))
@@ -36,9 +37,10 @@ def fetch_queue(t: Tables) -> DataFrame:
     visited = job.visit(job.pending).selected.filter(~F.col("refused")).select("seq", "final_url", "capture_id")
     wanted = wanted.unionByName(visited.filter("capture_id is null").select(F.col("final_url").alias("url"), F.lit(2).alias("why"), "seq"))
     reached = visited.filter("capture_id is not null")
-    unrendered = t.chosen.filter("rendered_html is null and render_error is null").join(reached.select("capture_id").distinct(), "capture_id", "left_semi")
-    thin = pages.choose_page_body(unrendered).filter("needs_render").select("capture_id", F.col("canonical_url").alias("url"))
-    wanted = wanted.unionByName(reached.join(thin, "capture_id").select("url", F.lit(3).alias("why"), "seq"))
+    # Whether a page is thin is told where it lies, so no page body is shuffled.
+    unrendered = t.captures.filter("rendered_html is null and render_error is null").withColumn("canonical_url", F.lit(""))
+    thin = pages.choose_page_body(unrendered).filter("needs_render").select("capture_id").distinct()
+    wanted = wanted.unionByName(reached.join(thin, "capture_id").select(F.col("final_url").alias("url"), F.lit(3).alias("why"), "seq"))
 
     # An organization counts once per URL, however many of its pages lead there.
     once = wanted.filter("url <> ''").groupBy("url", "seq").agg(F.min("why").alias("why"))

@@ -145,8 +145,10 @@ def test_page_yield_parses_each_directory_once(spark, folder, monkeypatch):
     assert sorted(parsed) == ["card", "link"]
 
 
-def test_fetch_queue_asks_for_what_is_missing(spark, folder):
+def test_fetch_queue_asks_for_what_is_missing(spark, folder, monkeypatch):
+    parsed = _count_calls(monkeypatch, pages, "parsed_card_pages")
     found = {r.url: (r.reason, r.n_orgs) for r in fetch_queue(Tables(spark, folder)).collect()}
+    assert len(parsed) == 1
     assert found.pop("https://listingatlas.com/agencies/design") == ("directory", 0)
     thin = {"https://cedar.com", "https://birch.com/about"}
     assert {url for url, why in found.items() if why == ("render", 1)} == thin
