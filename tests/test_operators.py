@@ -283,3 +283,16 @@ def test_next_page_keeps_other_parameters_and_positions_count_all_anchors(spark)
     parsed = pages.with_next_url(pages.parse(df, "html"))
     row = parsed.select("next_url", F.col("page.anchors")[2]["pos"].alias("pos")).first()
     assert tuple(row) == ("https://craftlist.de/list?q=&sort=a&page=4", 2)
+
+
+def test_pages_are_parsed_once(spark, capsys):
+    # A made-up listing with two cards, of which one has no links.
+    html = "<div class='provider-row'><h3>Kelp</h3></div><div class='provider-row'><h3>Reef</h3><a href='https://reef.net/'>visit</a></div> mail: tides@reef.net"
+    url = "https://listingatlas.com/agencies/seo/p1"
+    page = spark.createDataFrame([(1, url, url, html, html)], "capture_id long, url string, canonical_url string, html string, body string")
+    cards, found = pages.listing_cards(page), sites.page_addresses(page)
+    for df in (cards, found):
+        df.explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted((r["pos"], r["name"], r["website"], r["profile_url"]) for r in cards.collect()) == [(0, "Kelp", "", ""), (1, "Reef", "https://reef.net/", "")]
+    assert [(r["method"], r["email"]) for r in found.collect()] == [("visible_text", "tides@reef.net")]
