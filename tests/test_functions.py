@@ -1,5 +1,7 @@
 """Column expressions on small hand-made rows: URLs, domains, addresses, locations."""
 
+import time
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -92,6 +94,14 @@ def test_sentence_final_dot_and_prose_at(spark):
     assert set(found) == {"us@firm.com"}
 
 
+def test_texts_without_an_address_are_searched_quickly(spark):
+    # Made-up texts: a long run of signs that an address may hold, and one with an address.
+    texts = spark.createDataFrame([("%" * 200_000,), ("mail %tides@reef.net now",), (None,)], "t string")
+    begun = time.monotonic()
+    assert [r[0] for r in texts.select(emails.find_addresses(F.col("t"))).collect()] == [[], ["%tides@reef.net"], []]
+    assert time.monotonic() - begun < 15
+
+
 def test_validity_filter(spark):
     values = ["desk@test.com", "do-not-reply@reef.net", "wave@3x.webp", "desk@reef.net", "noreply+june@reef.net", "tide..chart@reef.net", "desk@.reef.net"]
     df = spark.createDataFrame([(v,) for v in values], "e string")
