@@ -79,3 +79,14 @@ def test_many_small_buckets_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "UPPER", 4)
     assert sorted(near_duplicates(docs).collect()) == whole
     assert len({r.component_id for r in whole}) == 20
+
+
+def test_only_texts_that_may_have_a_partner_are_dealt_whole(spark, monkeypatch):
+    # Texts made up for the test: 60 share one line only, and two are nearly the same.
+    line = " ".join(f"l{i}" for i in range(12))
+    rows = [(i, " ".join(f"{i}w{k}" for k in range(200)) + " " + line) for i in range(60)]
+    rows += [(60, rows[7][1] + " end"), (61, "one two"), (62, "One  two"), (63, "one two three")]
+    dealt, among = [], shingle_join.among
+    monkeypatch.setattr(shingle_join, "among", lambda docs, ids, key: dealt.append(ids.count()) or among(docs, ids, key))
+    assert _result(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == _expected(rows)
+    assert dealt == [4]
